@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from headway.functions import jsonvalues as J
 from headway.functions import stamps
+from headway.operators import records
 
 CLASS_COLUMNS = ("status", "reason", "payload")
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """Add ``status``, ``reason`` and ``payload`` (the value as text when accepted).
 
-    All other columns are kept.  The value is parsed at most once per row.
+    All other columns are kept.  The value is parsed at most once per row; with
+    ``keep_parsed`` the parsed variant ``_parsed`` and the first non-blank
+    character ``_lead`` stay, so curation can reuse them.
     """
     text = F.col("value").cast("string")
     staged = messages.withColumn("_text", text).withColumn(
@@ -29,8 +32,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "_lead", J.json_lead(F.col("_text")))
     reason = J.message_reason(F.col("value"), F.col("_text"), F.col("_parsed"), F.col("_lead"))
     classified = staged.withColumn("reason", reason).withColumn("status", J.message_status(F.col("reason")))
-    return classified.withColumn(
-        "payload", F.when(F.col("status") == J.ACCEPTED, F.col("_text"))).drop("_text", "_parsed", "_lead")
+    classified = classified.withColumn("payload", F.when(F.col("status") == J.ACCEPTED, F.col("_text")))
+    return classified.drop("_text") if keep_parsed else classified.drop("_text", "_parsed", "_lead")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -90,3 +93,19 @@ def bronze_rows(accepted: DataFrame, landed_at) -> DataFrame:
     return accepted.select(
         F.col("payload"), "partition", "offset", landed_at.alias("landed_at")).withColumn(
         "record_name", stamps.record_name(F.col("landed_at"), F.col("partition"), F.col("offset")))
+
+
+def curate_messages(messages: DataFrame) -> DataFrame:
+    """Gold outcomes straight from topic messages, parsing each value once.
+
+    Skipped messages give nothing; a rejected message gives one row whose
+    status is its reason; an accepted one gives its records, as the curation of
+    a landed payload would.  Each delivery counts, duplicates included.
+    """
+    classified = classify_messages(messages, keep_parsed=True).filter(F.col("status") != J.SKIPPED)
+    staged = classified.select(
+        "partition", "offset", F.col("reason").alias("_message_reason"),
+        F.when(F.col("reason") == "bad_utf8", F.base64("value"))
+         .otherwise(F.col("value").cast("string")).alias("_payload"),
+        F.col("_parsed").alias("_v"), "_lead")
+    return records.curate_staged(staged, ("partition", "offset"), message_reason="_message_reason")

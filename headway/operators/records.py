@@ -77,21 +77,36 @@ def curate_with_outcome(payloads: DataFrame, payload: str = "payload",
     one, the whole payload for an unparsable one, null otherwise.  Rows are
     classified in one pass over the payloads, without a shuffle.
     """
-    staged = _staged(payloads, payload, keep)
+    return curate_staged(_staged(payloads, payload, keep), keep)
+
+
+def curate_staged(staged: DataFrame, keep: Sequence[str], message_reason: str | None = None) -> DataFrame:
+    """:func:`curate_with_outcome` over already parsed payloads.
+
+    ``staged`` has the ``keep`` columns, ``_payload`` (text), ``_v`` (its parsed
+    variant) and ``_lead`` (first non-blank character).  When ``message_reason``
+    names a column, rows where it is set are rejected messages: they keep that
+    reason as their status and yield no record.
+    """
+    rejected_message = F.col(message_reason).isNotNull() if message_reason else F.lit(False)
     elements = J.record_elements(F.col("_v"), F.col("_lead"))
-    n_records = (F.when(F.col("_lead") == "{", F.lit(1))
+    n_records = (F.when(rejected_message, F.lit(0))
+                 .when(F.col("_lead") == "{", F.lit(1))
                  .when(F.col("_lead") == "[",
                        F.coalesce(F.size(F.filter(elements, J.is_object_variant)), F.lit(0)))
                  .otherwise(F.lit(0)))
+    extra = [message_reason] if message_reason else []
     staged = staged.withColumn("_n", n_records)
     # Payloads with records explode to one row per record; the others keep one
     # row, with a null element, so that they can be quarantined.
     rows = staged.select(
-        *keep, "_payload", "_lead", "_n",
+        *keep, *extra, "_payload", "_lead", "_n",
         F.posexplode_outer(F.when(F.col("_n") > 0, elements)).alias("element", "record"))
     rows = rows.filter((F.col("_n") == 0) | (F.col("_lead") == "{") | J.is_object_variant(F.col("record")))
     rec = F.col("record")
     status = F.when(F.col("_n") == 0, F.lit(UNPARSABLE)).otherwise(wait_status(rec))
+    if message_reason:
+        status = F.when(rejected_message, F.col(message_reason)).otherwise(status)
     return rows.select(
         *keep,
         F.when(F.col("_n") > 0, F.col("element")).alias("element"),
@@ -101,7 +116,7 @@ def curate_with_outcome(payloads: DataFrame, payload: str = "payload",
         J.integer_field(rec, WAIT_FIELD).alias("seconds"),
         status.alias("status"),
         F.when(status == MISTYPED, F.to_json(rec))
-         .when(status == UNPARSABLE, F.col("_payload")).alias("raw"))
+         .when(status != VALID, F.col("_payload")).alias("raw"))
 
 
 def gold_of(outcomes: DataFrame) -> DataFrame:
@@ -110,8 +125,10 @@ def gold_of(outcomes: DataFrame) -> DataFrame:
 
 
 def quarantine_of(outcomes: DataFrame, keep: Sequence[str] = ("record_name",)) -> DataFrame:
-    """Mistyped records and unparsable payloads with their reason and raw text."""
-    return outcomes.filter(F.col("status").isin(MISTYPED, UNPARSABLE)).select(
+    """Everything set aside, with its reason: mistyped records, unparsable
+    payloads and, for a topic, rejected messages.  Records without a wait are
+    dropped, not quarantined."""
+    return outcomes.filter(~F.col("status").isin(VALID, NO_SECONDS)).select(
         *keep, "element", F.col("status").alias("reason"), "raw")
 
 
