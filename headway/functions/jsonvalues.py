@@ -77,7 +77,8 @@ def payload_kind(parsed: Column, lead: Column) -> Column:
 def record_elements(parsed: Column, lead: Column) -> Column:
     """Array of (position, record) candidates: an object is its own element 0,
     an array gives its elements; anything else gives none."""
-    return (F.when(lead == "{", F.array(parsed))
+    return (F.when(parsed.isNull(), F.lit(None).cast("array<variant>"))
+            .when(lead == "{", F.array(parsed))
             .when(lead == "[", F.try_variant_get(parsed, "$", "array<variant>")))
 
 

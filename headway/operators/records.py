@@ -90,7 +90,7 @@ def curate_staged(staged: DataFrame, keep: Sequence[str], message_reason: str |
     """
     rejected_message = F.col(message_reason).isNotNull() if message_reason else F.lit(False)
     elements = J.record_elements(F.col("_v"), F.col("_lead"))
-    n_records = (F.when(rejected_message, F.lit(0))
+    n_records = (F.when(rejected_message | F.col("_v").isNull(), F.lit(0))
                  .when(F.col("_lead") == "{", F.lit(1))
                  .when(F.col("_lead") == "[",
                        F.coalesce(F.size(F.filter(elements, J.is_object_variant)), F.lit(0)))
