@@ -100,3 +100,15 @@ def layer_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_keys(spark: SparkSession, tables_dir: str, export_date=None) -> DataFrame:
     """Object keys of the files to export, for today (UTC) by default."""
     return layers.export_keys(read_table(spark, tables_dir, "layer_files"), export_date)
+
+
+def curation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What curating bronze sets aside: mistyped records and unparsable payloads, with reasons."""
+    outcomes = records.curate_with_outcome(read_table(spark, tables_dir, "bronze_files"))
+    return records.quarantine_of(outcomes)
+
+
+def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed responses that cannot be ingested, with the reason and the raw body."""
+    return feed.rejected_responses(read_table(spark, tables_dir, "feed_responses")).select(
+        "response_id", "url", "fetched_at", "http_status", "reason", "body")
