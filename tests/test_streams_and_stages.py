@@ -153,10 +153,10 @@ def test_dated_export_replaces_only_its_date(spark, data_root):
 def test_quarantine_budget(spark, data_root):
     topic_rows = _read(spark, data_root, "topic_messages")
     out = fresh_folder(spark, "test-quarantine")
-    n = stages.quarantine_messages(topic_rows, f"{out}/ok")
+    n = stages.quarantine_rejected(topic_rows, f"{out}/ok")
     assert n == spark.read.parquet(f"{out}/ok").count() > 0
     with pytest.raises(stages.ErrorBudgetExceeded):
-        stages.quarantine_messages(topic_rows, f"{out}/strict", max_errors=n - 1)
+        stages.quarantine_rejected(topic_rows, f"{out}/strict", max_errors=n - 1)
     assert spark.read.parquet(f"{out}/strict").count() == n
 
 
