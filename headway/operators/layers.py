@@ -41,35 +41,31 @@ def layer_inventory(listing: DataFrame, layers: Sequence[tuple[str, str]] = DEFA
                     root: str = DEFAULT_ROOT) -> DataFrame:
     """Per requested layer: status ('missing', 'empty' or 'present'), files, bytes and MB.
 
-    The listing is scanned once: every entry is tagged with the layers it can
-    belong to, then one aggregate counts directories and matching files per
-    layer.  The requested layers are a short parameter list, so the tagging is a
-    fixed set of column expressions rather than a join.
+    The listing is scanned once by a single global aggregate that counts, for
+    every requested layer, its directory entry and its matching files and bytes
+    (the layers are a short parameter list, so they become a fixed set of
+    conditional aggregates); ``stack`` then turns that one row into one row per
+    layer, in the order requested.  No join and no sort.
     """
-    tags = []
-    for layer, pattern in layers:
+    if not layers:
+        raise ValueError("layer_inventory needs at least one (layer, pattern)")
+    aggs = []
+    for i, (layer, pattern) in enumerate(layers):
         layer_dir = _layer_dir(root, layer)
         is_root = F.col("is_dir") & (F.col("path") == layer_dir)
         is_file = (~F.col("is_dir") & F.col("path").startswith(layer_dir + "/")
                    & stamps.name_matches(stamps.base_name(F.col("path")), pattern))
-        tags.append(F.when(is_root | is_file,
-                           F.struct(F.lit(layer).alias("layer"), is_root.alias("is_root"),
-                                    is_file.alias("is_file"))))
-    tagged = listing.select("length", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
-    per_layer = tagged.groupBy(F.col("t.layer").alias("layer")).agg(
-        F.max(F.col("t.is_root").cast("int")).alias("_exists"),
-        F.count_if(F.col("t.is_file")).alias("_files"),
-        F.sum(F.when(F.col("t.is_file"), F.col("length")).otherwise(F.lit(0))).alias("_bytes"))
-    requested = listing.sparkSession.createDataFrame(
-        [(i, layer) for i, (layer, _) in enumerate(layers)], "_order int, layer string")
-    joined = F.broadcast(requested).join(per_layer, "layer", "left")
-    files = F.coalesce(F.col("_files"), F.lit(0)).cast("bigint")
-    size = F.coalesce(F.col("_bytes"), F.lit(0)).cast("bigint")
-    status = (F.when(F.coalesce(F.col("_exists"), F.lit(0)) == 0, F.lit("missing"))
-              .when(files == 0, F.lit("empty")).otherwise(F.lit("present")))
-    return joined.orderBy("_order").select(
-        "layer", status.alias("status"), files.alias("files"), size.alias("bytes"),
-        (size.cast("double") / F.lit(float(BYTES_PER_MB))).alias("mb"))
+        aggs += [F.count_if(is_root).alias(f"d{i}"), F.count_if(is_file).alias(f"f{i}"),
+                 F.coalesce(F.sum(F.when(is_file, F.col("length"))), F.lit(0)).cast("bigint").alias(f"b{i}")]
+    per_layer = ", ".join(f"'{layer.replace(chr(39), chr(39) * 2)}', d{i}, f{i}, b{i}"
+                          for i, (layer, _) in enumerate(layers))
+    rows = listing.agg(*aggs).selectExpr(
+        f"stack({len(layers)}, {per_layer}) AS (layer, _dirs, files, bytes)")
+    status = (F.when(F.col("_dirs") == 0, F.lit("missing"))
+              .when(F.col("files") == 0, F.lit("empty")).otherwise(F.lit("present")))
+    return rows.select("layer", status.alias("status"), F.col("files").cast("bigint").alias("files"),
+                       F.col("bytes").cast("bigint").alias("bytes"),
+                       (F.col("bytes").cast("double") / F.lit(float(BYTES_PER_MB))).alias("mb"))
 
 
 def export_keys(listing: DataFrame, export_date: dt.date | None = None,

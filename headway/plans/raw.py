@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.stamps import utc_iso_text
 from headway.operators import feed, layers, messages, records
+from headway.session import fresh_folder
 from headway.sources.tables import read_table
 
 
@@ -46,8 +48,16 @@ def payload_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_bronze_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wait-field status of every landed record."""
-    return records.validate_records(read_table(spark, tables_dir, "bronze_files"))
+    """Wait-field status of every landed record; mistyped and unparsable rows go to a quarantine table.
+
+    The outcomes are persisted (only their narrow columns), so the quarantine
+    write and the returned validation share one parse of the payloads.
+    """
+    outcomes = records.curate_with_outcome(read_table(spark, tables_dir, "bronze_files")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    records.quarantine_of(outcomes).write.mode("overwrite").parquet(
+        f"{fresh_folder(spark, 'record-quarantine')}/quarantine")
+    return outcomes.select("record_name", "element", "status")
 
 
 def json_record_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +66,11 @@ def json_record_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usable and rejected feed responses."""
-    return feed.split_responses(read_table(spark, tables_dir, "feed_responses"))
+    """Usable and rejected feed responses; the rejected ones, with their body, go to a side table."""
+    responses = read_table(spark, tables_dir, "feed_responses")
+    feed.rejected_responses(responses).write.mode("overwrite").parquet(
+        f"{fresh_folder(spark, 'rejected-responses')}/responses")
+    return feed.split_responses(responses)
 
 
 def explode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
