@@ -72,15 +72,16 @@ def test_empty_topic_lands_nothing(spark):
     assert landing.read_bronze(spark, landing.LandingPaths.below(out)).count() == 0
 
 
-def test_gold_stream_equals_rebuild(spark, data_root):
-    bronze = _read(spark, data_root, "bronze_files")
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_gold_stream_equals_rebuild(spark, data_root, which):
+    bronze = _read(spark, data_root, "bronze_files", which)
     out = fresh_folder(spark, "test-gold-stream")
     source = f"{out}/bronze"
     half = bronze.filter(F.col("offset") % 2 == 0)
     half.write.parquet(source)
     paths = gold_stream.GoldStreamPaths.below(out)
     gold_stream.refresh_gold(spark, source, paths)
-    bronze.filter(F.col("offset") % 2 == 1).write.mode("append").parquet(source)
+    bronze.filter(F.col("offset") % 2 != 0).write.mode("append").parquet(source)
     gold_stream.refresh_gold(spark, source, paths)
     before = gold_stream.read_stream_gold(spark, paths).count()
     gold_stream.refresh_gold(spark, source, paths)
@@ -104,10 +105,11 @@ def test_topic_stream_equals_replay(spark, data_root):
     assert multiset(rows_of(batch)) == multiset(bf.gold_rows(payloads))
 
 
-def test_live_figures_equal_batch(spark, data_root):
-    gold = _read(spark, data_root, "gold_arrivals")
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_live_figures_equal_batch(spark, data_root, which):
+    gold = _read(spark, data_root, "gold_arrivals", which)
     out = fresh_folder(spark, "test-live")
-    query = live.start_live_figures(spark, os.path.join(data_root, "sf0.001", "gold_arrivals.parquet"),
+    query = live.start_live_figures(spark, os.path.join(data_root, which, "gold_arrivals.parquet"),
                                     f"{out}/figures", f"{out}/checkpoint", catch_up=True)
     query.awaitTermination()
     snap = lambda figure: rows_of(live.latest_snapshot(spark, f"{out}/figures", figure))
@@ -188,3 +190,21 @@ def test_run_every_repeats_and_stops_on_failure():
 
 def test_unique_folders(spark):
     assert fresh_folder(spark, "x") != fresh_folder(spark, "x")
+
+
+def test_live_figures_refresh_on_new_gold(spark, data_root):
+    gold = _read(spark, data_root, "gold_arrivals")
+    out = fresh_folder(spark, "test-live-timer")
+    source = f"{out}/gold"
+    gold.filter(F.col("seconds") % 2 == 0).write.parquet(source)
+    query = live.start_live_figures(spark, source, f"{out}/figures", f"{out}/checkpoint", refresh_seconds=5)
+    try:
+        query.processAllAvailable()
+        first = rows_of(live.latest_snapshot(spark, f"{out}/figures", "headline_metrics"))
+        gold.filter(F.col("seconds") % 2 != 0).write.mode("append").parquet(source)
+        query.processAllAvailable()
+        second = rows_of(live.latest_snapshot(spark, f"{out}/figures", "headline_metrics"))
+    finally:
+        query.stop()
+    assert first[0][0] == gold.filter(F.col("seconds") % 2 == 0).count()
+    assert multiset(second) == multiset(rows_of(metrics.headline_metrics(gold)))
