@@ -16,9 +16,6 @@ from headway.functions import jsonvalues as J
 from headway.functions import stamps
 from headway.operators import records
 
-CLASS_COLUMNS = ("status", "reason", "payload")
-
-
 def classify_messages(messages: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """Add ``status``, ``reason`` and ``payload`` (the value as text when accepted).
 
@@ -51,6 +48,7 @@ def drop_null_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted_messages(classified: DataFrame) -> DataFrame:
+    """The accepted deliveries of a classified frame."""
     return classified.filter(F.col("status") == J.ACCEPTED)
 
 
@@ -70,14 +68,17 @@ def run_counts(classified: DataFrame) -> DataFrame:
 
 def message_preview(messages: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` accepted object messages by partition and offset, with
-    their line and station, or 'N/A' where the field is absent or null."""
-    staged = classify_messages(messages).filter(F.col("status") == J.ACCEPTED).filter(
-        J.json_lead(F.col("payload")) == "{")
-    parsed = F.try_parse_json(F.col("payload"))
-    return (staged.select("partition", "offset", parsed.alias("_v"))
-            .select("partition", "offset",
-                    F.coalesce(J.field_text(F.col("_v"), "lineName"), F.lit("N/A")).alias("line_name"),
-                    F.coalesce(J.field_text(F.col("_v"), "stationName"), F.lit("N/A")).alias("station"))
+    their line and station, or 'N/A' where the field is absent or null.
+
+    Reuses the classification's parse; the ordering is a top-``n`` per
+    partition followed by a merge, never a global sort.
+    """
+    staged = classify_messages(messages, keep_parsed=True).filter(
+        (F.col("status") == J.ACCEPTED) & (F.col("_lead") == "{"))
+    v = F.col("_parsed")
+    return (staged.select("partition", "offset",
+                          F.coalesce(J.field_text(v, "lineName"), F.lit("N/A")).alias("line_name"),
+                          F.coalesce(J.field_text(v, "stationName"), F.lit("N/A")).alias("station"))
             .orderBy("partition", "offset").limit(n))
 
 
