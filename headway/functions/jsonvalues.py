@@ -47,13 +47,22 @@ def message_reason(value: Column, text: Column, parsed: Column, lead: Column) ->
     return (F.when(value.isNull(), F.lit("null"))
             .when(F.octet_length(value) == 0, F.lit("empty"))
             .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
+            .when(is_json_null_text(text), F.lit("json_null"))
             .when(parsed.isNull(), F.lit("bad_json"))
-            .when(F.is_variant_null(parsed), F.lit("json_null"))
             .when(lead == "{", F.lit(None).cast("string"))
             .when((lead == "[") & all_objects(parsed), F.lit(None).cast("string"))
             .otherwise(F.lit("not_record")))
 
 
+def is_json_null_text(text: Column) -> Column:
+    """Whether a text is the JSON literal null, white space around it allowed.
+
+    The only JSON document whose value is null is that literal, so no parse is
+    needed to tell it.
+    """
+    return F.trim(text, F.lit(JSON_WHITESPACE)) == "null"
+
+
 def message_status(reason: Column) -> Column:
     """Class of a message from its reason."""
     return (F.when(reason.isNull(), F.lit(ACCEPTED))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from headway.functions import jsonvalues as J
 from headway.functions import stamps
+from headway.operators.rows import select_where
 
 # Fields the producer sets on every record, replacing any of the same name.
 STAMP_FIELDS = ("ingested_at", "batch_index")
@@ -46,13 +47,15 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     """The side table of unusable responses: their columns plus the reason."""
     p = _parsed(responses)
     reason = _rejection(F.col("http_status"), F.col("body"), F.col("_v"), F.col("_lead"))
-    return p.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_v", "_lead")
+    staged = p.withColumn("reason", reason)
+    return select_where(staged, F.col("reason").isNotNull(), [*responses.columns, "reason"])
 
 
 def _usable_elements(responses: DataFrame) -> DataFrame:
     p = _parsed(responses)
     reason = _rejection(F.col("http_status"), F.col("body"), F.col("_v"), F.col("_lead"))
-    return p.filter(reason.isNull()).withColumn("_elements", F.try_variant_get(F.col("_v"), "$", "array<variant>"))
+    staged = p.withColumn("_elements", F.try_variant_get(F.col("_v"), "$", "array<variant>"))
+    return select_where(staged, reason.isNull(), [*responses.columns, "_elements"])
 
 
 def explode_feed(responses: DataFrame) -> DataFrame:
@@ -64,14 +67,13 @@ def explode_feed(responses: DataFrame) -> DataFrame:
                            element.startswith("{").alias("is_record"))
 
 
-def with_element_counts(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) -> DataFrame:
-    """Usable responses with ``_objects`` and ``_failed`` element counts and the ``outcome``."""
+def sending_responses(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) -> DataFrame:
+    """Usable responses that publish: at least one object element and at most
+    ``max_failed`` other elements.  Keeps ``_elements``, the parsed array."""
     usable = _usable_elements(responses)
     objects = F.size(F.filter(F.col("_elements"), J.is_object_variant))
-    return (usable.withColumn("_objects", objects.cast("bigint"))
-            .withColumn("_failed", (F.size("_elements") - F.col("_objects")).cast("bigint"))
-            .withColumn("outcome", F.when((F.col("_objects") == 0) | (F.col("_failed") > max_failed),
-                                          F.lit("aborted")).otherwise(F.lit("sent"))))
+    failed = F.size("_elements") - objects
+    return select_where(usable, (objects > 0) & (failed <= max_failed), usable.columns)
 
 
 def producer_run_counts(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) -> DataFrame:
@@ -123,7 +125,7 @@ def encode_messages(records: DataFrame) -> DataFrame:
 
 def ingest_feed(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) -> DataFrame:
     """Stamped, encoded records of every response that publishes (outcome 'sent')."""
-    counted = with_element_counts(responses, max_failed).filter(F.col("outcome") == "sent")
+    counted = sending_responses(responses, max_failed)
     exploded = counted.select("response_id", "fetched_at",
                               F.posexplode("_elements").alias("batch_index", "_e"))
     records = exploded.filter(J.is_object_variant(F.col("_e")))

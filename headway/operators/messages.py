@@ -9,12 +9,13 @@ quarantine table and count against a run's error budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import jsonvalues as J
 from headway.functions import stamps
 from headway.operators import records
+from headway.operators.rows import select_where
 
 def classify_messages(messages: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """Add ``status``, ``reason`` and ``payload`` (the value as text when accepted).
@@ -38,23 +39,25 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return classify_messages(messages).select("partition", "offset", "status", "reason", "payload")
 
 
+def carries_nothing(value: Column) -> Column:
+    """Null, zero bytes, or the JSON literal null: a message to skip.  No parse needed."""
+    return (value.isNull() | (F.octet_length(value) == 0)
+            | F.coalesce(J.is_json_null_text(value.cast("string")), F.lit(False)))
+
+
 def drop_null_messages(messages: DataFrame) -> DataFrame:
     """Drop null, empty and JSON-null values; malformed values stay for later rejection."""
-    text = F.col("value").cast("string")
-    parsed = J.parse_when_utf8(F.col("value"), text)
-    carries_nothing = (F.col("value").isNull() | (F.octet_length("value") == 0)
-                       | F.coalesce(F.is_variant_null(parsed), F.lit(False)))
-    return messages.filter(~carries_nothing)
+    return messages.filter(~carries_nothing(F.col("value")))
 
 
 def accepted_messages(classified: DataFrame) -> DataFrame:
     """The accepted deliveries of a classified frame."""
-    return classified.filter(F.col("status") == J.ACCEPTED)
+    return select_where(classified, F.col("status") == J.ACCEPTED)
 
 
 def rejected_messages(classified: DataFrame) -> DataFrame:
     """The quarantine rows: partition, offset, reason and the original bytes."""
-    return classified.filter(F.col("status") == J.REJECTED).select("partition", "offset", "reason", "value")
+    return select_where(classified, F.col("status") == J.REJECTED, ["partition", "offset", "reason", "value"])
 
 
 def run_counts(classified: DataFrame) -> DataFrame:
@@ -73,13 +76,15 @@ def message_preview(messages: DataFrame, n: int = 5) -> DataFrame:
     Reuses the classification's parse; the ordering is a top-``n`` per
     partition followed by a merge, never a global sort.
     """
-    staged = classify_messages(messages, keep_parsed=True).filter(
-        (F.col("status") == J.ACCEPTED) & (F.col("_lead") == "{"))
+    classified = classify_messages(messages, keep_parsed=True)
     v = F.col("_parsed")
-    return (staged.select("partition", "offset",
-                          F.coalesce(J.field_text(v, "lineName"), F.lit("N/A")).alias("line_name"),
-                          F.coalesce(J.field_text(v, "stationName"), F.lit("N/A")).alias("station"))
-            .orderBy("partition", "offset").limit(n))
+    fields = classified.select(
+        "partition", "offset", "status", "_lead",
+        F.coalesce(J.field_text(v, "lineName"), F.lit("N/A")).alias("line_name"),
+        F.coalesce(J.field_text(v, "stationName"), F.lit("N/A")).alias("station"))
+    objects = select_where(fields, (F.col("status") == J.ACCEPTED) & (F.col("_lead") == "{"),
+                           ["partition", "offset", "line_name", "station"])
+    return objects.orderBy("partition", "offset").limit(n)
 
 
 def landing_names(messages: DataFrame, landed_at: str = "timestamp") -> DataFrame:
@@ -103,7 +108,7 @@ def curate_messages(messages: DataFrame) -> DataFrame:
     status is its reason; an accepted one gives its records, as the curation of
     a landed payload would.  Each delivery counts, duplicates included.
     """
-    classified = classify_messages(messages, keep_parsed=True).filter(F.col("status") != J.SKIPPED)
+    classified = classify_messages(messages.filter(~carries_nothing(F.col("value"))), keep_parsed=True)
     staged = classified.select(
         "partition", "offset", F.col("reason").alias("_message_reason"),
         F.when(F.col("reason") == "bad_utf8", F.base64("value"))

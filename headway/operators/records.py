@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import jsonvalues as J
+from headway.operators.rows import select_where
 
 # Raw field names of a prediction and the gold columns they become.
 GOLD_FIELDS = (("id", "arrival_id"), ("lineName", "line_name"),
@@ -65,7 +66,7 @@ def record_fields(records: DataFrame, keep: Sequence[str] = ("record_name",)) ->
 def curate(records: DataFrame) -> DataFrame:
     """Gold rows of valid records: the four renamed fields; nothing deduplicated."""
     fields = record_fields(records, keep=())
-    return fields.filter(F.col("status") == VALID).select("arrival_id", "line_name", "station", "seconds")
+    return select_where(fields, F.col("status") == VALID, ["arrival_id", "line_name", "station", "seconds"])
 
 
 def curate_with_outcome(payloads: DataFrame, payload: str = "payload",
@@ -121,15 +122,15 @@ def curate_staged(staged: DataFrame, keep: Sequence[str], message_reason: str |
 
 def gold_of(outcomes: DataFrame) -> DataFrame:
     """The gold rows among :func:`curate_with_outcome` rows."""
-    return outcomes.filter(F.col("status") == VALID).select("arrival_id", "line_name", "station", "seconds")
+    return select_where(outcomes, F.col("status") == VALID, ["arrival_id", "line_name", "station", "seconds"])
 
 
 def quarantine_of(outcomes: DataFrame, keep: Sequence[str] = ("record_name",)) -> DataFrame:
     """Everything set aside, with its reason: mistyped records, unparsable
     payloads and, for a topic, rejected messages.  Records without a wait are
     dropped, not quarantined."""
-    return outcomes.filter(~F.col("status").isin(VALID, NO_SECONDS)).select(
-        *keep, "element", F.col("status").alias("reason"), "raw")
+    set_aside = outcomes.withColumnRenamed("status", "reason")
+    return select_where(set_aside, ~F.col("reason").isin(VALID, NO_SECONDS), [*keep, "element", "reason", "raw"])
 
 
 def validate_records(bronze: DataFrame) -> DataFrame:
