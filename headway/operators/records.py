@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from headway.functions import jsonvalues as J
 from headway.operators.rows import select_where
 
-# Raw field names of a prediction and the gold columns they become.
-GOLD_FIELDS = (("id", "arrival_id"), ("lineName", "line_name"),
-               ("stationName", "station"), ("timeToStation", "seconds"))
+# Raw text fields of a prediction and the gold columns they become; the wait
+# field becomes ``seconds``.
+TEXT_FIELDS = (("id", "arrival_id"), ("lineName", "line_name"), ("stationName", "station"))
 WAIT_FIELD = "timeToStation"
 
 VALID, NO_SECONDS, MISTYPED, UNPARSABLE = "valid", "no_seconds", "mistyped", "unparsable"
@@ -51,16 +51,16 @@ def wait_status(record) -> F.Column:
             .otherwise(F.lit(MISTYPED)))
 
 
+def gold_fields(record) -> list[F.Column]:
+    """The four gold columns of a record variant."""
+    return ([J.field_text(record, raw).alias(name) for raw, name in TEXT_FIELDS]
+            + [J.integer_field(record, WAIT_FIELD).alias("seconds")])
+
+
 def record_fields(records: DataFrame, keep: Sequence[str] = ("record_name",)) -> DataFrame:
     """Gold fields of each record plus its wait ``status``; keeps ``keep`` and ``element``."""
     rec = F.col("record")
-    return records.select(
-        *keep, "element",
-        J.field_text(rec, "id").alias("arrival_id"),
-        J.field_text(rec, "lineName").alias("line_name"),
-        J.field_text(rec, "stationName").alias("station"),
-        J.integer_field(rec, WAIT_FIELD).alias("seconds"),
-        wait_status(rec).alias("status"))
+    return records.select(*keep, "element", *gold_fields(rec), wait_status(rec).alias("status"))
 
 
 def curate(records: DataFrame) -> DataFrame:
@@ -111,10 +111,7 @@ def curate_staged(staged: DataFrame, keep: Sequence[str], message_reason: str |
     return rows.select(
         *keep,
         F.when(F.col("_n") > 0, F.col("element")).alias("element"),
-        J.field_text(rec, "id").alias("arrival_id"),
-        J.field_text(rec, "lineName").alias("line_name"),
-        J.field_text(rec, "stationName").alias("station"),
-        J.integer_field(rec, WAIT_FIELD).alias("seconds"),
+        *gold_fields(rec),
         status.alias("status"),
         F.when(status == MISTYPED, F.to_json(rec))
          .when(status != VALID, F.col("_payload")).alias("raw"))

@@ -265,3 +265,10 @@ def test_glob_translation(spark):
     for pattern in patterns:
         got = {n for (n,) in rows_of(df.filter(stamps.name_matches(F.col("name"), pattern)))}
         assert got == {n for n in names if bf.glob_match(n, pattern)}, pattern
+
+
+def test_curate_from_records_equals_outcomes(spark, data_root):
+    bronze = _spark_table(spark, data_root, "odd", "bronze_files")
+    direct = rows_of(records.curate(records.payload_records(bronze)))
+    via_outcomes = rows_of(records.gold_of(records.curate_with_outcome(bronze)))
+    assert multiset(direct) == multiset(via_outcomes)
