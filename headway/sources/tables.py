@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,14 +18,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_glob(path: str) -> str:
-    """A glob that matches exactly ``path``.
+def stream_source_path(path: str) -> str:
+    """The path to give Spark's file stream source for a table file or folder.
 
-    Spark's file stream source needs a folder or a glob; wrapping the last
-    character in a one-character class turns a single file (or a folder) path
-    into a glob that matches only itself.
+    The stream source needs a folder or a glob.  A folder (partitioned or not)
+    is passed as it is.  A single file becomes a glob that matches only itself,
+    by wrapping its last character in a one-character class.  Only local paths
+    can be told apart here; a path on a remote file system is taken to be a
+    folder, which is how tables are laid out there.
     """
     path = path.rstrip("/")
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file") or not os.path.isfile(parsed.path if parsed.scheme else path):
+        return path
     last = path[-1]
     if last in "*?[]{}\\":
         return path
@@ -35,4 +43,4 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: S
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(table_path(tables_dir, name)))
+    return reader.parquet(stream_source_path(table_path(tables_dir, name)))

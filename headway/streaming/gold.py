@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import messages, records
 from headway.schemas import BRONZE_SCHEMA, GOLD_COLUMNS
-from headway.sources.tables import stream_glob
+from headway.sources.tables import stream_source_path
 from headway.sources.topic import Topic
 
 BATCH_FOLDER = "gold_batch"
@@ -57,7 +57,7 @@ def refresh_gold(spark: SparkSession, bronze_path: str, paths: GoldStreamPaths,
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(stream_glob(bronze_path))
+    stream = reader.parquet(stream_source_path(bronze_path))
     writer = (stream.writeStream.foreachBatch(_writer(paths, records.curate_with_outcome, ("record_name",)))
               .option("checkpointLocation", paths.checkpoint))
     return _run(writer, available_now)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from headway.functions import waits
 from headway.schemas import GOLD_SCHEMA
-from headway.sources.tables import stream_glob
+from headway.sources.tables import stream_source_path
 
 DEFAULT_REFRESH_SECONDS = 10
 MIN_REFRESH_SECONDS, MAX_REFRESH_SECONDS = 5, 60
@@ -93,7 +93,7 @@ def start_live_figures(spark: SparkSession, gold_path: str, output: str, checkpo
     rebuild of the figures after a restart.
     """
     check_refresh(refresh_seconds)
-    stream = spark.readStream.schema(GOLD_SCHEMA).parquet(stream_glob(gold_path))
+    stream = spark.readStream.schema(GOLD_SCHEMA).parquet(stream_source_path(gold_path))
     writer = (station_stats(stream).writeStream.outputMode("complete")
               .foreachBatch(_snapshot_writer(output))
               .option("checkpointLocation", checkpoint))

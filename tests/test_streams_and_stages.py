@@ -208,3 +208,16 @@ def test_live_figures_refresh_on_new_gold(spark, data_root):
         query.stop()
     assert first[0][0] == gold.filter(F.col("seconds") % 2 == 0).count()
     assert multiset(second) == multiset(rows_of(metrics.headline_metrics(gold)))
+
+
+def test_landed_bronze_streams_into_gold(spark, data_root):
+    out = fresh_folder(spark, "test-land-then-curate")
+    topic = Topic("arrivals_raw", log_path=os.path.join(data_root, "sf0.001", "topic_messages.parquet"))
+    paths = landing.LandingPaths.below(out)
+    landing.land_bronze(spark, topic, paths)
+    gold_paths = gold_stream.GoldStreamPaths.below(f"{out}/curated")
+    gold_stream.refresh_gold(spark, paths.bronze, gold_paths)
+    streamed = gold_stream.read_stream_gold(spark, gold_paths)
+    rebuilt = records.gold_of(records.curate_with_outcome(landing.read_bronze(spark, paths)))
+    assert streamed.count() > 0
+    assert multiset(rows_of(streamed)) == multiset(rows_of(rebuilt))
