@@ -221,3 +221,8 @@ def test_landed_bronze_streams_into_gold(spark, data_root):
     rebuilt = records.gold_of(records.curate_with_outcome(landing.read_bronze(spark, paths)))
     assert streamed.count() > 0
     assert multiset(rows_of(streamed)) == multiset(rows_of(rebuilt))
+    query = live.start_live_figures(spark, gold_paths.gold, f"{out}/figures", f"{out}/live-checkpoint",
+                                    catch_up=True)
+    query.awaitTermination()
+    headline = rows_of(live.latest_snapshot(spark, f"{out}/figures", "headline_metrics"))
+    assert multiset(headline) == multiset(rows_of(metrics.headline_metrics(rebuilt)))
