@@ -64,6 +64,15 @@ def station_waits(gold: DataFrame) -> DataFrame:
     return agg.select("station", _mean_minutes(F.col("_sum"), F.col("_n")).alias("avg_minutes"))
 
 
+def line_activity(gold: DataFrame) -> DataFrame:
+    """Per non-null line: arrivals, unrounded mean wait, shortest wait and distinct stations."""
+    return gold.filter(F.col("line_name").isNotNull()).groupBy("line_name").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        _mean_minutes(F.sum("seconds"), F.count(F.lit(1))).alias("avg_minutes"),
+        waits.minutes(F.min("seconds")).alias("next_minutes"),
+        F.count_distinct("station").alias("stations"))
+
+
 def busiest_stations(gold: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` stations with the most arrivals; ties by station name."""
     return station_counts(gold).orderBy(F.col("arrivals").desc(), F.col("station").asc()).limit(k)

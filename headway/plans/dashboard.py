@@ -36,6 +36,11 @@ def station_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.station_waits(_gold(spark, tables_dir))
 
 
+def line_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals, waits and stations served per line."""
+    return metrics.line_activity(_gold(spark, tables_dir))
+
+
 def busiest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten busiest stations."""
     return metrics.busiest_stations(_gold(spark, tables_dir))
