@@ -134,3 +134,38 @@ def station_wait_report(gold: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("red").cast("bigint").alias("red"),
         F.col("orange").cast("bigint").alias("orange"),
         F.col("green").cast("bigint").alias("green"))
+
+
+# Suffix every full station name carries; dirty spellings sometimes drop it.
+STATION_SUFFIX = "Underground Station"
+# Collation that compares names ignoring case and Unicode composition
+# (a decomposed accent equals the composed one).
+MATCH_COLLATION = "UNICODE_CI"
+
+
+def spelling_key(name) -> F.Column:
+    """A name reduced for matching: curly apostrophes straightened, runs of white
+    space squeezed, ends trimmed, the station suffix dropped, compared without
+    case or composition differences."""
+    straight = F.regexp_replace(name, "’", "'")
+    squeezed = F.trim(F.regexp_replace(straight, r"\s+", " "))
+    bare = F.regexp_replace(squeezed, r"(?i)\s*" + STATION_SUFFIX.replace(" ", r"\s+") + "$", "")
+    return F.collate(bare, MATCH_COLLATION)
+
+
+def station_spelling_matches(gold: DataFrame, stations: DataFrame) -> DataFrame:
+    """Unlocated station spellings with the dimension station they name, where one does.
+
+    Each spelling that matches no dimension name exactly is reduced by
+    :func:`spelling_key` and matched against the reduced dimension names, so a
+    map could place its arrivals.  Spellings are aggregated before the match, so
+    only one row per distinct spelling meets the dimension.  A spelling that
+    matches nothing keeps null in ``matched_station``; one that matches two
+    dimension names appears once for each.
+    """
+    unlocated = unlocated_stations(gold, stations)
+    dim = stations.select(F.col("station").alias("matched_station"), "lat", "lon")
+    keyed_dim = dim.withColumn("_key", spelling_key(F.col("matched_station")))
+    keyed = unlocated.withColumn("_key", spelling_key(F.col("station")))
+    matched = keyed.join(keyed_dim, "_key", "left")
+    return matched.select("station", "arrivals", "matched_station", "lat", "lon")

@@ -124,3 +124,8 @@ def unlocated_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station arrivals, waits, coordinates and band counts."""
     return geo.station_wait_report(_gold(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def station_spelling_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlocated spellings with the dimension station they name after normalising."""
+    return geo.station_spelling_matches(_gold(spark, tables_dir), _stations(spark, tables_dir))

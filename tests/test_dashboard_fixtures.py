@@ -142,3 +142,18 @@ def test_station_wait_report(spark):
     assert alpha[1] == 4 and alpha[3] == 0.0 and alpha[4] == 51.5
     assert alpha[6:] == (3, 0, 1)
     assert report["Delta"][4] is None
+
+
+def test_station_spelling_matches(spark):
+    import unicodedata
+    dim = geo.load_stations(fixtures.stations(spark, [
+        ("St. Paul's Underground Station", 51.5, -0.1), ("Château Row Underground Station", 51.6, -0.2)]))
+    # Made-up dirty spellings of the two stations, plus junk.
+    spellings = ["st. paul's underground station", "St. Paul’s Underground Station",
+                 "St.  Paul's Underground Station ", "St. Paul's",
+                 unicodedata.normalize("NFD", "Château Row Underground Station"), "zzzz"]
+    rows = [(str(i), "L", s, 60) for i, s in enumerate(spellings)] + [("x", "L", "St. Paul's Underground Station", 1)]
+    got = {s: m for s, n, m, _, _ in rows_of(geo.station_spelling_matches(fixtures.gold(spark, rows), dim))}
+    assert got == {spellings[0]: "St. Paul's Underground Station", spellings[1]: "St. Paul's Underground Station",
+                   spellings[2]: "St. Paul's Underground Station", spellings[3]: "St. Paul's Underground Station",
+                   spellings[4]: "Château Row Underground Station", "zzzz": None}
