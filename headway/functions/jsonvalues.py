@@ -27,6 +27,26 @@ def json_lead(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
 
 
+def json_tail(text: Column) -> Column:
+    """Last character of a JSON text before trailing white space."""
+    return F.substring(F.rtrim(text, F.lit(JSON_WHITESPACE)), -1, 1)
+
+
+def parse_json_text(text: Column) -> Column:
+    """The text parsed into a variant, or null when it is not one JSON document.
+
+    Spark's parser stops after the first complete value and ignores whatever
+    follows, so an object or array must also end with its own closing
+    character: ``{"a": 1} x`` is not valid JSON.
+    """
+    lead, tail = json_lead(text), json_tail(text)
+    closes = (F.when(lead == "{", tail == "}")
+              .when(lead == "[", tail == "]")
+              .when(lead == '"', tail == '"')
+              .otherwise(F.lit(True)))
+    return F.when(closes, F.try_parse_json(text))
+
+
 def is_object_variant(v: Column) -> Column:
     """Whether a variant holds a JSON object."""
     return F.schema_of_variant(v).startswith("OBJECT")
@@ -40,7 +60,7 @@ def all_objects(v: Column) -> Column:
 def message_reason(value: Column, text: Column, parsed: Column, lead: Column) -> Column:
     """Why a message value is skipped or rejected; null when it is accepted.
 
-    ``text`` is the value cast to a string, ``parsed`` its ``try_parse_json`` and
+    ``text`` is the value cast to a string, ``parsed`` its parsed variant and
     ``lead`` its first non-blank character.  Checks run in order, so a value is
     only parsed once it is known to be valid UTF-8.
     """
@@ -71,8 +91,8 @@ def message_status(reason: Column) -> Column:
 
 
 def parse_when_utf8(value: Column, text: Column) -> Column:
-    """``try_parse_json`` of the text, only for non-empty valid UTF-8 values."""
-    return F.when((F.octet_length(value) > 0) & F.is_valid_utf8(text), F.try_parse_json(text))
+    """:func:`parse_json_text` of the text, only for non-empty valid UTF-8 values."""
+    return F.when((F.octet_length(value) > 0) & F.is_valid_utf8(text), parse_json_text(text))
 
 
 def payload_kind(parsed: Column, lead: Column) -> Column:

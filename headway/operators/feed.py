@@ -27,7 +27,7 @@ MAX_FAILED_ELEMENTS = 10
 
 def _parsed(responses: DataFrame) -> DataFrame:
     body = F.col("body")
-    return responses.withColumn("_v", F.try_parse_json(body)).withColumn("_lead", J.json_lead(body))
+    return responses.withColumn("_v", J.parse_json_text(body)).withColumn("_lead", J.json_lead(body))
 
 
 def _rejection(http_status, body, parsed, lead) -> F.Column:

@@ -26,7 +26,7 @@ VALID, NO_SECONDS, MISTYPED, UNPARSABLE = "valid", "no_seconds", "mistyped", "un
 
 
 def _staged(payloads: DataFrame, payload: str, keep: Sequence[str]) -> DataFrame:
-    v = F.try_parse_json(F.col(payload))
+    v = J.parse_json_text(F.col(payload))
     return payloads.select(*keep, F.col(payload).alias("_payload"), v.alias("_v"),
                            J.json_lead(F.col(payload)).alias("_lead"))
 
@@ -152,7 +152,7 @@ def json_record_scan(bronze: DataFrame) -> DataFrame:
 def payload_profile(bronze: DataFrame) -> DataFrame:
     """Kind, size and first ten keys (in written order) of every landed payload."""
     p = F.col("payload")
-    staged = bronze.select("record_name", "payload", F.try_parse_json(p).alias("_v"),
+    staged = bronze.select("record_name", "payload", J.parse_json_text(p).alias("_v"),
                            J.json_lead(p).alias("_lead"))
     kind = J.payload_kind(F.col("_v"), F.col("_lead"))
     first_item = F.get_json_object(p, "$[0]")

@@ -30,7 +30,8 @@ def _spark_table(spark, data_root, which, name):
 
 # Made-up message values covering every class.
 ODD_VALUES = [None, b"", b"null", b" \n null \t", b"\xff\xfe", b'{"id":', b"   ", b"42", b'"text"',
-              b"[1, {}]", b"[]", b'[{"a": 1}, {"b": 2}]', b'{"timeToStation": 5}', b"true"]
+              b"[1, {}]", b"[]", b'[{"a": 1}, {"b": 2}]', b'{"timeToStation": 5}', b"true",
+              b'{"a": 1} trailing', b'[{"a": 1}] ]x', b'"text" x', b" {\"a\": 2}\r\n"]
 
 
 def _messages(spark, values):
