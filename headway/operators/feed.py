@@ -132,3 +132,34 @@ def ingest_feed(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) ->
     return records.select(
         "response_id", "batch_index",
         _stamped(F.col("_e"), F.col("fetched_at"), F.col("batch_index")).cast("binary").alias("value"))
+
+
+def line_of(url) -> F.Column:
+    """The line id in a feed address (the path segment after ``/Line/``), lower-cased."""
+    return F.lower(F.regexp_extract(url, r"(?i)/line/([^/?#]+)", 1))
+
+
+def feed_health(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) -> DataFrame:
+    """Per line: polls, usable ones, each rejection reason, records sent and elements failed.
+
+    Each response is parsed and classified once on its own row; one aggregate per
+    line follows, combined on the map side, so a line polled far more often than
+    the others costs no more than its share.
+    """
+    p = _parsed(responses)
+    reason = _rejection(F.col("http_status"), F.col("body"), F.col("_v"), F.col("_lead"))
+    elements = F.try_variant_get(F.col("_v"), "$", "array<variant>")
+    objects = F.size(F.filter(elements, J.is_object_variant))
+    failed = F.size(elements) - objects
+    staged = p.select(line_of(F.col("url")).alias("line_id"), reason.alias("reason"),
+                      F.when(reason.isNull(), objects).alias("_objects"),
+                      F.when(reason.isNull(), failed).alias("_failed"))
+    sends = (F.col("_objects") > 0) & (F.col("_failed") <= max_failed)
+    return staged.groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count_if(F.col("reason").isNull()).alias("usable"),
+        F.count_if(F.col("reason") == "http_error").alias("http_errors"),
+        F.count_if(F.col("reason") == "no_response").alias("no_response"),
+        F.count_if(F.col("reason") == "not_array").alias("not_array"),
+        F.coalesce(F.sum(F.when(sends, F.col("_objects"))), F.lit(0)).cast("bigint").alias("records_sent"),
+        F.coalesce(F.sum("_failed"), F.lit(0)).cast("bigint").alias("elements_failed"))

@@ -125,3 +125,13 @@ def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed responses that cannot be ingested, with the reason and the raw body."""
     return feed.rejected_responses(read_table(spark, tables_dir, "feed_responses")).select(
         "response_id", "url", "fetched_at", "http_status", "reason", "body")
+
+
+def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line: polls, usable responses, rejections by reason, records sent and failed."""
+    return feed.feed_health(read_table(spark, tables_dir, "feed_responses"))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages delivered more than once, with their delivery count."""
+    return messages.duplicate_deliveries(read_table(spark, tables_dir, "topic_messages"))
