@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from headway.functions import stamps
 from headway.operators import feed, layers, messages, records
+from headway.plans import raw as raw_jobs
 from headway.schemas import TOPIC_SCHEMA
 from tests import brute_force as bf
 from tests.conftest import multiset, rows_of
@@ -273,3 +274,20 @@ def test_curate_from_records_equals_outcomes(spark, data_root):
     direct = rows_of(records.curate(records.payload_records(bronze)))
     via_outcomes = rows_of(records.gold_of(records.curate_with_outcome(bronze)))
     assert multiset(direct) == multiset(via_outcomes)
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_curation_quarantine(spark, data_root, which):
+    raw = _table(data_root, which, "bronze_files")
+    want = []
+    for name, payload in zip(raw["record_name"], raw["payload"]):
+        recs = bf.records(payload)
+        if not recs:
+            want.append((name, None, "unparsable", payload))
+        else:
+            want.extend((name, i, "mistyped", None) for i, r in recs if bf.wait_status(r) == "mistyped")
+    got = rows_of(raw_jobs.curation_quarantine(spark, os.path.join(data_root, which)))
+    assert multiset([(n, e, r) for n, e, r, _ in got]) == multiset([(n, e, r) for n, e, r, _ in want])
+    texts = {(n, e): t for n, e, r, t in got}
+    assert all(texts[(n, e)] == p for n, e, r, p in want if r == "unparsable")
+    assert all(bf.wait_status(json.loads(texts[(n, e)])) == "mistyped" for n, e, r, _ in want if r == "mistyped")
