@@ -24,8 +24,9 @@ def minutes(seconds: Column) -> Column:
 def round1(x: Column) -> Column:
     """Round to one decimal, half to even, the way the dashboard's tables do.
 
-    Scaling by ten and rounding to the nearest even integer matches the
-    table rounding of the original dashboard for every whole number of seconds.
+    Scaling by ten and rounding to the nearest even integer: 15 s is 0.25 min
+    and shows as 0.2, and 9 s (0.15 min) shows as 0.2, as the dashboard's tables
+    have always shown them.
     """
     return F.rint(x * F.lit(10.0)) / F.lit(10.0)
 

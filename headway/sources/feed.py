@@ -4,7 +4,7 @@ Each URL becomes one input partition, so polls of many lines run in parallel
 on the cluster.  A poll that gets an HTTP error response is recorded with its
 status and a null body, and one that gets no response at all (timeout, refused
 connection) with a null status, unless ``fail_on_error`` is set, which fails the
-job as the original single-process poller did.  A retried task polls again and
+job instead.  A retried task polls again and
 may get a newer answer, so :func:`poll_feed` stores the responses before any
 later stage reads them.
 """
