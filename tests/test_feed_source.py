@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from headway.operators import feed
 from headway.session import fresh_folder
 from headway.sources.feed import poll_feed, read_feed
@@ -44,3 +46,8 @@ def test_poll_feed_stores_with_increasing_ids(spark):
     assert second == [(2, urls[0])]
     counts = {r: (o, s, f) for r, o, s, f in rows_of(feed.producer_run_counts(spark.read.parquet(path)))}
     assert counts == {0: ("sent", 1, 0), 1: ("sent", 1, 1), 2: ("sent", 1, 0)}
+
+
+def test_fail_on_error(spark):
+    with pytest.raises(Exception):
+        read_feed(spark, ["file:///nonexistent/feed.json"], fail_on_error=True).collect()

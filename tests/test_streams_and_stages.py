@@ -226,3 +226,10 @@ def test_landed_bronze_streams_into_gold(spark, data_root):
     query.awaitTermination()
     headline = rows_of(live.latest_snapshot(spark, f"{out}/figures", "headline_metrics"))
     assert multiset(headline) == multiset(rows_of(metrics.headline_metrics(rebuilt)))
+
+
+def test_kafka_topic_needs_the_connector(spark):
+    # Made-up broker address; without Spark's Kafka package the source is not found.
+    topic = Topic("arrivals_raw", bootstrap_servers="broker.invalid:9092")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        topic.read_stream(spark, max_per_batch=100)
