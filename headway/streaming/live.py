@@ -8,8 +8,9 @@ rankings derived from it.  Exact distinct counts are not allowed on a stream,
 but the number of non-null station keys in that table is exactly the distinct
 station count.
 
-Snapshots go to ``{output}/{figure}/refresh={batch_id}``; readers take the
-latest refresh, so a reader never sees a half-written snapshot.
+Snapshots go to ``{output}/{figure}/refresh={batch_id}``; once all four are
+written the refresh is recorded in ``{output}/refreshes``, and readers take the
+latest recorded refresh, so a reader never sees a half-written snapshot.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ DEFAULT_REFRESH_SECONDS = 10
 MIN_REFRESH_SECONDS, MAX_REFRESH_SECONDS = 5, 60
 TOP_K = 10
 FIGURES = ("station_stats", "headline_metrics", "busiest_stations", "shortest_waits")
+REFRESH_LOG = "refreshes"
 
 
 def station_stats(gold: DataFrame) -> DataFrame:
@@ -73,6 +75,9 @@ def _snapshot_writer(output: str):
             }
             for figure, df in derived.items():
                 df.write.mode("overwrite").parquet(f"{output}/{figure}/refresh={batch_id}")
+            # Recorded last, so a refresh listed here has all its figures written.
+            done = stats.sparkSession.createDataFrame([(batch_id,)], "refresh long")
+            done.write.mode("overwrite").parquet(f"{output}/{REFRESH_LOG}/batch={batch_id}")
         finally:
             stats.unpersist()
     return write
@@ -103,7 +108,11 @@ def start_live_figures(spark: SparkSession, gold_path: str, output: str, checkpo
 
 
 def latest_snapshot(spark: SparkSession, output: str, figure: str) -> DataFrame:
-    """The most recent refresh of one figure."""
-    snapshots = spark.read.parquet(f"{output}/{figure}")
-    latest = snapshots.agg(F.max("refresh")).first()[0]
-    return snapshots.filter(F.col("refresh") == latest).drop("refresh")
+    """The most recent complete refresh of one figure.
+
+    The refresh log names only refreshes whose figures are all written, so a
+    reader never picks one that is still being written.
+    """
+    latest = spark.read.parquet(f"{output}/{REFRESH_LOG}").agg(F.max("refresh")).first()[0]
+    return (spark.read.parquet(f"{output}/{figure}").filter(F.col("refresh") == latest)
+            .drop("refresh"))
