@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from headway.operators import geo, metrics
+from headway.plans import dashboard
 from tests import fixtures
 from tests.conftest import rows_of
 
@@ -157,3 +160,21 @@ def test_station_spelling_matches(spark):
     assert got == {spellings[0]: "St. Paul's Underground Station", spellings[1]: "St. Paul's Underground Station",
                    spellings[2]: "St. Paul's Underground Station", spellings[3]: "St. Paul's Underground Station",
                    spellings[4]: "Château Row Underground Station", "zzzz": None}
+
+
+def _is_sub_multiset(part, whole):
+    need, have = Counter(part), Counter(whole)
+    return all(have[k] >= n for k, n in need.items())
+
+
+def test_preview_and_analysis_report(spark, odd_tables):
+    gold = spark.read.parquet(f"{odd_tables}/gold_arrivals.parquet")
+    all_rows = rows_of(gold)
+    preview = rows_of(dashboard.gold_preview(spark, odd_tables))
+    assert len(preview) == 10 and _is_sub_multiset(preview, all_rows)
+    report = rows_of(dashboard.analysis_report(spark, odd_tables))
+    assert len(report) == 10 and {r[0] for r in report} == {len(all_rows)}
+    assert _is_sub_multiset([r[1:] for r in report], all_rows)
+    assert rows_of(metrics.analysis_report(fixtures.gold(spark, []))) == []
+    small = fixtures.ARRIVALS[:3]
+    assert sorted(rows_of(metrics.preview(fixtures.gold(spark, small)))) == sorted(small)
