@@ -12,15 +12,21 @@ later stage reads them.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SOURCE_NAME = "arrivals_feed"
 FEED_POLL_SCHEMA = "url string, fetched_at timestamp, http_status int, body string"
+# Streaming polls also carry their response id: the poll interval number times
+# MAX_URLS plus the URL's position in the list.
+FEED_STREAM_SCHEMA = FEED_POLL_SCHEMA + ", response_id bigint"
 DEFAULT_TIMEOUT_SECONDS = 10
+DEFAULT_INTERVAL_SECONDS = 120
+MAX_URLS = 10_000
 
 
 class FeedSource(DataSource):
@@ -32,11 +38,14 @@ class FeedSource(DataSource):
         return SOURCE_NAME
 
     def schema(self) -> str:
-        return FEED_POLL_SCHEMA
+        return FEED_STREAM_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
         return FeedReader(self.options)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return FeedStreamReader(self.options)
+
 
 class FeedReader(DataSourceReader):
     def __init__(self, options):
@@ -48,25 +57,72 @@ class FeedReader(DataSourceReader):
         return [InputPartition(url) for url in self.urls]
 
     def read(self, partition):
-        import urllib.error
-        import urllib.request
-
-        url = partition.value
-        status, body = None, None
-        try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                raw = response.read()
-                code = response.getcode()
-                status = 200 if code is None else int(code)
-                body = raw.decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as error:
-            if self.fail_on_error:
-                raise
-            status = int(error.code)
-        except (urllib.error.URLError, TimeoutError, OSError):
-            if self.fail_on_error:
-                raise
-        yield (url, dt.datetime.now(dt.timezone.utc), status, body)
+        yield (*fetch(partition.value, self.timeout, self.fail_on_error), None)
+
+
+def fetch(url: str, timeout: float, fail_on_error: bool) -> tuple:
+    """One poll of one URL: (url, fetched_at, http_status, body).
+
+    Runs on an executor.  An HTTP error response gives its status and a null
+    body, no response at all a null status, unless ``fail_on_error`` is set.
+    """
+    import urllib.error
+    import urllib.request
+
+    status, body = None, None
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            raw = response.read()
+            code = response.getcode()
+            status = 200 if code is None else int(code)
+            body = raw.decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as error:
+        if fail_on_error:
+            raise
+        status = int(error.code)
+    except (urllib.error.URLError, TimeoutError, OSError):
+        if fail_on_error:
+            raise
+    return (url, dt.datetime.now(dt.timezone.utc), status, body)
+
+
+class FeedStreamReader(DataSourceStreamReader):
+    """Polls every URL once per interval of wall-clock time.
+
+    The offset is the number of the current interval since the epoch, so a
+    trigger that finds a new interval plans one partition per URL and a trigger
+    within the same interval plans nothing; a restarted query continues from
+    its checkpointed interval.  A feed cannot be replayed, so the answers are
+    what the committed attempt fetched.
+    """
+
+    def __init__(self, options):
+        reader = FeedReader(options)
+        self.urls, self.timeout, self.fail_on_error = reader.urls, reader.timeout, reader.fail_on_error
+        self.interval = float(options.get("interval", DEFAULT_INTERVAL_SECONDS))
+        if len(self.urls) > MAX_URLS:
+            raise ValueError(f"at most {MAX_URLS} URLs per feed stream")
+
+    def _current(self) -> int:
+        return int(time.time() // self.interval)
+
+    def initialOffset(self) -> dict:
+        return {"poll": self._current() - 1}
+
+    def latestOffset(self) -> dict:
+        return {"poll": self._current()}
+
+    def partitions(self, start: dict, end: dict):
+        if end["poll"] <= start["poll"]:
+            return []
+        return [InputPartition((url, end["poll"], i)) for i, url in enumerate(self.urls)]
+
+    def read(self, partition):
+        url, poll, index = partition.value
+        yield (*fetch(url, self.timeout, self.fail_on_error), poll * MAX_URLS + index)
+
+    def commit(self, end: dict) -> None:
+        return None
 
 
 def register(spark: SparkSession) -> None:
@@ -78,7 +134,7 @@ def read_feed(spark: SparkSession, urls: Sequence[str], timeout: float = DEFAULT
     """One row per URL: url, fetched_at, http_status and body, polled on the executors."""
     register(spark)
     return (spark.read.format(SOURCE_NAME).option("urls", ",".join(urls)).option("timeout", str(timeout))
-            .option("fail_on_error", str(fail_on_error).lower()).load())
+            .option("fail_on_error", str(fail_on_error).lower()).load().drop("response_id"))
 
 
 def poll_feed(spark: SparkSession, urls: Sequence[str], responses_path: str,
@@ -101,3 +157,30 @@ def poll_feed(spark: SparkSession, urls: Sequence[str], responses_path: str,
                            "url", "fetched_at", "http_status", "body")
     stored.write.mode("append").parquet(responses_path)
     return spark.read.parquet(responses_path).filter(F.col("response_id") >= start)
+
+
+def stream_feed(spark: SparkSession, urls: Sequence[str], responses_path: str, checkpoint: str,
+                interval_seconds: float = DEFAULT_INTERVAL_SECONDS, timeout: float = DEFAULT_TIMEOUT_SECONDS,
+                available_now: bool = False):
+    """Poll every URL once per interval and store the responses, as a stream.
+
+    The trigger fires every ``interval_seconds``, so the schedule is Spark's;
+    each batch's responses go to a folder named after the batch id in
+    overwrite mode, so a retried batch replaces its own rows.  With
+    ``available_now`` one round of polls is taken (if the interval is new since
+    the last run) and the query stops; otherwise the running query is returned.
+    """
+    register(spark)
+    stream = (spark.readStream.format(SOURCE_NAME).option("urls", ",".join(urls))
+              .option("timeout", str(timeout)).option("interval", str(interval_seconds)).load())
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.select("response_id", "url", "fetched_at", "http_status", "body").write.mode(
+            "overwrite").parquet(f"{responses_path}/poll_batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return None
+    return writer.trigger(processingTime=f"{int(interval_seconds)} seconds").start()

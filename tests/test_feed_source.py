@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from headway.operators import feed
 from headway.session import fresh_folder
-from headway.sources.feed import poll_feed, read_feed
+from headway.sources.feed import poll_feed, read_feed, stream_feed
 from tests.conftest import rows_of
 
 
@@ -51,3 +52,25 @@ def test_poll_feed_stores_with_increasing_ids(spark):
 def test_fail_on_error(spark):
     with pytest.raises(Exception):
         read_feed(spark, ["file:///nonexistent/feed.json"], fail_on_error=True).collect()
+
+
+def test_stream_feed_polls_once_per_interval(spark):
+    urls = _files(['[{"id": "1", "timeToStation": 5}]', "[7]"])
+    out = fresh_folder(spark, "feed-stream")
+    hourly = dict(interval_seconds=3600, available_now=True)
+    stream_feed(spark, urls, f"{out}/responses", f"{out}/checkpoint", **hourly)
+    first = rows_of(spark.read.parquet(f"{out}/responses").select("response_id", "url", "http_status"))
+    assert sorted(u for _, u, _ in first) == sorted(urls) and {s for _, _, s in first} == {200}
+    # Within the same interval a rerun polls nothing.
+    stream_feed(spark, urls, f"{out}/responses", f"{out}/checkpoint", **hourly)
+    assert spark.read.parquet(f"{out}/responses").count() == 2
+
+
+def test_stream_feed_polls_again_in_a_new_interval(spark):
+    urls = _files(['[{"id": "1"}]'])
+    out = fresh_folder(spark, "feed-stream-fast")
+    stream_feed(spark, urls, f"{out}/responses", f"{out}/checkpoint", interval_seconds=1, available_now=True)
+    time.sleep(1.2)
+    stream_feed(spark, urls, f"{out}/responses", f"{out}/checkpoint", interval_seconds=1, available_now=True)
+    stored = rows_of(spark.read.parquet(f"{out}/responses").select("response_id", "url"))
+    assert len(stored) == 2 and len({r for r, _ in stored}) == 2
