@@ -61,3 +61,10 @@ def test_no_python_in_the_operators(spark, small_tables):
     for job in jobs:
         plan = plan_text(job(spark, small_tables))
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("name", ["explode_feed", "stamp_records", "producer_run_counts", "split_responses",
+                                  "payload_profile", "json_record_scan", "decode_messages", "consumer_run_counts",
+                                  "message_preview", "feed_health", "rejected_responses", "curation_quarantine"])
+def test_raw_reports_parse_once(spark, small_tables, name):
+    assert plan_text(getattr(raw, name)(spark, small_tables)).count("parseJson") == 1
