@@ -1,4 +1,5 @@
-"""One scheduled cycle from polled responses to gold, and a loop that repeats it.
+"""One scheduled cycle from polled responses to gold, a loop that repeats it, and
+the same cycle as chained streaming queries.
 
 The cycle runs its stages in order and starts a stage only after the previous
 one succeeded: publish the ingested records to the topic, land the topic in
@@ -13,13 +14,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from headway.operators import feed, metrics
 from headway.plans.stages import CurationResult, rebuild_gold
+from headway.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, TOPIC_SCHEMA
 from headway.session import fresh_folder
+from headway.sources.feed import stream_feed
 from headway.sources.tables import read_table
-from headway.sources.topic import Topic
-from headway.streaming import landing
+from headway.sources.topic import PUBLISH_BATCH, Topic
+from headway.streaming import gold as gold_stream
+from headway.streaming import landing, live
 
 # Seconds between the starts of two cycles.
 CYCLE_SECONDS = 120
@@ -66,3 +72,68 @@ def scheduled_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = run_cycle(spark, read_table(spark, tables_dir, "feed_responses"), topic,
                        landing.LandingPaths.below(out), f"{out}/gold", f"{out}/gold_quarantine")
     return spark.read.parquet(report.gold_path)
+
+
+@dataclass
+class RunningCycle:
+    """The cycle as four chained streaming queries, each reading the table the
+    previous one writes: feed polls → topic → bronze → gold → live figures."""
+
+    folder: str
+    feed: StreamingQuery
+    landing: StreamingQuery
+    gold: StreamingQuery
+    live: StreamingQuery
+
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        return [self.feed, self.landing, self.gold, self.live]
+
+    def process_all_available(self) -> None:
+        """Wait until every stage has processed what its input holds, in order."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def _seed(spark: SparkSession, path: str, schema: StructType, folder: str) -> None:
+    """Create an empty table at ``path`` (in one batch folder) unless one is there,
+    so a stream reading it can start before the stage writing it has run."""
+    try:
+        spark.read.parquet(path)
+    except Exception:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def start_cycle_streams(spark: SparkSession, urls: list[str], folder: str,
+                        poll_seconds: int = CYCLE_SECONDS, trigger_seconds: int = 10,
+                        refresh_seconds: int = live.DEFAULT_REFRESH_SECONDS,
+                        max_errors: int = landing.DEFAULT_MAX_ERRORS) -> RunningCycle:
+    """Run the whole cycle continuously with Spark's triggers as the schedule.
+
+    Polls every URL once each ``poll_seconds`` and publishes the stamped
+    records to a topic log; every ``trigger_seconds`` the stages look for new
+    input, landing the topic in bronze and curating bronze into a streaming
+    gold table; refreshes the live figures every
+    ``refresh_seconds``.  Every stage keeps its own checkpoint below
+    ``folder``, so the cycle restarts where it stopped.
+    """
+    topic = Topic("arrivals_raw", log_path=f"{folder}/topic")
+    land_paths = landing.LandingPaths.below(folder)
+    gold_paths = gold_stream.GoldStreamPaths.below(folder)
+    _seed(spark, topic.log_path, TOPIC_SCHEMA, f"{PUBLISH_BATCH}=-1")
+    _seed(spark, land_paths.bronze, BRONZE_SCHEMA, f"{landing.BATCH_FOLDER}=-1")
+    _seed(spark, gold_paths.gold, GOLD_SCHEMA, f"{gold_stream.BATCH_FOLDER}=-1")
+    feed_query = stream_feed(spark, urls, f"{folder}/feed_responses", f"{folder}/checkpoints/feed",
+                             interval_seconds=poll_seconds, topic=topic,
+                             rejected_path=f"{folder}/rejected_responses", trigger_seconds=trigger_seconds)
+    landing_query = landing.start_landing(spark, topic, land_paths, max_errors=max_errors,
+                                          trigger_seconds=trigger_seconds)
+    gold_query = gold_stream.refresh_gold(spark, land_paths.bronze, gold_paths, available_now=False,
+                                          trigger_seconds=trigger_seconds)
+    live_query = live.start_live_figures(spark, gold_paths.gold, f"{folder}/figures",
+                                         f"{folder}/checkpoints/live", refresh_seconds=refresh_seconds)
+    return RunningCycle(folder, feed_query, landing_query, gold_query, live_query)

@@ -161,26 +161,41 @@ def poll_feed(spark: SparkSession, urls: Sequence[str], responses_path: str,
 
 def stream_feed(spark: SparkSession, urls: Sequence[str], responses_path: str, checkpoint: str,
                 interval_seconds: float = DEFAULT_INTERVAL_SECONDS, timeout: float = DEFAULT_TIMEOUT_SECONDS,
-                available_now: bool = False):
+                available_now: bool = False, topic=None, rejected_path: str | None = None,
+                trigger_seconds: int = 10):
     """Poll every URL once per interval and store the responses, as a stream.
 
-    The trigger fires every ``interval_seconds``, so the schedule is Spark's;
-    each batch's responses go to a folder named after the batch id in
-    overwrite mode, so a retried batch replaces its own rows.  With
-    ``available_now`` one round of polls is taken (if the interval is new since
-    the last run) and the query stops; otherwise the running query is returned.
+    The trigger fires every ``trigger_seconds`` and finds a new poll once per
+    ``interval_seconds`` of wall-clock time, so the schedule is Spark's; each
+    batch's responses go to a folder named after the batch id in
+    overwrite mode, so a retried batch replaces its own rows.  With a ``topic``
+    the batch then publishes the stamped records of its stored responses (read
+    back, never polled again) and keeps unusable responses under
+    ``rejected_path``.  With ``available_now`` one round of polls is taken (if
+    the interval is new since the last run) and the query stops; otherwise the
+    running query is returned.
     """
+    from headway.operators import feed as feed_ops
+
     register(spark)
     stream = (spark.readStream.format(SOURCE_NAME).option("urls", ",".join(urls))
               .option("timeout", str(timeout)).option("interval", str(interval_seconds)).load())
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{responses_path}/poll_batch={batch_id}"
         batch.select("response_id", "url", "fetched_at", "http_status", "body").write.mode(
-            "overwrite").parquet(f"{responses_path}/poll_batch={batch_id}")
+            "overwrite").parquet(folder)
+        if topic is None:
+            return
+        stored = spark.read.parquet(folder)
+        if rejected_path:
+            feed_ops.rejected_responses(stored).write.mode("overwrite").parquet(
+                f"{rejected_path}/poll_batch={batch_id}")
+        topic.publish(feed_ops.ingest_feed(stored).select("value"), batch_id=batch_id)
 
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return None
-    return writer.trigger(processingTime=f"{int(interval_seconds)} seconds").start()
+    return writer.trigger(processingTime=f"{min(trigger_seconds, max(1, int(interval_seconds)))} seconds").start()

@@ -47,12 +47,14 @@ def _writer(paths: GoldStreamPaths, curate, keep):
 
 
 def refresh_gold(spark: SparkSession, bronze_path: str, paths: GoldStreamPaths,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 trigger_seconds: int = 10):
     """Stream new bronze rows through the curation into the streaming gold table.
 
     ``bronze_path`` is a bronze folder or a single Parquet file of bronze rows.
     With ``available_now`` the run processes what is present and stops;
-    otherwise the query keeps running and is returned.
+    otherwise the query keeps running, triggered every ``trigger_seconds``, and
+    is returned.
     """
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_files_per_trigger:
@@ -60,24 +62,25 @@ def refresh_gold(spark: SparkSession, bronze_path: str, paths: GoldStreamPaths,
     stream = reader.parquet(stream_source_path(bronze_path))
     writer = (stream.writeStream.foreachBatch(_writer(paths, records.curate_with_outcome, ("record_name",)))
               .option("checkpointLocation", paths.checkpoint))
-    return _run(writer, available_now)
+    return _run(writer, available_now, trigger_seconds)
 
 
 def stream_topic_to_gold(spark: SparkSession, topic: Topic, paths: GoldStreamPaths,
-                         max_per_batch: int | None = None, available_now: bool = True):
+                         max_per_batch: int | None = None, available_now: bool = True,
+                         trigger_seconds: int = 10):
     """Stream topic messages directly into gold rows, restartable from the checkpoint."""
     stream = topic.read_stream(spark, max_per_batch=max_per_batch)
     writer = (stream.writeStream.foreachBatch(_writer(paths, messages.curate_messages, ("partition", "offset")))
               .option("checkpointLocation", paths.checkpoint))
-    return _run(writer, available_now)
+    return _run(writer, available_now, trigger_seconds)
 
 
-def _run(writer, available_now: bool):
+def _run(writer, available_now: bool, trigger_seconds: int):
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return None
-    return writer.start()
+    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
 
 def read_stream_gold(spark: SparkSession, paths: GoldStreamPaths) -> DataFrame:

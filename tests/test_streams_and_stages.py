@@ -233,3 +233,39 @@ def test_kafka_topic_needs_the_connector(spark):
     topic = Topic("arrivals_raw", bootstrap_servers="broker.invalid:9092")
     with pytest.raises(Exception, match="(?i)kafka"):
         topic.read_stream(spark, max_per_batch=100)
+
+
+def test_cycle_as_chained_streams(spark, data_root):
+    import tempfile
+
+    from headway.plans.cycle import start_cycle_streams
+    raw = pd.read_parquet(os.path.join(data_root, "sf0.001", "feed_responses.parquet"))
+    folder = tempfile.mkdtemp(prefix="feed-bodies-")
+    urls = []
+    for rid, body in zip(raw["response_id"], raw["body"]):
+        if body is None:
+            continue
+        path = os.path.join(folder, f"line{rid}.json")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(body)
+        urls.append("file://" + path)
+    out = fresh_folder(spark, "test-cycle-streams")
+    running = start_cycle_streams(spark, urls, out, poll_seconds=3600, trigger_seconds=1, refresh_seconds=5)
+    try:
+        running.process_all_available()
+    finally:
+        running.stop()
+    gold = gold_stream.read_stream_gold(spark, gold_stream.GoldStreamPaths.below(out))
+    bodies = [b for b in raw["body"] if b is not None]
+    want = []
+    for body in bodies:
+        arr = bf.load(body)
+        if arr is bf.INVALID or not isinstance(arr, list):
+            continue
+        objects = [e for e in arr if isinstance(e, dict)]
+        if objects and len(arr) - len(objects) <= 10:
+            want.extend(bf.gold_rows([json.dumps(e) for e in objects]))
+    assert gold.count() > 0
+    assert multiset(rows_of(gold)) == multiset(want)
+    headline = rows_of(live.latest_snapshot(spark, f"{out}/figures", "headline_metrics"))
+    assert headline[0][0] == len(want)
