@@ -9,6 +9,7 @@ preview.  Any failure stops the cycle with the stage's exception.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -89,10 +90,28 @@ class RunningCycle:
     def queries(self) -> list[StreamingQuery]:
         return [self.feed, self.landing, self.gold, self.live]
 
-    def process_all_available(self) -> None:
-        """Wait until every stage has processed what its input holds, in order."""
-        for query in self.queries:
-            query.processAllAvailable()
+    def process_all_available(self, timeout_seconds: float | None = None) -> None:
+        """Wait until every stage has processed what its input holds, in order.
+
+        Raises ``TimeoutError`` when that takes longer than ``timeout_seconds``.
+        """
+        finished = threading.Event()
+        errors: list[BaseException] = []
+
+        def wait_for_stages() -> None:
+            try:
+                for query in self.queries:
+                    query.processAllAvailable()
+            except BaseException as error:
+                errors.append(error)
+            finally:
+                finished.set()
+
+        threading.Thread(target=wait_for_stages, daemon=True).start()
+        if not finished.wait(timeout_seconds):
+            raise TimeoutError(f"the cycle did not catch up within {timeout_seconds} s")
+        if errors:
+            raise errors[0]
 
     def stop(self) -> None:
         for query in self.queries:

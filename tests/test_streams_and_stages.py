@@ -252,7 +252,7 @@ def test_cycle_as_chained_streams(spark, data_root):
     out = fresh_folder(spark, "test-cycle-streams")
     running = start_cycle_streams(spark, urls, out, poll_seconds=3600, trigger_seconds=1, refresh_seconds=5)
     try:
-        running.process_all_available()
+        running.process_all_available(timeout_seconds=300)
     finally:
         running.stop()
     gold = gold_stream.read_stream_gold(spark, gold_stream.GoldStreamPaths.below(out))
