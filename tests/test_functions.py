@@ -57,3 +57,15 @@ def test_stamps(spark):
                                stamps.export_key(F.lit(dt.date(2026, 1, 5)), F.col("path"))))
     assert row == ("2026-03-02T05:00:01.000002", "arrivals_raw_20260302T050001000002_p3_o1000000017.json",
                    "gold/2026/01/05/transformed_1.json")
+
+
+def test_stream_source_path(tmp_path):
+    from headway.sources.tables import stream_source_path
+    table = tmp_path / "gold.parquet"
+    table.write_bytes(b"")
+    folder = tmp_path / "bronze"
+    folder.mkdir()
+    assert stream_source_path(str(table)) == str(table)[:-1] + "[t]"
+    assert stream_source_path("file://" + str(table)) == "file://" + str(table)[:-1] + "[t]"
+    assert stream_source_path(str(folder) + "/") == str(folder)
+    assert stream_source_path("s3a://bucket/tables/gold_arrivals") == "s3a://bucket/tables/gold_arrivals"
