@@ -68,4 +68,5 @@ def test_stream_source_path(tmp_path):
     assert stream_source_path(str(table)) == str(table)[:-1] + "[t]"
     assert stream_source_path("file://" + str(table)) == "file://" + str(table)[:-1] + "[t]"
     assert stream_source_path(str(folder) + "/") == str(folder)
+    # A made-up object-store address: remote paths are taken to be folders.
     assert stream_source_path("s3a://bucket/tables/gold_arrivals") == "s3a://bucket/tables/gold_arrivals"
