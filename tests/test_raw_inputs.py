@@ -156,7 +156,7 @@ BODIES = [
 
 
 def _responses(spark, bodies=BODIES):
-    rows = [(rid, f"https://feed.invalid/Line/x/Arrivals", dt.datetime(2026, 3, 2, 5, 0, 1, 500000), status, body)
+    rows = [(rid, "https://feed.invalid/Line/x/Arrivals", dt.datetime(2026, 3, 2, 5, 0, 1, 500000), status, body)
             for rid, status, body in bodies]
     return spark.createDataFrame(rows, "response_id bigint, url string, fetched_at timestamp, "
                                        "http_status int, body string")
