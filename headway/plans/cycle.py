@@ -136,9 +136,9 @@ def start_cycle_streams(spark: SparkSession, urls: list[str], folder: str,
     Polls every URL once each ``poll_seconds`` and publishes the stamped
     records to a topic log; every ``trigger_seconds`` the stages look for new
     input, landing the topic in bronze and curating bronze into a streaming
-    gold table; refreshes the live figures every
-    ``refresh_seconds``.  Every stage keeps its own checkpoint below
-    ``folder``, so the cycle restarts where it stopped.
+    gold table; the live figures refresh every ``refresh_seconds``.  Every
+    stage keeps its own checkpoint below ``folder``, so the cycle restarts
+    where it stopped.
     """
     topic = Topic("arrivals_raw", log_path=f"{folder}/topic")
     land_paths = landing.LandingPaths.below(folder)
