@@ -26,8 +26,9 @@ def _read(spark, data_root, name, which="sf0.001"):
     return spark.read.parquet(os.path.join(data_root, which, f"{name}.parquet"))
 
 
-def test_landing_resumes_without_loss_or_repeats(spark, data_root):
-    topic_rows = _read(spark, data_root, "topic_messages")
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_landing_resumes_without_loss_or_repeats(spark, data_root, which):
+    topic_rows = _read(spark, data_root, "topic_messages", which)
     lo, hi = topic_rows.agg(F.min("timestamp"), F.max("timestamp")).first()
     cut = lo + (hi - lo) / 3
     out = fresh_folder(spark, "test-landing")
