@@ -8,9 +8,13 @@ rankings derived from it.  Exact distinct counts are not allowed on a stream,
 but the number of non-null station keys in that table is exactly the distinct
 station count.
 
-Snapshots go to ``{output}/{figure}/refresh={batch_id}``; once all four are
-written the refresh is recorded in ``{output}/refreshes``, and readers take the
-latest recorded refresh, so a reader never sees a half-written snapshot.
+Snapshots rotate through ``RETAINED_REFRESHES`` slots,
+``{output}/{figure}/slot={batch_id % RETAINED_REFRESHES}``, each row carrying its
+``refresh`` (batch id), so the output stays bounded however long the query
+runs.  Once all four figures are written the refresh is recorded in the same
+slot of ``{output}/refreshes``; readers take the latest recorded refresh, which
+is never the slot being rewritten, so a reader never sees a half-written
+snapshot.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ MIN_REFRESH_SECONDS, MAX_REFRESH_SECONDS = 5, 60
 TOP_K = 10
 FIGURES = ("station_stats", "headline_metrics", "busiest_stations", "shortest_waits")
 REFRESH_LOG = "refreshes"
+# Refreshes kept on disk; older ones are overwritten in turn.
+RETAINED_REFRESHES = 8
 
 
 def station_stats(gold: DataFrame) -> DataFrame:
@@ -73,11 +79,13 @@ def _snapshot_writer(output: str):
                 "busiest_stations": busiest_from_stats(stats),
                 "shortest_waits": shortest_from_stats(stats),
             }
+            slot = f"slot={batch_id % RETAINED_REFRESHES}"
             for figure, df in derived.items():
-                df.write.mode("overwrite").parquet(f"{output}/{figure}/refresh={batch_id}")
+                df.withColumn("refresh", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+                    f"{output}/{figure}/{slot}")
             # Recorded last, so a refresh listed here has all its figures written.
             done = stats.sparkSession.createDataFrame([(batch_id,)], "refresh long")
-            done.write.mode("overwrite").parquet(f"{output}/{REFRESH_LOG}/batch={batch_id}")
+            done.write.mode("overwrite").parquet(f"{output}/{REFRESH_LOG}/{slot}")
         finally:
             stats.unpersist()
     return write
@@ -113,6 +121,7 @@ def latest_snapshot(spark: SparkSession, output: str, figure: str) -> DataFrame:
     The refresh log names only refreshes whose figures are all written, so a
     reader never picks one that is still being written.
     """
-    latest = spark.read.parquet(f"{output}/{REFRESH_LOG}").agg(F.max("refresh")).first()[0]
-    return (spark.read.parquet(f"{output}/{figure}").filter(F.col("refresh") == latest)
-            .drop("refresh"))
+    reader = spark.read.option("ignoreMissingFiles", "true")
+    latest = reader.parquet(f"{output}/{REFRESH_LOG}").agg(F.max("refresh")).first()[0]
+    return (reader.parquet(f"{output}/{figure}").filter(F.col("refresh") == latest)
+            .drop("refresh", "slot"))

@@ -270,3 +270,16 @@ def test_cycle_as_chained_streams(spark, data_root):
     assert multiset(rows_of(gold)) == multiset(want)
     headline = rows_of(live.latest_snapshot(spark, f"{out}/figures", "headline_metrics"))
     assert headline[0][0] == len(want)
+
+
+def test_live_snapshots_rotate_through_slots(spark, data_root):
+    gold = _read(spark, data_root, "gold_arrivals")
+    out = fresh_folder(spark, "test-live-slots")
+    write = live._snapshot_writer(out)
+    stats = live.station_stats(gold)
+    for batch_id in range(11):
+        write(stats.filter(F.col("n") > batch_id), batch_id)
+    slots = spark.read.parquet(f"{out}/station_stats").select("slot").distinct().count()
+    assert slots == live.RETAINED_REFRESHES
+    latest = rows_of(live.latest_snapshot(spark, out, "station_stats"))
+    assert multiset(latest) == multiset(rows_of(stats.filter(F.col("n") > 10)))
