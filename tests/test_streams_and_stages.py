@@ -283,3 +283,15 @@ def test_live_snapshots_rotate_through_slots(spark, data_root):
     assert slots == live.RETAINED_REFRESHES
     latest = rows_of(live.latest_snapshot(spark, out, "station_stats"))
     assert multiset(latest) == multiset(rows_of(stats.filter(F.col("n") > 10)))
+
+
+def test_publish_by_batch_replaces_a_retried_batch(spark, data_root):
+    responses = _read(spark, data_root, "feed_responses")
+    values = feed.ingest_feed(responses).select("value")
+    topic = Topic("arrivals_raw", log_path=f"{fresh_folder(spark, 'test-publish')}/log")
+    topic.publish(values, batch_id=0)
+    topic.publish(values, batch_id=0)
+    topic.publish(values, batch_id=1)
+    published = topic.read_batch(spark)
+    assert published.count() == 2 * values.count()
+    assert published.select("partition", "offset").distinct().count() == published.count()
