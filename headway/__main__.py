@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and print its result.
 
-    python -m headway JOB TABLES_DIR [--rows N]
+    python -m headway JOB TABLES_DIR [--rows N] [--master local[8]]
 
 JOB is the name of a function in ``headway.plans`` (for example
 ``shortest_waits``, ``curate_gold`` or ``land_bronze``).  Use
@@ -34,6 +34,7 @@ def main() -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--master", default=None, help="Spark master, such as local[8]; unset on a cluster")
     args = parser.parse_args()
     available = jobs()
     if args.list or not args.job:
@@ -41,7 +42,7 @@ def main() -> None:
             doc = (available[name].__doc__ or "").strip().splitlines()
             print(f"{name:26s} {doc[0] if doc else ''}")
         return
-    spark = build_session()
+    spark = build_session(master=args.master)
     available[args.job](spark, args.tables_dir).show(args.rows, truncate=80)
 
 
