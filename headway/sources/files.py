@@ -23,7 +23,7 @@ def read_json_records(spark: SparkSession, glob: str, schema: StructType = RECOR
     badly typed value cannot change a column's type for every file.
     """
     return (spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE")
-            .json(glob).withColumn("source_file", F.input_file_name()))
+            .json(glob).withColumn("source_file", F.col("_metadata.file_path")))
 
 
 def read_landed_payloads(spark: SparkSession, glob: str) -> DataFrame:
