@@ -1,17 +1,23 @@
 """The operators of this package applied to the tables of a folder.
 
 Every job takes ``(spark, tables_dir)`` and returns a DataFrame.  Vocabulary files
-are looked up in the folder that ``TOKENIZER_DIR`` names.
+are looked up in the folder that ``TOKENIZER_DIR`` names.  Jobs that learn from
+labels keep a share of the documents, drawn by the checksum of their ids, apart:
+``held_out`` tells which, so that their results show how well the model does.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headway.llm.language import identify_language, learn_dictionaries
+from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
 from headway.llm.tokens import token_counts
+from headway.llm.warc import archive_pages
 from headway.sources.tables import read_table
 
 
@@ -19,6 +25,24 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(doc_id: str, parts: int, part: int) -> Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its archive record describes it."""
+    return archive_pages(read_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    apart = held_out("doc_id", 4, 2)
+    dictionaries = learn_dictionaries(documents.where(~apart))
+    found = identify_language(documents, dictionaries)
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under the byte-level vocabulary."""
     return token_counts(read_table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json"))
@@ -27,3 +51,8 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), vocabulary_file("word_bpe_49k.json"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -61,10 +61,9 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, capacity: int = SEQ
 
             def parts():
                 for text in texts:
-                    for part in spans(text or ""):
-                        last.append(False)
-                        yield part
-                    last[-1] = True
+                    own = list(spans(text or ""))
+                    last.extend(n == len(own) for n in range(1, len(own) + 1))
+                    yield from own
 
             rows, row, held, piece = [], 0, b"", 0
             for n, values in enumerate(ids_of.values(parts())):
