@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from headway.llm.language import identify_language, learn_dictionaries
 from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
+from headway.llm.quality import learn_quality, score_quality
 from headway.llm.tokens import token_counts
+from headway.llm.toxicity import learn_toxicity, score_toxicity
 from headway.llm.warc import archive_pages
 from headway.sources.tables import read_table
 
@@ -43,6 +45,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of two thirds of them."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    apart = held_out("doc_id", 3, 1)
+    model = learn_toxicity(documents, labels.where(~apart).select("doc_id", F.col("toxic").alias("label")))
+    return score_toxicity(documents, model).select("doc_id", apart.alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good every document is, learned from the labels of four fifths of them."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    apart = held_out("doc_id", 5, 0)
+    model = learn_quality(documents, labels.where(~apart).select("doc_id", F.col("quality").alias("label")))
+    return score_quality(documents, model).select("doc_id", apart.alias("held_out"), "score", "predicted")
+
+
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under the byte-level vocabulary."""
     return token_counts(read_table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json"))
