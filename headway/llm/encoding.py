@@ -9,14 +9,16 @@ need bounded memory.
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 from tokenizers import Tokenizer
 
 #: Pieces remembered by a worker before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 2_000_000
 #: Characters of text that are split and encoded together.
 BATCH_CHARS = 1 << 20
 
@@ -64,6 +66,7 @@ class PieceEncoder:
     """Remembers ``keep(ids)`` for every piece; kept values add up along a text."""
 
     def __init__(self, vocabulary: str, keep: Callable[[list[int]], object]):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores already
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -85,15 +88,15 @@ class PieceEncoder:
         encodings = self.tokenizer.encode_batch_fast([_source(k) for k in keys], add_special_tokens=False)
         self.known.update((k, self.keep(e.ids)) for k, e in zip(keys, encodings, strict=True))
 
-    def learn(self, keys: Iterable[str]) -> None:
-        unknown = set(keys) - self.known.keys()
-        if len(self.known) + len(unknown) > REMEMBERED_PIECES:
+    def learn(self, group: list[list[str]]) -> None:
+        """Make sure that the pieces of these texts are known."""
+        if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
-            unknown = set(keys)
-        closed = {k for k in unknown if _closed(k)}
+        unknown = set(filterfalse(self.known.__contains__, chain.from_iterable(group)))
+        closed = set(filter(_closed, unknown))
         stems = (unknown - closed) | {k[:-1] for k in closed} | {"\n,", "\n."}
-        self._encode([k for k in stems if k not in self.known])
-        self.known.update((k, self.known[k[:-1]] + self.known["\n" + k[-1]]) for k in closed)
+        self._encode(list(filterfalse(self.known.__contains__, stems)))
+        self.known.update([(k, self.known[k[:-1]] + self.known["\n" + k[-1]]) for k in closed])
 
     def values(self, texts: Iterable[str]) -> Iterator[list[object]]:
         """The kept values of each text's pieces, in order; long texts come in several lists."""
@@ -107,9 +110,9 @@ class PieceEncoder:
         yield from self._known_values(group)
 
     def _known_values(self, group: list[list[str]]) -> Iterator[list[object]]:
-        self.learn([k for keys in group for k in keys])
+        self.learn(group)
         for keys in group:
-            yield [self.known[k] for k in keys]
+            yield list(map(self.known.__getitem__, keys))
 
 
 @lru_cache(maxsize=4)

@@ -17,6 +17,7 @@ from headway.llm.language import identify_language, learn_dictionaries
 from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
 from headway.llm.quality import learn_quality, score_quality
+from headway.llm.similar import similar_documents
 from headway.llm.tokens import token_counts
 from headway.llm.toxicity import learn_toxicity, score_toxicity
 from headway.llm.warc import archive_pages
@@ -74,3 +75,8 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to: 90 % of three-word shingles in common."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), words=3, percent=90)

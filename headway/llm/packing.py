@@ -16,6 +16,7 @@ Documents then take their places by their rank among the pieces of equal length.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -41,7 +42,7 @@ RANK_PARTS = 64
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.asarray(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(documents: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -17,22 +17,25 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from headway.session import fresh_folder
 
 #: Bytes after which a writer starts a new archive.
-ARCHIVE_BYTES = 64 << 20
+ARCHIVE_BYTES = 32 << 20
 #: Bytes read at a time.
 READ_BYTES = 1 << 20
 
 _START = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/1\.|\AWARC/1\.")
 _ID = "urn:x-record:"
-RECORD_COLUMNS = ("archive string, position long, n_bytes long, problem string, record_type string, record_id string, "
-                  "uri string, payload binary, payload_bytes long, payload_digest string, refers_to string")
+RECORD_FIELDS = pa.schema([
+    ("archive", pa.string()), ("position", pa.int64()), ("n_bytes", pa.int64()), ("problem", pa.string()),
+    ("record_type", pa.string()), ("record_id", pa.string()), ("uri", pa.string()), ("payload", pa.binary()),
+    ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.string())])
 
 
 def digest(payload: bytes) -> str:
@@ -73,27 +76,30 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     files, place = fs.FileSystem.from_uri(folder)
     files.create_dir(place, recursive=True)
 
-    def write(frames):
+    listed = pa.schema([("archive", pa.string()), ("records", pa.int64()), ("n_bytes", pa.int64())])
+
+    def write(batches):
         store, below = fs.FileSystem.from_uri(folder)
         out, name, n, size = None, "", 0, 0
-        for frame in frames:
-            for row in frame.itertuples(index=False):
+        for batch in batches:
+            for row in zip(*(batch.column(c) for c in ("record_id", "uri", "payload", "refers_to")), strict=True):
                 if out is None:
                     name, n, size = f"{uuid.uuid4().hex}.warc.gz", 0, 0
                     out = store.open_output_stream(f"{below}/{name}", compression=None)
-                size += out.write(encode_record(row.record_id, row.uri, row.payload or b"", row.refers_to))
+                record_id, uri, payload, refers_to = (value.as_py() for value in row)
+                size += out.write(encode_record(record_id, uri, payload or b"", refers_to))
                 n += 1
                 if size >= ARCHIVE_BYTES:
                     out.close()
                     out = None
-                    yield pd.DataFrame([(f"{folder}/{name}", n, size)], columns=["archive", "records", "n_bytes"])
+                    yield pa.RecordBatch.from_arrays([[f"{folder}/{name}"], [n], [size]], schema=listed)
         if out is not None:
             out.close()
-            yield pd.DataFrame([(f"{folder}/{name}", n, size)], columns=["archive", "records", "n_bytes"])
+            yield pa.RecordBatch.from_arrays([[f"{folder}/{name}"], [n], [size]], schema=listed)
 
     listing = f"{folder}-finished"
     rows = records.select("record_id", "uri", F.col("payload").cast("binary").alias("payload"), "refers_to")
-    rows.mapInPandas(write, "archive string, records long, n_bytes long").write.parquet(listing)
+    rows.mapInArrow(write, "archive string, records long, n_bytes long").write.parquet(listing)
     return records.sparkSession.read.parquet(listing)
 
 
@@ -212,32 +218,30 @@ def _next_start(data: _Bytes, position: int) -> int:
     return data.size
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
+def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Read archives (archive: their addresses), one row per record or gap.
 
     A gap has a ``problem`` and no record columns; ``position`` and ``n_bytes`` say
     which bytes of the archive were set aside.  A revisit has no payload; its length
     and digest are those of the payload that it refers to.  An archive without bytes
-    gives no rows.
+    gives no rows.  Without ``payloads`` they are checked but not returned.
     """
-    names = [c.split()[0] for c in RECORD_COLUMNS.split(", ")]
-
-    def read(frames):
-        for frame in frames:
-            for archive in frame["archive"]:
-                store, place = fs.FileSystem.from_uri(archive)
-                rows, size = [], 0
-                with store.open_input_file(place) as file:
-                    for row in salvage(file):
-                        rows.append({"archive": archive} | row)
-                        size += row["n_bytes"]
-                        if size >= READ_BYTES:
-                            yield pd.DataFrame(rows, columns=names)
-                            rows, size = [], 0
-                yield pd.DataFrame(rows, columns=names)
+
+    def read(batches):
+        for archive in (value.as_py() for batch in batches for value in batch.column("archive")):
+            store, place = fs.FileSystem.from_uri(archive)
+            rows, size = [], 0
+            with store.open_input_file(place) as file:
+                for row in salvage(file):
+                    size += 1000 + len(row.get("payload") or b"") * payloads
+                    rows.append(row | {"archive": archive} | ({} if payloads else {"payload": None}))
+                    if size >= READ_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, RECORD_FIELDS)
+                        rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, RECORD_FIELDS)
 
     listed = archives.select("archive").distinct()
-    return listed.repartition(max(1, listed.count())).mapInPandas(read, RECORD_COLUMNS)
+    return listed.repartition(max(1, listed.count())).mapInArrow(read, from_arrow_schema(RECORD_FIELDS))
 
 
 def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -259,7 +263,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         F.col("refers_to").cast("string").alias("refers_to"))
     written = write_archives(records, fresh_folder(spark, "archives"))
     number = pages.schema["page_id"].dataType
-    return (read_archives(written).where(F.col("problem").isNull())
+    return (read_archives(written, payloads=False).where(F.col("problem").isNull())
             .select(F.url_decode(F.substring_index("record_id", ":", -1)).cast(number).alias("page_id"), "payload_bytes",
                     "payload_digest", "record_type",
                     F.url_decode(F.substring_index("refers_to", ":", -1)).cast(number).alias("refers_to")))
