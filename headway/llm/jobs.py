@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.contamination import find_benchmark_items
 from headway.llm.language import identify_language, learn_dictionaries
 from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
@@ -46,6 +47,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labels of two thirds of them."""
     documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")

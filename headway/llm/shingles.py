@@ -12,8 +12,10 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes hashed at a time, up to the next white space.
 SLICE_BYTES = 1 << 18
-_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_VALUE = np.where(_SPACE, 0, np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)).astype(np.uint64)
+#: Which bytes separate words: white space alone, or all ASCII signs too.
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 
 
 @lru_cache(maxsize=4)
@@ -30,21 +32,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of every word of the text, in order."""
+def word_hashes(text: str, between: np.ndarray = SPACE) -> np.ndarray:
+    """A 64-bit hash of every word of the text, in order; ``between`` tells which bytes separate words."""
+    value = np.where(between, np.uint64(0), _VALUE)
     data = np.frombuffer(text.encode().lower(), np.uint8)
     found, start = [np.empty(0, np.uint64)], 0
     while start < len(data):
         end = start + SLICE_BYTES
-        while end < len(data) and not _SPACE[data[end]]:
-            gap = np.flatnonzero(_SPACE[data[end:end + SLICE_BYTES]])
+        while end < len(data) and not between[data[end]]:
+            gap = np.flatnonzero(between[data[end:end + SLICE_BYTES]])
             end += int(gap[0]) if len(gap) else SLICE_BYTES
         part = data[start:end]
-        seen = ~_SPACE[part]
+        seen = ~between[part]
         first = np.flatnonzero(seen & np.r_[True, ~seen[:-1]])
         if len(first):
             powers, inverse = _powers(max(SLICE_BYTES * 2, 1 << len(part).bit_length()))
-            found.append(mix(np.add.reduceat(_VALUE[part] * powers[:len(part)], first) * inverse[first]))
+            found.append(mix(np.add.reduceat(value[part] * powers[:len(part)], first) * inverse[first]))
         start = end
     return np.concatenate(found)
 

@@ -1,21 +1,17 @@
 """Find documents that share most of their word shingles, by a grouped prefix join.
 
-The hash range is cut into parts, and a document's elements are the fingerprints of
-its shingles in each part.  Two sets that are similar enough differ in a limited number
-of shingles, so in as many parts at most; among one part more than that, the prefix, they
-must agree somewhere.  As an element stands for several shingles, documents that only
-have common passages or phrases rarely agree.
-
-1. Documents with the same number of shingles and the same prefix form one group.
-2. Groups that agree on an element of the prefix are brought together.
-3. Their members are expanded, without those whose sets are equal, and verified in
-   blocks on the whole sets.
+A document's shingles are ordered from the rarest in the corpus to the most common.  Two
+sets that are similar enough must share one of their first shingles, the prefix; and
+as most shingles occur in one document only, few documents have a prefix to share.
+
+1. All shingles are counted, and those of one document only are set aside.
+2. Documents with the same number of shingles and the same prefix form one group.
+3. Groups that share a shingle of their prefixes are brought together.
+4. Their members are expanded, without those whose sets are equal, and verified in blocks.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -26,72 +22,94 @@ from headway.llm.components import connected_components
 from headway.llm.shingles import mix, shingles
 from headway.session import fresh_folder
 
-#: Each band of set sizes reaches up to this many times its start.
-BAND = 1.4
-#: Elements of the prefix beyond the least number, as parts without shingles don't count.
-SPARE = 1
-#: Documents and shingles verified in one block.
+#: Bytes of text whose shingles are counted in one task, on average.
+SLICE_BYTES = 1 << 24
+#: Shingles that a task gathers before it deals them out to the slices.
+DEALT_SHINGLES = 1 << 20
+#: Documents and shared shingles verified in one block.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 19
 
 
-@lru_cache(maxsize=4096)
-def _band(band: int, percent: int) -> tuple[int, int, int]:
-    """First size of a band, elements of its prefix, and the width of a part in the hash range."""
-    first, beyond = round(BAND**band), round(BAND ** (band + 1))
-    prefix = 2 * max(beyond - 1, 1) * (100 - percent) // (100 + percent) + 1 + SPARE
-    return first, prefix, (1 << 64) // (prefix + prefix // 2)
-
-
-def prefix_elements(found: np.ndarray, percent: int) -> np.ndarray:
-    """Elements of a sorted shingle set, for its own band of sizes and the next one if near."""
-    band = 0
-    while _band(band + 1, percent)[0] <= len(found):
-        band += 1
-    elements = []
-    for b in (band, band + 1):
-        first, prefix, width = _band(b, percent)
-        if 100 * len(found) < percent * first:
-            continue
-        ends = np.searchsorted(found, np.arange(1, prefix + 1, dtype=np.uint64) * np.uint64(width))
-        starts = np.r_[0, ends[:-1]]
-        sums = np.r_[np.uint64(0), np.cumsum(mix(found[:ends[-1]]), dtype=np.uint64)]
-        full = ends > starts
-        part = (np.arange(prefix) + (b << 32)).astype(np.uint64)
-        elements.append(mix(mix(part) + sums[ends] - sums[starts])[full])
-        if (~full).sum() > SPARE:  # may agree with others like it in nothing but missing parts
-            elements.append(mix(np.array([b + (1 << 60)], np.uint64)))
-    return np.concatenate(elements)
-
-
-def shingle_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, a fingerprint of its set, and the prefix with its own fingerprint."""
-    fields = pa.schema([("n_shingles", pa.int64()), ("whole", pa.int64()), ("start", pa.int64()),
-                        ("elements", pa.list_(pa.int64()))])
+def set_fingerprints(documents: DataFrame, words: int) -> DataFrame:
+    """Per document: doc_id, the number of its shingles and a fingerprint of their set."""
+    def read(batches):
+        for batch in batches:
+            sets = [shingles(text.as_py(), words) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([mix(s).sum(dtype=np.uint64).astype(np.int64) for s in sets], pa.int64())],
+                ["doc_id", "n_shingles", "whole"])
+
+    return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, whole long")
+
+
+def shared_shingles(documents: DataFrame, words: int) -> DataFrame:
+    """The shingles that several documents have: doc_id, shingle and the number of documents.
+
+    The range of hashes is cut into slices, and each slice is counted on its own.  A
+    shingle travels as the first 40 bits of its hash.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = size // SLICE_BYTES + 1
+    width = np.uint64((1 << 64) // slices + 1 if slices > 1 else (1 << 64) - 1)
+
+    def deal(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.concatenate(sets)
+        order = np.argsort(found)
+        owners = np.repeat(np.arange(len(sets), dtype="<u4"), [len(s) for s in sets])[order]
+        found = found[order]
+        ends = np.searchsorted(found // width, np.arange(slices, dtype=np.uint64), "right")
+        short = found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]
+        own = np.array(ids, "<i8")
+        rows = [(n, *np.unique(owners[a:b], return_inverse=True), short[a:b].tobytes())
+                for n, (a, b) in enumerate(zip(np.r_[0, ends[:-1]], ends, strict=True)) if b > a]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int32()), pa.array([own[r[1]].tobytes() for r in rows], pa.binary()),
+             pa.array([r[2].astype("<u2" if len(own) < 1 << 16 else "<u4").tobytes() for r in rows], pa.binary()),
+             pa.array([r[3] for r in rows], pa.binary())], ["slice", "ids", "owners", "found"])
 
     def read(batches):
+        ids, sets, n = [], [], 0
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                found = shingles(text.as_py(), words)
-                elements = prefix_elements(found, percent).view(np.int64) if len(found) else np.empty(0, np.int64)
-                whole, start = (mix(x.view(np.uint64)).sum(dtype=np.uint64).astype(np.int64) for x in (found, elements))
-                rows.append((len(found), whole, start, elements))
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, f.type) for c, f in zip(columns, fields, strict=True))],
-                                             ["doc_id", *fields.names])
-
-    return documents.select("doc_id", "text").mapInArrow(
-        read, "doc_id long, n_shingles long, whole long, start long, elements array<long>")
-
-
-def linked_documents(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Compare all sets and join each document to the smallest one that it reaches by links."""
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                ids.append(doc_id)
+                sets.append(shingles(text.as_py(), words))
+                n += len(sets[-1])
+                if n >= DEALT_SHINGLES:
+                    yield deal(ids, sets)
+                    ids, sets, n = [], [], 0
+        if n:
+            yield deal(ids, sets)
+
+    def count(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, found = [], []
+        for own, owners, short in zip(frame["ids"], frame["owners"], frame["found"], strict=True):
+            whole = np.zeros((len(short) // 5, 8), np.uint8)
+            whole[:, :5] = np.frombuffer(short, np.uint8).reshape(-1, 5)
+            found.append(whole.view("<i8")[:, 0])
+            ids.append(np.frombuffer(own, "<i8")[np.frombuffer(owners, f"<u{len(owners) // len(whole)}")])
+        ids, found = np.concatenate(ids), np.concatenate(found)
+        order = np.argsort(found)
+        ids, found = ids[order], found[order]
+        starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+        times = np.diff(np.r_[starts, len(found)])
+        n = np.repeat(times, times)
+        return pd.DataFrame({"doc_id": ids[n > 1], "shingle": found[n > 1], "n": n[n > 1]})
+
+    dealt = documents.select("doc_id", "text").mapInArrow(read, "slice int, ids binary, owners binary, found binary")
+    return dealt.groupBy("slice").applyInPandas(count, "doc_id long, shingle long, n long")
+
+
+def linked_documents(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Compare all sets and join each document to the smallest one that it reaches by links.
+
+    ``sets`` may leave out what no other document has; ``sizes`` are those of the whole sets.
+    """
     order = np.argsort(ids)
-    ids, sets = ids[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
+    ids, sizes, sets = ids[order], sizes[order], [sets[i] for i in order]
     _, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[inverse]
-    row = np.repeat(np.arange(len(sets)), sizes)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     common = np.zeros((len(sets), len(sets)), np.float32)
     for start in range(0, int(column.max()) + 1, 4096):
         near = (column >= start) & (column < start + 4096)
@@ -116,54 +134,56 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     without words has none and is linked with nothing.
     """
     spark = documents.sparkSession
-    folder = fresh_folder(spark, "shingle-prefixes")
-    shingle_prefixes(documents, words, percent).write.parquet(folder)
+    folder = fresh_folder(spark, "shingle-sets")
+    set_fingerprints(documents, words).write.parquet(folder)
     found = spark.read.parquet(folder)
 
     # Equal sets are represented by their smallest document.
-    equal = ["n_shingles", "start", "whole"]
-    classes = found.where("n_shingles > 0").groupBy(equal).agg(F.min("doc_id").alias("first"))
-    groups = found.where("n_shingles > 0").groupBy("n_shingles", "start").agg(
-        F.min("doc_id").alias("leader"), F.first("elements").alias("elements"))
-    elements = groups.select("leader", F.explode("elements").alias("element"))
-    shared = elements.groupBy("element").agg(F.min("leader").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    near = elements.join(shared, "element").where("leader != hub").select(F.col("leader").alias("a"), F.col("hub").alias("b"))
+    equal = ["n_shingles", "whole"]
+    classes = found.where("n_shingles > 0").groupBy(equal).agg(F.min("doc_id").alias("doc_id"))
+    shared = shared_shingles(documents, words).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    # The prefix begins with the shingles that no other document has.
+    least = F.floor((F.col("n_shingles") * percent + 99) / 100)
+    left = (F.col("n_shingles") - least + 1 - (F.col("n_shingles") - F.size("shared"))).cast("int")
+    folder = fresh_folder(spark, "shingle-prefixes")
+    (classes.join(shared, "doc_id").withColumn("left", left).where("left > 0")
+     .select("doc_id", "n_shingles", F.transform(F.slice("shared", F.lit(1), F.col("left")), lambda s: s["shingle"]).alias("prefix"),
+             F.transform("shared", lambda s: s["shingle"]).alias("shared")).write.parquet(folder))
+    open_sets = spark.read.parquet(folder)
+
+    start = F.xxhash64("prefix").alias("start")
+    groups = open_sets.groupBy("n_shingles", start).agg(F.min("doc_id").alias("leader"), F.first("prefix").alias("prefix"))
+    firsts = groups.select("leader", F.explode("prefix").alias("shingle"))
+    hubs = firsts.groupBy("shingle").agg(F.min("leader").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    near = firsts.join(hubs, "shingle").where("leader != hub").select(F.col("leader").alias("a"), F.col("hub").alias("b"))
     met = connected_components(near)
 
-    grouped = classes.join(groups.select("n_shingles", "start", "leader"), ["n_shingles", "start"])
-    members = (grouped.join(met, grouped["leader"] == met["node"], "left")
-               .select("first", "n_shingles", F.coalesce("component", "leader").alias("cluster")).checkpoint())
-    clusters = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
+    members = (open_sets.select("doc_id", "n_shingles", start, F.size("shared").alias("n"))
+               .join(groups.select("n_shingles", "start", "leader"), ["n_shingles", "start"]))
+    members = (members.join(met, members["leader"] == met["node"], "left")
+               .select("doc_id", "n", F.coalesce("component", "leader").alias("cluster")).checkpoint())
+    clusters = members.groupBy("cluster").agg(F.count("*").alias("documents"), F.sum("n").alias("total")).where("documents > 1")
     size = clusters.agg(F.sum("total")).first()[0] or 0
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    bins = F.lit(size // BLOCK_SHINGLES + 1)
+    blocks = F.ceil(F.greatest(F.col("documents") / BLOCK_DOCUMENTS, F.col("total") / BLOCK_SHINGLES)).cast("int")
     placed = (members.join(clusters.select("cluster", blocks.alias("blocks")), "cluster")
-              .withColumn("own", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
-              .select(F.col("first").alias("doc_id"), "cluster", "blocks", "own"))
-
-    def read(batches):
-        for batch in batches:
-            sets = [shingles(t.as_py(), words).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "cluster", "blocks", "own")),
-                                              pa.array(sets, pa.binary())], ["doc_id", "cluster", "blocks", "own", "found"])
-
-    sets = documents.select("doc_id", "text").join(placed, "doc_id").mapInArrow(
-        read, "doc_id long, cluster long, blocks int, own int, found binary")
+              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).drop("n"))
     # Every two blocks of a cluster meet once; clusters of one block share a bin with others.
-    other = F.explode(F.when(F.col("blocks") > 1, F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own")))
-                      .otherwise(F.array(F.lit(0))))
-    dealt = sets.withColumn("other", other).select(
-        "doc_id", "cluster", "found", F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), bins)).alias("bin"),
-        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    many = F.col("blocks") > 1
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own"))
+    alone = -1 - F.pmod(F.xxhash64("cluster"), F.lit(size // BLOCK_SHINGLES + 1))
+    dealt = (open_sets.join(placed, "doc_id").withColumn("other", F.explode(F.when(many, others).otherwise(F.array(F.lit(0)))))
+             .select("doc_id", "n_shingles", "shared", "cluster", F.when(many, F.col("cluster")).otherwise(alone).alias("bin"),
+                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
     def verify(frame: pd.DataFrame) -> pd.DataFrame:
         links = []
         for _, own in frame.groupby("cluster"):
-            links += linked_documents(own["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in own["found"]], percent)
+            links += linked_documents(own["doc_id"].to_numpy(), own["n_shingles"].to_numpy(), own["shared"].tolist(), percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     links = connected_components(dealt.groupBy("bin", "low", "high").applyInPandas(verify, "a long, b long"))
-    reached = (classes.join(links, classes["first"] == links["node"], "left")
-               .select(*equal, F.coalesce("component", "first").alias("component_id")))
+    reached = (classes.join(links, classes["doc_id"] == links["node"], "left")
+               .select(*equal, F.coalesce("component", "doc_id").alias("component_id")))
     return found.join(reached, equal, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
