@@ -7,12 +7,15 @@ value is classified instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON white space, trimmed before looking at the first character.
 JSON_WHITESPACE = " \t\n\r"
 
+# Marks the end of a text within the array in which it is parsed.
+END_OF_TEXT = "end of the text\u241c"
+
 # Message classes and the reasons a message is skipped or rejected.
 ACCEPTED, SKIPPED, REJECTED = "accepted", "skipped", "rejected"
 SKIP_REASONS = ("null", "empty", "json_null")
@@ -27,24 +30,25 @@ def json_lead(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
 
 
-def json_tail(text: Column) -> Column:
-    """Last character of a JSON text before trailing white space."""
-    return F.substring(F.rtrim(text, F.lit(JSON_WHITESPACE)), -1, 1)
+def accept_repeated_keys() -> None:
+    """Let the session's JSON parser take objects that repeat a key (the last one counts)."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_json_text(text: Column) -> Column:
     """The text parsed into a variant, or null when it is not one JSON document.
 
     Spark's parser stops after the first complete value and ignores whatever
-    follows, so an object or array must also end with its own closing
-    character: ``{"a": 1} x`` is not valid JSON.
+    follows.  So the text is parsed as the first element of an array that a
+    marker ends: only where the marker is the second element is the text one value.
     """
-    lead, tail = json_lead(text), json_tail(text)
-    closes = (F.when(lead == "{", tail == "}")
-              .when(lead == "[", tail == "]")
-              .when(lead == '"', tail == '"')
-              .otherwise(F.lit(True)))
-    return F.when(closes, F.try_parse_json(text))
+    accept_repeated_keys()
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]')))
+    # A function of the parsed value, so that each text is parsed once.
+    return F.element_at(F.transform(F.array(wrapped), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == END_OF_TEXT, F.try_variant_get(v, "$[0]", "variant"))), 1)
 
 
 def is_object_variant(v: Column) -> Column:

@@ -114,7 +114,7 @@ def curate_staged(staged: DataFrame, keep: Sequence[str], message_reason: str |
         *gold_fields(rec),
         status.alias("status"),
         F.when(status == MISTYPED, F.to_json(rec))
-         .when(status != VALID, F.col("_payload")).alias("raw"))
+         .when(~status.isin(VALID, NO_SECONDS), F.col("_payload")).alias("raw"))
 
 
 def gold_of(outcomes: DataFrame) -> DataFrame:
