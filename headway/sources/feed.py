@@ -2,7 +2,7 @@
 
 Each URL becomes one input partition, so polls of many lines run in parallel
 on the cluster.  A poll that gets an HTTP error response is recorded with its
-status and a null body, and one that gets no response at all (timeout, refused
+status and body, and one that gets no response at all (timeout, refused
 connection) with a null status, unless ``fail_on_error`` is set, which fails the
 job instead.  A retried task polls again and
 may get a newer answer, so :func:`poll_feed` stores the responses before any
@@ -12,6 +12,7 @@ later stage reads them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from collections.abc import Sequence
 
@@ -19,19 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+from headway.sources.tables import read_or_empty, write_once
+
 SOURCE_NAME = "arrivals_feed"
 FEED_POLL_SCHEMA = "url string, fetched_at timestamp, http_status int, body string"
-# Streaming polls also carry their response id: the poll interval number times
-# MAX_URLS plus the URL's position in the list.
+# Polls also carry an id: the URL's position in the list and, in a stream, the
+# number of the poll interval in the bits above POSITION_BITS.
 FEED_STREAM_SCHEMA = FEED_POLL_SCHEMA + ", response_id bigint"
 DEFAULT_TIMEOUT_SECONDS = 10
 DEFAULT_INTERVAL_SECONDS = 120
-MAX_URLS = 10_000
+POSITION_BITS = 31
 
 
 class FeedSource(DataSource):
-    """``spark.read.format("arrivals_feed").option("urls", "u1,u2")``; options
-    ``timeout`` (seconds, default 10) and ``fail_on_error`` (default false)."""
+    """``spark.read.format("arrivals_feed").option("urls", '["u1", "u2"]')``, a JSON list;
+    options ``timeout`` (seconds, default 10) and ``fail_on_error`` (default false)."""
 
     @classmethod
     def name(cls) -> str:
@@ -49,22 +52,23 @@ class FeedSource(DataSource):
 
 class FeedReader(DataSourceReader):
     def __init__(self, options):
-        self.urls = [u.strip() for u in options.get("urls", "").split(",") if u.strip()]
+        self.urls = json.loads(options.get("urls", "[]"))
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT_SECONDS))
         self.fail_on_error = str(options.get("fail_on_error", "false")).lower() == "true"
 
     def partitions(self):
-        return [InputPartition(url) for url in self.urls]
+        return [InputPartition(poll) for poll in enumerate(self.urls)]
 
     def read(self, partition):
-        yield (*fetch(partition.value, self.timeout, self.fail_on_error), None)
+        index, url = partition.value
+        yield (*fetch(url, self.timeout, self.fail_on_error), index)
 
 
 def fetch(url: str, timeout: float, fail_on_error: bool) -> tuple:
     """One poll of one URL: (url, fetched_at, http_status, body).
 
-    Runs on an executor.  An HTTP error response gives its status and a null
-    body, no response at all a null status, unless ``fail_on_error`` is set.
+    Runs on an executor.  An HTTP error response gives its status and
+    body, no response at all null for both, unless ``fail_on_error`` is set.
     """
     import urllib.error
     import urllib.request
@@ -79,7 +83,7 @@ def fetch(url: str, timeout: float, fail_on_error: bool) -> tuple:
     except urllib.error.HTTPError as error:
         if fail_on_error:
             raise
-        status = int(error.code)
+        status, body = int(error.code), error.read().decode("utf-8", errors="replace")
     except (urllib.error.URLError, TimeoutError, OSError):
         if fail_on_error:
             raise
@@ -100,14 +104,12 @@ class FeedStreamReader(DataSourceStreamReader):
         reader = FeedReader(options)
         self.urls, self.timeout, self.fail_on_error = reader.urls, reader.timeout, reader.fail_on_error
         self.interval = float(options.get("interval", DEFAULT_INTERVAL_SECONDS))
-        if len(self.urls) > MAX_URLS:
-            raise ValueError(f"at most {MAX_URLS} URLs per feed stream")
 
     def _current(self) -> int:
         return int(time.time() // self.interval)
 
     def initialOffset(self) -> dict:
-        return {"poll": self._current() - 1}
+        return {"poll": 0}  # before any interval, however long the query takes to start
 
     def latestOffset(self) -> dict:
         return {"poll": self._current()}
@@ -119,7 +121,7 @@ class FeedStreamReader(DataSourceStreamReader):
 
     def read(self, partition):
         url, poll, index = partition.value
-        yield (*fetch(url, self.timeout, self.fail_on_error), poll * MAX_URLS + index)
+        yield (*fetch(url, self.timeout, self.fail_on_error), (poll << POSITION_BITS) + index)
 
     def commit(self, end: dict) -> None:
         return None
@@ -132,9 +134,13 @@ def register(spark: SparkSession) -> None:
 def read_feed(spark: SparkSession, urls: Sequence[str], timeout: float = DEFAULT_TIMEOUT_SECONDS,
               fail_on_error: bool = False) -> DataFrame:
     """One row per URL: url, fetched_at, http_status and body, polled on the executors."""
+    return _polls(spark, urls, timeout, fail_on_error).drop("response_id")
+
+
+def _polls(spark: SparkSession, urls: Sequence[str], timeout: float, fail_on_error: bool) -> DataFrame:
     register(spark)
-    return (spark.read.format(SOURCE_NAME).option("urls", ",".join(urls)).option("timeout", str(timeout))
-            .option("fail_on_error", str(fail_on_error).lower()).load().drop("response_id"))
+    return (spark.read.format(SOURCE_NAME).option("urls", json.dumps(list(urls))).option("timeout", str(timeout))
+            .option("fail_on_error", str(fail_on_error).lower()).load())
 
 
 def poll_feed(spark: SparkSession, urls: Sequence[str], responses_path: str,
@@ -145,15 +151,10 @@ def poll_feed(spark: SparkSession, urls: Sequence[str], responses_path: str,
     responses are written before being returned, so every later stage reads
     the same answers.  Returns the stored rows of this poll.
     """
-    try:
-        end = spark.read.parquet(responses_path).agg(F.max("response_id")).first()[0]
-    except Exception:
-        end = None
+    end = read_or_empty(spark, responses_path, FEED_STREAM_SCHEMA).agg(F.max("response_id")).first()[0]
     start = 0 if end is None else end + 1
-    order = {url: i for i, url in enumerate(urls)}
-    index = F.create_map(*[x for url, i in order.items() for x in (F.lit(url), F.lit(i))])
-    polled = read_feed(spark, urls, timeout, fail_on_error)
-    stored = polled.select((F.lit(start) + index[F.col("url")]).cast("bigint").alias("response_id"),
+    polled = _polls(spark, urls, timeout, fail_on_error)
+    stored = polled.select((F.lit(start) + F.col("response_id")).cast("bigint").alias("response_id"),
                            "url", "fetched_at", "http_status", "body")
     stored.write.mode("append").parquet(responses_path)
     return spark.read.parquet(responses_path).filter(F.col("response_id") >= start)
@@ -167,8 +168,8 @@ def stream_feed(spark: SparkSession, urls: Sequence[str], responses_path: str, c
 
     The trigger fires every ``trigger_seconds`` and finds a new poll once per
     ``interval_seconds`` of wall-clock time, so the schedule is Spark's; each
-    batch's responses go to a folder named after the batch id in
-    overwrite mode, so a retried batch replaces its own rows.  With a ``topic``
+    batch's responses go to a folder named after the batch id, and a retried batch
+    keeps those it has stored.  With a ``topic``
     the batch then publishes the stamped records of its stored responses (read
     back, never polled again) and keeps unusable responses under
     ``rejected_path``.  With ``available_now`` one round of polls is taken (if
@@ -178,13 +179,12 @@ def stream_feed(spark: SparkSession, urls: Sequence[str], responses_path: str, c
     from headway.operators import feed as feed_ops
 
     register(spark)
-    stream = (spark.readStream.format(SOURCE_NAME).option("urls", ",".join(urls))
+    stream = (spark.readStream.format(SOURCE_NAME).option("urls", json.dumps(list(urls)))
               .option("timeout", str(timeout)).option("interval", str(interval_seconds)).load())
 
     def store(batch: DataFrame, batch_id: int) -> None:
         folder = f"{responses_path}/poll_batch={batch_id}"
-        batch.select("response_id", "url", "fetched_at", "http_status", "body").write.mode(
-            "overwrite").parquet(folder)
+        write_once(batch.select("response_id", "url", "fetched_at", "http_status", "body"), folder)
         if topic is None:
             return
         stored = spark.read.parquet(folder)
