@@ -23,7 +23,7 @@ from headway.plans.stages import CurationResult, rebuild_gold
 from headway.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, TOPIC_SCHEMA
 from headway.session import fresh_folder
 from headway.sources.feed import stream_feed
-from headway.sources.tables import read_table
+from headway.sources.tables import read_or_empty, read_table
 from headway.sources.topic import PUBLISH_BATCH, Topic
 from headway.streaming import gold as gold_stream
 from headway.streaming import landing, live
@@ -121,29 +121,28 @@ class RunningCycle:
 def _seed(spark: SparkSession, path: str, schema: StructType, folder: str) -> None:
     """Create an empty table at ``path`` (in one batch folder) unless one is there,
     so a stream reading it can start before the stage writing it has run."""
-    try:
-        spark.read.parquet(path)
-    except Exception:
+    if not read_or_empty(spark, path, schema).inputFiles():
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def start_cycle_streams(spark: SparkSession, urls: list[str], folder: str,
                         poll_seconds: int = CYCLE_SECONDS, trigger_seconds: int = 10,
                         refresh_seconds: int = live.DEFAULT_REFRESH_SECONDS,
-                        max_errors: int = landing.DEFAULT_MAX_ERRORS) -> RunningCycle:
+                        max_errors: int = landing.DEFAULT_MAX_ERRORS, topic: Topic | None = None) -> RunningCycle:
     """Run the whole cycle continuously with Spark's triggers as the schedule.
 
     Polls every URL once each ``poll_seconds`` and publishes the stamped
-    records to a topic log; every ``trigger_seconds`` the stages look for new
+    records to ``topic`` (by default a log below ``folder``); every ``trigger_seconds`` the stages look for new
     input, landing the topic in bronze and curating bronze into a streaming
     gold table; the live figures refresh every ``refresh_seconds``.  Every
     stage keeps its own checkpoint below ``folder``, so the cycle restarts
     where it stopped.
     """
-    topic = Topic("arrivals_raw", log_path=f"{folder}/topic")
+    topic = topic or Topic("arrivals_raw", log_path=f"{folder}/topic")
     land_paths = landing.LandingPaths.below(folder)
     gold_paths = gold_stream.GoldStreamPaths.below(folder)
-    _seed(spark, topic.log_path, TOPIC_SCHEMA, f"{PUBLISH_BATCH}=-1")
+    if not topic.is_kafka:
+        _seed(spark, topic.log_path, TOPIC_SCHEMA, f"{PUBLISH_BATCH}=-1")
     _seed(spark, land_paths.bronze, BRONZE_SCHEMA, f"{landing.BATCH_FOLDER}=-1")
     _seed(spark, gold_paths.gold, GOLD_SCHEMA, f"{gold_stream.BATCH_FOLDER}=-1")
     feed_query = stream_feed(spark, urls, f"{folder}/feed_responses", f"{folder}/checkpoints/feed",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,10 +38,30 @@ def stream_source_path(path: str) -> str:
     return f"{path[:-1]}[{last}]"
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table; each new file under it is new input."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_source_path(table_path(tables_dir, name)))
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing has been written yet.
+
+    Only a missing path, or a folder without files, counts as empty; any other error is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has finished writing ``folder``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write a micro-batch's rows, unless an earlier attempt of the batch has finished doing so.
+
+    Streams that read the table take each file as new input, so the files of a
+    finished attempt must stay as they are.
+    """
+    if not is_written(rows.sparkSession, folder):
+        rows.write.mode("overwrite").parquet(folder)

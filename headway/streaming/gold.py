@@ -2,8 +2,8 @@
 
 Both jobs apply the batch curation to each micro-batch, so the streamed gold
 equals a full rebuild over the same input, and write every batch's gold rows
-and quarantine into folders named after the batch id (overwrite mode), which
-makes a retried batch replace its own output.  The streaming gold table must
+and quarantine into folders named after the batch id; a retried batch leaves what
+it has finished writing as it is.  The streaming gold table must
 not share a path with the batch-rebuilt one.
 """
 
@@ -15,8 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import messages, records
-from headway.schemas import BRONZE_SCHEMA, GOLD_COLUMNS
-from headway.sources.tables import stream_source_path
+from headway.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
+from headway.sources.tables import read_or_empty, stream_source_path, write_once
 from headway.sources.topic import Topic
 
 BATCH_FOLDER = "gold_batch"
@@ -39,8 +39,8 @@ def _writer(paths: GoldStreamPaths, curate, keep):
         outcomes = curate(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             suffix = f"/{BATCH_FOLDER}={batch_id}"
-            records.gold_of(outcomes).write.mode("overwrite").parquet(paths.gold + suffix)
-            records.quarantine_of(outcomes, keep).write.mode("overwrite").parquet(paths.quarantine + suffix)
+            write_once(records.gold_of(outcomes), paths.gold + suffix)
+            write_once(records.quarantine_of(outcomes, keep), paths.quarantine + suffix)
         finally:
             outcomes.unpersist()
     return write
@@ -85,8 +85,4 @@ def _run(writer, available_now: bool, trigger_seconds: int):
 
 def read_stream_gold(spark: SparkSession, paths: GoldStreamPaths) -> DataFrame:
     """The streaming gold table as of its last committed batch."""
-    try:
-        return spark.read.parquet(paths.gold).select(*GOLD_COLUMNS)
-    except Exception:
-        from headway.schemas import GOLD_SCHEMA
-        return spark.createDataFrame([], GOLD_SCHEMA)
+    return read_or_empty(spark, paths.gold, GOLD_SCHEMA).select(*GOLD_COLUMNS)

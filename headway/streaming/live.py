@@ -119,9 +119,9 @@ def latest_snapshot(spark: SparkSession, output: str, figure: str) -> DataFrame:
     """The most recent complete refresh of one figure.
 
     The refresh log names only refreshes whose figures are all written, so a
-    reader never picks one that is still being written.
+    reader never picks one that is still being written.  Reading a snapshot after
+    its files were replaced, several refreshes later, is an error.
     """
-    reader = spark.read.option("ignoreMissingFiles", "true")
-    latest = reader.parquet(f"{output}/{REFRESH_LOG}").agg(F.max("refresh")).first()[0]
-    return (reader.parquet(f"{output}/{figure}").filter(F.col("refresh") == latest)
-            .drop("refresh", "slot"))
+    log = spark.read.option("ignoreMissingFiles", "true").parquet(f"{output}/{REFRESH_LOG}")
+    latest = log.agg(F.max("refresh")).first()[0]
+    return spark.read.parquet(f"{output}/{figure}/slot={latest % RETAINED_REFRESHES}").drop("refresh")
