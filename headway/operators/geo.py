@@ -1,9 +1,7 @@
 """Map operators: join arrivals to station coordinates and build markers.
 
 The station dimension is validated before use: a null or repeated name would
-silently drop or multiply arrivals, so it fails the job instead.  The same
-check counts the dimension's rows; only a dimension within
-``BROADCAST_MAX_ROWS`` is broadcast, a larger one is joined by shuffle.
+silently drop or multiply arrivals, so it fails the job instead.
 
 Names compare exactly: case, white space, accents and apostrophes matter.
 Reports that end in per-station counts aggregate the arrivals first and join
@@ -17,16 +15,13 @@ from pyspark.sql import functions as F
 
 from headway.functions import waits
 
-# Largest station dimension that is broadcast to every task (rows).
-BROADCAST_MAX_ROWS = 200_000
-
 
 class StationDimensionError(ValueError):
     """The station dimension has a null or repeated name."""
 
 
-def load_stations(stations: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Validate the station dimension and return it, broadcast-hinted when small.
+def load_stations(stations: DataFrame) -> DataFrame:
+    """Validate the station dimension and return it.
 
     Runs one aggregate over the dimension.  Raises :class:`StationDimensionError`
     when a name is null or occurs more than once.
@@ -40,7 +35,7 @@ def load_stations(stations: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_R
     if check["names"] != check["rows"]:
         raise StationDimensionError(
             f"station dimension repeats names: {check['rows']} rows, {check['names']} distinct names")
-    return F.broadcast(dim) if check["rows"] <= broadcast_max_rows else dim
+    return dim
 
 
 def with_coordinates(gold: DataFrame, stations: DataFrame) -> DataFrame:

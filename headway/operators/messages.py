@@ -118,11 +118,11 @@ def curate_messages(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
-    """Messages delivered more than once: partition, offset and how many times.
+    """Messages delivered more than once: topic, partition, offset and how many times.
 
     An at-least-once audit of the topic.  The count is an aggregate on
-    (partition, offset), a key that holds a handful of rows at most, combined on
+    (topic, partition, offset), a key that holds a handful of rows at most, combined on
     the map side before the shuffle.
     """
-    return (messages.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("deliveries"))
+    return (messages.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("deliveries"))
             .filter(F.col("deliveries") > 1))

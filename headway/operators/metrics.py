@@ -104,13 +104,10 @@ def wait_histogram(gold: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         return gold.sparkSession.createDataFrame(
             [], "bin int, lo_minutes double, hi_minutes double, arrivals bigint")
     span = hi - lo
-    s = F.col("seconds")
-    if span > 0 and span < (2 ** 62) // bins:
-        # Exact integer arithmetic: (seconds - lo) * bins div span.
-        bin_col = F.least(F.lit(bins - 1), F.expr(f"((seconds - ({lo})) * {bins}) div {span}").cast("int"))
-    elif span > 0:
-        offset = (s - F.lit(lo)).cast("decimal(38,0)") * F.lit(bins)
-        bin_col = F.least(F.lit(bins - 1), F.floor(offset / F.lit(span)).cast("int"))
+    if span > 0:
+        # Whole decimals, so that the widest range of waits is exact too.
+        offset = f"(CAST(seconds AS decimal(19, 0)) - ({lo}BD)) * {bins}BD"
+        bin_col = F.least(F.lit(bins - 1), F.expr(f"({offset}) div {span}BD").cast("int"))
     else:
         bin_col = F.lit(0)
     counted = gold.groupBy(bin_col.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("arrivals"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +49,14 @@ def payload_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_bronze_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wait-field status of every landed record; mistyped and unparsable rows go to a quarantine table.
 
-    The outcomes are persisted (only their narrow columns), so the quarantine
-    write and the returned validation share one parse of the payloads.
+    The outcomes are written first, so the quarantine and the returned validation
+    share one parse of the payloads.
     """
-    outcomes = records.curate_with_outcome(read_table(spark, tables_dir, "bronze_files")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    records.quarantine_of(outcomes).write.mode("overwrite").parquet(
-        f"{fresh_folder(spark, 'record-quarantine')}/quarantine")
+    folder = fresh_folder(spark, "record-validation")
+    parsed = records.curate_with_outcome(read_table(spark, tables_dir, "bronze_files"))
+    parsed.select("record_name", "element", "status", "raw").write.parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    records.quarantine_of(outcomes).write.parquet(f"{folder}/quarantine")
     return outcomes.select("record_name", "element", "status")
 
 

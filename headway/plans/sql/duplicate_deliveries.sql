@@ -1,3 +1,3 @@
 -- Messages delivered more than once, with their delivery count.
-SELECT partition, "offset", count(*) AS deliveries FROM topic_messages
-GROUP BY partition, "offset" HAVING count(*) > 1
+SELECT topic, partition, "offset", count(*) AS deliveries FROM topic_messages
+GROUP BY topic, partition, "offset" HAVING count(*) > 1
