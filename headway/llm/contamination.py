@@ -31,6 +31,8 @@ DIMENSIONS, LEAST_COSINE = 256, 0.3
 #: Shares of an item's words found in order: enough alone, or enough with the answer.
 SAME_SHARE, REWORDED_SHARE = 0.8, 0.6
 ANSWER_WORDS = 5
+#: Passages placed in the latent space together.
+TOGETHER = 1024
 #: Benchmark words that the driver and every task can hold.
 MOST_WORDS = 5_000_000
 
@@ -115,11 +117,26 @@ def passages(documents: DataFrame, benchmark: Benchmark, weights: np.ndarray) ->
     return rows.mapInArrow(cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, start long, words binary")
 
 
-def _vector(numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted words of a passage, scaled to length 1."""
-    words, times = np.unique(numbers[weights[numbers] > 0], return_counts=True)
-    values = times * weights[words]
-    return words, values / np.linalg.norm(values) if len(words) else values
+def _weighted(column, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Weighted words of many passages, each passage scaled to length 1.
+
+    Returns passage, word and value of every entry, and where each passage's entries begin.
+    """
+    parts = [np.frombuffer(words, np.int32) for words in column]
+    passage, word = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
+    heavy = weights[word] > 0
+    entries, times = np.unique(passage[heavy] * len(weights) + word[heavy], return_counts=True)
+    passage, word = np.divmod(entries, len(weights))
+    value = times * weights[word]
+    value = (value / np.sqrt(np.bincount(passage, value**2))[passage]).astype(np.float32)
+    return passage, word, value, np.searchsorted(passage, np.arange(len(parts)))
+
+
+def _placed(column, weights: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Directions of passages in the latent space."""
+    _, word, value, starts = _weighted(column, weights)
+    latent = np.add.reduceat(value[:, None] * axes[word], starts)
+    return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
 
 def latent_space(found: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -137,9 +154,11 @@ def latent_space(found: DataFrame, weights: np.ndarray, dimensions: int = DIMENS
         weight, random = sent.value
         total = np.zeros(random.shape, np.float32)
         for batch in batches:
-            for numbers in batch.column("words"):
-                words, values = _vector(np.frombuffer(numbers.as_py(), np.int32), weight)
-                total[words] += np.outer(values, values @ random[words])
+            column = batch.column("words").to_pylist()
+            for first in range(0, len(column), TOGETHER):
+                passage, word, value, begin = _weighted(column[first:first + TOGETHER], weight)
+                reached = np.add.reduceat(value[:, None] * random[word], begin)
+                np.add.at(total, word, value[:, None] * reached[passage])
         starts = range(0, len(total), rows_each)
         yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int32()), pa.array([total[i:i + rows_each].tobytes() for i in starts])],
                                          ["start", "sums"])
@@ -193,28 +212,22 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     found = spark.read.parquet(folder)
     space = latent_space(found, weights)
 
-    def place(numbers: np.ndarray) -> np.ndarray:
-        words, values = _vector(numbers, weights)
-        latent = values @ space[words]
-        return latent / max(np.linalg.norm(latent), 1e-9)
-
-    sent = spark.sparkContext.broadcast((known, weights, space, np.stack([place(p) for p in known.parts])))
+    targets = _placed([part.astype(np.int32).tobytes() for part in known.parts], weights, space)
+    sent = spark.sparkContext.broadcast((known, weights, space, targets))
 
     def search(frames):
-        items, weight, axes, targets = sent.value
+        items, weight, axes, aims = sent.value
         for frame in frames:
             rows = []
-            for doc_id, start, words in frame.itertuples(index=False):
-                numbers = np.frombuffer(words, np.int32)
-                own, values = _vector(numbers, weight)
-                latent = values @ axes[own]
-                cosines = targets @ latent / max(np.linalg.norm(latent), 1e-9)
-                for n in np.flatnonzero(cosines >= LEAST_COSINE):
-                    part = items.parts[n]
+            for first in range(0, len(frame), TOGETHER):
+                own = frame.iloc[first:first + TOGETHER]
+                cosines = _placed(own["words"], weight, axes) @ aims.T
+                for at, n in zip(*np.nonzero(cosines >= LEAST_COSINE), strict=True):
+                    part, numbers = items.parts[n], np.frombuffer(own["words"].iat[at], np.int32)
                     share = words_in_order(part, numbers) / len(part)
                     answer = part[-ANSWER_WORDS:]
                     if share >= SAME_SHARE or share >= REWORDED_SHARE and words_in_order(answer, numbers) == len(answer):
-                        rows.append((doc_id, items.items[n], start, float(cosines[n]), share))
+                        rows.append((own["doc_id"].iat[at], items.items[n], own["start"].iat[at], float(cosines[at, n]), share))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "cosine", "found_share"])
 
     best = F.max_by(F.struct("start", "cosine", "found_share"), F.struct("found_share", "cosine", -F.col("start")))

@@ -106,7 +106,9 @@ def project(words: list[str], table: np.ndarray) -> np.ndarray:
 
 def similarities(words: list[str], table: np.ndarray) -> np.ndarray:
     """Each word's kernel with every landmark: the share of common subsequences, sharpened."""
-    return np.maximum(project(words, table), 0) ** POWER
+    found = project(words, table)
+    np.maximum(found, 0, out=found)
+    return np.power(found, POWER, out=found)
 
 
 def _landmark_table(words: list[str]) -> np.ndarray:
@@ -120,14 +122,18 @@ def _landmark_table(words: list[str]) -> np.ndarray:
 
 def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 12) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton's method."""
-    hold = np.eye(x.shape[1]) * 1.0
+    hold = np.eye(x.shape[1])
     hold[-1, -1] = 1e-3
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
-        off = np.maximum(1 - y * (x @ w), 0)
-        active = off > 0
-        near, c = x[active].astype(np.float64), cost[active]
-        new = np.linalg.solve(hold + (near * c[:, None]).T @ near, near.T @ (c * y[active]))
+        squares, sums = hold.copy(), np.zeros(x.shape[1])
+        for first in range(0, len(x), 4096):  # in parts, to hold no second copy of x
+            own, sign, c = (part[first:first + 4096] for part in (x, y, cost))
+            active = sign * (own @ w) < 1
+            near = own[active].astype(np.float64)
+            squares += (near * c[active, None]).T @ near
+            sums += near.T @ (c * sign)[active]
+        new = np.linalg.solve(squares, sums)
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
@@ -184,12 +190,19 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
     """Learn from texts of either label; None unless both occur."""
     if len(set(labels.tolist())) < 2:
         return None
-    read = [[[p for w in words for p in _stretches(w)] for words in word_sentences(t)] for t in texts]
-    words, toxic = Counter(), Counter()
-    for sentences, label in zip(read, labels, strict=True):
-        own = {w for s in sentences for w in s}
+    index: dict[str, int] = {}
+    sentences, owners, words, toxic = [], [], Counter(), Counter()
+    for n, text in enumerate(texts):
+        own = set()
+        for said in word_sentences(text):
+            parts = [index.setdefault(p, len(index)) for w in said for p in _stretches(w)]
+            sentences.append(np.array(parts, np.int32))
+            owners.append(n)
+            own.update(parts)
         words.update(own)
-        toxic.update(own if label else ())
+        toxic.update(own if labels[n] else ())
+    spelled = list(index)
+    words, toxic = (Counter({spelled[i]: n for i, n in counts.items()}) for counts in (words, toxic))
     landmarks = _landmarks(words, toxic)
     if not landmarks:
         return None
@@ -197,11 +210,15 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
     values, vectors = np.linalg.eigh(similarities(landmarks, table).astype(np.float64))
     strong = values > 1e-3 * values.max()
     to_coordinates = vectors[:, strong] / np.sqrt(values[strong])
-    index = {w: n for n, w in enumerate(words)}
-    coordinates = (similarities(list(words), table) @ to_coordinates).astype(np.float32)
-
-    owners = np.array([n for n, sentences in enumerate(read) for _ in sentences])
-    x = np.stack([np.append(coordinates[[index[w] for w in s]].sum(axis=0), np.float32(1)) for sentences in read for s in sentences])
+    owners = np.array(owners)
+    x = np.ones((len(sentences), to_coordinates.shape[1] + 1), np.float32)
+    x[:, :-1] = 0
+    for first in range(0, len(spelled), 1 << 14):  # likewise for the words' coordinates
+        part = similarities(spelled[first:first + (1 << 14)], table) @ to_coordinates.astype(np.float32)
+        for n, own in enumerate(sentences):
+            own = own[(own >= first) & (own < first + len(part))]
+            if len(own):
+                x[n, :-1] += part[own - first].sum(axis=0)
     y = np.where(labels[owners] > 0, 1.0, -1.0)
     kept = np.ones(len(y), bool)
     for _ in range(3):
