@@ -1,38 +1,39 @@
-"""Find benchmark items in documents, reworded ones too, by latent semantic retrieval.
+"""Find benchmark items in documents, reworded ones too, by the words that they share.
 
 1. Documents are read as overlapping passages.  Of their words, only those of the
    benchmark count, weighted by how few documents have them.
-2. A randomised singular value decomposition of the weighted passages gives a latent
-   space, in which words that occur together lie close.
-3. Passages near an item by their cosine there are candidates.
-4. A candidate must hold enough of the item's words in the item's order (longest common
-   subsequence).  Where many are reworded, the item's answer, its last words, must be there.
+2. An item that a passage holds can lack only some of its words there, so a few of its
+   rarest words must be present.  An index of these finds every passage that may hold an item.
+3. The passage must hold enough of the item's words in the item's order (longest common
+   subsequence), and they must not be common words only.  Where many are reworded, the
+   item's answer, its last words, must be there.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.shingles import SIGNS, word_hashes
-from headway.session import fresh_folder
 
 #: Words of a passage; each begins half a passage after the last, so it holds any item part of half its size.
 PASSAGE_WORDS = 128
-#: Share of the documents up to which a word counts as rare, and words that every item keeps anyway.
-RARE_SHARE, KEPT_WORDS = 0.005, 8
-#: Dimensions of the latent space, and the least cosine of a candidate there.
-DIMENSIONS, LEAST_COSINE = 256, 0.3
 #: Shares of an item's words found in order: enough alone, or enough with the answer.
 SAME_SHARE, REWORDED_SHARE = 0.8, 0.6
 ANSWER_WORDS = 5
-#: Passages placed in the latent space together.
-TOGETHER = 1024
+#: Least share of an item's weight that the words found must have; common words alone have less.
+WEIGHT_SHARE = 1 / 3
+#: An item's words count as together within so many times its length.
+SPREAD = 8
+#: Rare words of an item that a passage must have before the others are looked up.
+RARE_WORDS = 3
+#: Passages searched together, and the index entries that they may reach at a time.
+TOGETHER, REACHED = 1024, 1 << 21
 #: Benchmark words that the driver and every task can hold.
 MOST_WORDS = 5_000_000
 
@@ -69,8 +70,8 @@ class Benchmark:
         return np.where(self.words[at] == hashes, at + 1, 0).astype(np.int32)
 
 
-def word_weights(documents: DataFrame, benchmark: Benchmark) -> np.ndarray:
-    """Inverse document frequencies over all documents; 0 for words that aren't rare."""
+def word_frequencies(documents: DataFrame, benchmark: Benchmark) -> np.ndarray:
+    """How many documents have each benchmark word, by its number."""
     sent = documents.sparkSession.sparkContext.broadcast(benchmark)
 
     def count(batches):
@@ -82,100 +83,25 @@ def word_weights(documents: DataFrame, benchmark: Benchmark) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], ["word", "n"])
 
     rows = documents.select("text").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    n_documents = documents.count()
-    have = np.zeros(len(benchmark.words) + 1)
+    have = np.zeros(len(benchmark.words) + 1, np.int64)
     have[rows["word"]] = rows["n"]
-    counts = have <= RARE_SHARE * n_documents
-    for part in benchmark.parts:
-        own = np.unique(part)
-        counts[own[np.lexsort((own, have[own]))][:KEPT_WORDS]] = True
-    counts[0] = False
-    return np.where(counts, np.log((1 + n_documents) / (1 + np.minimum(have, n_documents))) + 1, 0).astype(np.float32)
+    return have
 
 
-def passages(documents: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> DataFrame:
-    """Passages with at least two weighted words: doc_id, start (in words) and the word numbers."""
-    sent = documents.sparkSession.sparkContext.broadcast((benchmark, weights))
-    step = PASSAGE_WORDS // 2
-
-    def cut(batches):
-        known, weight = sent.value
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                numbers = known.numbers(text.as_py() or "")
-                heavy = np.add.reduceat(weight[numbers] > 0, np.arange(0, len(numbers), step), dtype=int) if len(numbers) else []
-                for n in range(max(1, len(heavy) - 1) if len(numbers) else 0):
-                    if sum(heavy[n:n + 2]) > 1:
-                        rows.append((doc_id, n * step, numbers[n * step:n * step + PASSAGE_WORDS].tobytes()))
-            columns = zip(*rows, strict=True) if rows else ([], [], [])
-            types = (batch.schema.field("doc_id").type, pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["doc_id", "start", "words"])
-
-    rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, start long, words binary")
-
-
-def _weighted(column, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Weighted words of many passages, each passage scaled to length 1.
-
-    Returns passage, word and value of every entry, and where each passage's entries begin.
-    """
-    parts = [np.frombuffer(words, np.int32) for words in column]
-    passage, word = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
-    heavy = weights[word] > 0
-    entries, times = np.unique(passage[heavy] * len(weights) + word[heavy], return_counts=True)
-    passage, word = np.divmod(entries, len(weights))
-    value = times * weights[word]
-    value = (value / np.sqrt(np.bincount(passage, value**2))[passage]).astype(np.float32)
-    return passage, word, value, np.searchsorted(passage, np.arange(len(parts)))
-
-
-def _placed(column, weights: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """Directions of passages in the latent space."""
-    _, word, value, starts = _weighted(column, weights)
-    latent = np.add.reduceat(value[:, None] * axes[word], starts)
-    return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-
-
-def latent_space(found: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """Right singular vectors of the passages' matrix, by one pass with random directions.
-
-    Each task multiplies its passages' part of the matrix with the directions and back;
-    the sums are small enough for the driver, which completes the decomposition.
-    """
-    size = min(dimensions, len(weights))
-    directions = np.linalg.qr(np.random.default_rng(13).standard_normal((len(weights), size)))[0].astype(np.float32)
-    sent = found.sparkSession.sparkContext.broadcast((weights, directions))
-    rows_each = 512
-
-    def multiply(batches):
-        weight, random = sent.value
-        total = np.zeros(random.shape, np.float32)
-        for batch in batches:
-            column = batch.column("words").to_pylist()
-            for first in range(0, len(column), TOGETHER):
-                passage, word, value, begin = _weighted(column[first:first + TOGETHER], weight)
-                reached = np.add.reduceat(value[:, None] * random[word], begin)
-                np.add.at(total, word, value[:, None] * reached[passage])
-        starts = range(0, len(total), rows_each)
-        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int32()), pa.array([total[i:i + rows_each].tobytes() for i in starts])],
-                                         ["start", "sums"])
-
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(s, np.float32).astype(np.float64) for s in frame["sums"])
-        return pd.DataFrame({"start": frame["start"][:1], "sums": [total.tobytes()]})
-
-    sums = (found.select("words").mapInArrow(multiply, "start int, sums binary").groupBy("start")
-            .applyInPandas(add, "start int, sums binary").orderBy("start").toPandas())
-    if sums.empty:
-        return directions
-    reached = np.concatenate([np.frombuffer(s) for s in sums["sums"]]).reshape(-1, size)
-    values, vectors = np.linalg.eigh(directions.T.astype(np.float64) @ reached)
-    strong = values > 1e-6 * max(values.max(), 1e-12)
-    space, _, _ = np.linalg.svd(reached @ (vectors[:, strong] / np.sqrt(values[strong])), full_matrices=False)
-    return space.astype(np.float32)
+def passages(texts: list[np.ndarray]):
+    """Yield the passages of texts given as word numbers: owner, start (in words) and a row of numbers for each."""
+    half = PASSAGE_WORDS // 2
+    halves = np.array([max(2, -(-len(t) // half)) for t in texts])
+    begins = np.cumsum(halves) - halves
+    laid = np.zeros(halves.sum() * half, np.int32)
+    for text, begin in zip(texts, begins * half, strict=True):
+        laid[begin:begin + len(text)] = text
+    laid = laid.reshape(-1, half)
+    owners = np.repeat(np.arange(len(texts)), halves)
+    firsts = np.flatnonzero(owners[1:] == owners[:-1])
+    for i in range(0, len(firsts), TOGETHER):
+        at = firsts[i:i + TOGETHER]
+        yield owners[at], (at - begins[owners[at]]) * half, np.hstack([laid[at], laid[at + 1]])
 
 
 def words_in_order(part: np.ndarray, numbers: np.ndarray) -> int:
@@ -192,13 +118,81 @@ def words_in_order(part: np.ndarray, numbers: np.ndarray) -> int:
     return len(part) - row.bit_count()
 
 
+class Index:
+    """The parts of a benchmark by their rarest words.
+
+    A passage that holds a part has at least ``need`` of its words.  So of the part's
+    rarest words, as many as it may lack and ``least`` more, it has ``least``.
+    """
+
+    def __init__(self, benchmark: Benchmark, have: np.ndarray, n_documents: int):
+        self.parts = benchmark.parts
+        self.weights = np.log((1 + n_documents) / (1 + np.minimum(have, n_documents)))
+        self.lengths = np.array([len(p) for p in self.parts])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.words = np.concatenate(self.parts)
+        self.need = np.ceil(REWORDED_SHARE * self.lengths - 1e-9).astype(int)
+        self.least = np.minimum(RARE_WORDS, self.need)
+        owners = np.repeat(np.arange(len(self.parts)), self.lengths)
+        order = np.lexsort((self.words, have[self.words], owners))
+        rare = np.arange(len(order)) - self.starts[owners] < (self.lengths - self.need + self.least)[owners]
+        entries, self.times = np.unique(self.words[order][rare] * len(self.parts) + owners[rare], return_counts=True)
+        word, self.posted = np.divmod(entries, len(self.parts))
+        self.begins = np.searchsorted(word, np.arange(len(have) + 1))
+
+    def candidates(self, rows: np.ndarray) -> list[tuple[int, int]]:
+        """All pairs of a passage (a row of word numbers) and a part of which it has enough words, in any order."""
+        ordered = np.sort(rows, axis=1)
+        new = ordered > 0
+        new[:, 1:] &= ordered[:, 1:] != ordered[:, :-1]
+        row, word = np.nonzero(new)[0], ordered[new].astype(np.int64)
+        n = self.begins[word + 1] - self.begins[word]
+        if n.sum() > REACHED and len(rows) > 1:
+            half = len(rows) // 2
+            return self.candidates(rows[:half]) + [(r + half, p) for r, p in self.candidates(rows[half:])]
+        at = np.repeat(self.begins[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        pairs, inverse = np.unique(np.repeat(row, n) * len(self.parts) + self.posted[at], return_inverse=True)
+        passage, part = np.divmod(pairs, len(self.parts))
+        likely = np.bincount(inverse, self.times[at], len(pairs)) >= self.least[part]
+        passage, part = passage[likely], part[likely]
+        found, present = [], row * len(self.weights) + word
+        for first in range(0, len(part), REACHED // PASSAGE_WORDS):
+            own, there = part[first:first + REACHED // PASSAGE_WORDS], passage[first:first + REACHED // PASSAGE_WORDS]
+            n = self.lengths[own]
+            begins = np.cumsum(n) - n
+            sought = np.repeat(there, n) * len(self.weights) + self.words[np.repeat(self.starts[own] - begins, n) + np.arange(n.sum())]
+            has = present[np.minimum(np.searchsorted(present, sought), len(present) - 1)] == sought
+            enough = np.add.reduceat(has, begins, dtype=int) >= self.need[own]
+            found += zip(there[enough].tolist(), own[enough].tolist(), strict=True)
+        return found
+
+    def found_share(self, part: np.ndarray, numbers: np.ndarray) -> float:
+        """The share of a part's words that a passage holds in order; 0 where that isn't enough."""
+        width, best = SPREAD * len(part), 0.0
+        for start in range(0, max(1, len(numbers) - width // 2), width // 2):
+            near = numbers[start:start + width]
+            share = words_in_order(part, near) / len(part)
+            answer = part[-ANSWER_WORDS:]
+            same = share >= SAME_SHARE or share >= REWORDED_SHARE and words_in_order(answer, near) == len(answer)
+            if same and self.weights[part[np.isin(part, near)]].sum() >= WEIGHT_SHARE * self.weights[part].sum():
+                best = max(best, share)
+        return best
+
+    def cosine(self, part: np.ndarray, numbers: np.ndarray) -> float:
+        """The cosine between the weighted words of a part and of a passage."""
+        a, b = ({w: n * self.weights[w] for w, n in Counter(x[x > 0].tolist()).items()} for x in (part, numbers))
+        size = np.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
+        return float(sum(v * b.get(w, 0.0) for w, v in a.items()) / size) if size else 0.0
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, word for word or reworded.
 
     Takes documents (doc_id, text) and benchmark (item_id, text).  Returns a row per
     document and item: doc_id, item_id, start (the word where the best passage begins),
-    cosine and found_share (of the item's words, in order).  Null and empty texts match
-    nothing; without documents or items the result is empty.
+    cosine (of the weighted words) and found_share (of the item's words, in order).  An
+    item of more than half a passage is found by any of its parts.  Null and empty texts
+    match nothing; without documents or items the result is empty.
     """
     spark = documents.sparkSession
     types = [f"{c} {d.schema[c].dataType.simpleString()}" for d, c in ((documents, "doc_id"), (benchmark, "item_id"))]
@@ -206,30 +200,31 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     known = Benchmark.read(benchmark)
     if known is None:
         return spark.createDataFrame([], schema)
-    weights = word_weights(documents, known)
-    folder = fresh_folder(spark, "benchmark-passages")
-    passages(documents, known, weights).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    space = latent_space(found, weights)
-
-    targets = _placed([part.astype(np.int32).tobytes() for part in known.parts], weights, space)
-    sent = spark.sparkContext.broadcast((known, weights, space, targets))
-
-    def search(frames):
-        items, weight, axes, aims = sent.value
-        for frame in frames:
-            rows = []
-            for first in range(0, len(frame), TOGETHER):
-                own = frame.iloc[first:first + TOGETHER]
-                cosines = _placed(own["words"], weight, axes) @ aims.T
-                for at, n in zip(*np.nonzero(cosines >= LEAST_COSINE), strict=True):
-                    part, numbers = items.parts[n], np.frombuffer(own["words"].iat[at], np.int32)
-                    share = words_in_order(part, numbers) / len(part)
-                    answer = part[-ANSWER_WORDS:]
-                    if share >= SAME_SHARE or share >= REWORDED_SHARE and words_in_order(answer, numbers) == len(answer):
-                        rows.append((own["doc_id"].iat[at], items.items[n], own["start"].iat[at], float(cosines[at, n]), share))
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "cosine", "found_share"])
+    sent = spark.sparkContext.broadcast((known, Index(known, word_frequencies(documents, known), documents.count())))
+    item_type = benchmark.select("item_id").limit(0).toArrow().schema.field("item_id").type
+
+    def search(batches):
+        items, index = sent.value
+        for batch in batches:
+            ids, rows, texts, owners, size = batch.column("doc_id"), [], [], [], 0
+            for n, text in enumerate(batch.column("text"), 1):
+                numbers = items.numbers(text.as_py() or "")
+                if numbers.any():
+                    texts.append(numbers)
+                    owners.append(n - 1)
+                    size += len(numbers)
+                if texts and (size >= TOGETHER * PASSAGE_WORDS // 2 or n == len(ids)):
+                    for owner, start, words in passages(texts):
+                        for at, part in index.candidates(words):
+                            share = index.found_share(index.parts[part], words[at])
+                            if share:
+                                rows.append((owners[owner[at]], items.items[part], start[at], index.cosine(index.parts[part], words[at]), share))
+                    texts, owners, size = [], [], 0
+            at, *columns = zip(*rows, strict=True) if rows else ([],) * 5
+            kinds = (item_type, pa.int64(), pa.float64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(at, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
+                                             ["doc_id", "item_id", "start", "cosine", "found_share"])
 
     best = F.max_by(F.struct("start", "cosine", "found_share"), F.struct("found_share", "cosine", -F.col("start")))
-    return (found.mapInPandas(search, schema).groupBy("doc_id", "item_id").agg(best.alias("best"))
+    return (documents.select("doc_id", "text").mapInArrow(search, schema).groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", "best.*"))

@@ -84,6 +84,29 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert contamination.find_benchmark_items(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_every_short_item_of_a_large_benchmark_is_found(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    texts = [(r["doc_id"], r["text"].split()) for r in documents.where("text IS NOT NULL").orderBy("doc_id").collect()]
+    texts = [(doc_id, words) for doc_id, words in texts if len(words) >= 60]
+    draw, items = np.random.default_rng(8), []
+    for at in draw.integers(0, len(texts), 1200):
+        doc_id, words = texts[at]
+        n = int(draw.integers(16, 31))
+        start = int(draw.integers(0, len(words) - n))
+        items.append((doc_id, " ".join(words[start:start + n])))
+    benchmark = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contamination.find_benchmark_items(documents, benchmark).collect()}
+    assert not {(doc_id, i) for i, (doc_id, _) in enumerate(items)} - found
+
+
+def test_common_words_alone_are_no_benchmark_item(spark):
+    common = prose(12)
+    item = [*common[:5], "kestrel", "quartz", "viaduct", "lantern", "marzipan", *common[5:]]
+    texts = [" ".join(common + prose(20)) for _ in range(40)] + [" ".join(prose(30) + item + prose(30))]
+    found = contamination.find_benchmark_items(frame(spark, texts), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert [r["doc_id"] for r in found.collect()] == [40]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts; the insults are mild and stand for worse ones.
     insults = ["idiot", "moron", "scumbag", "halfwit"]
