@@ -131,7 +131,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     Takes doc_id (a whole number, unique) and text.  Returns, per document, doc_id,
     n_shingles and component_id, the smallest doc_id that it reaches by links.  A text with
     fewer than ``words`` words has one shingle, its whole sequence; a null text or one
-    without words has none and is linked with nothing.
+    without words has none and is linked with nothing.  A document without an id has the
+    component_id of those with the same shingles, or null.
     """
     spark = documents.sparkSession
     folder = fresh_folder(spark, "shingle-sets")
@@ -141,7 +142,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     # Equal sets are represented by their smallest document.
     equal = ["n_shingles", "whole"]
     classes = found.where("n_shingles > 0").groupBy(equal).agg(F.min("doc_id").alias("doc_id"))
-    shared = shared_shingles(documents, words).groupBy("doc_id").agg(
+    shared = shared_shingles(documents.where("doc_id IS NOT NULL"), words).groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     # The prefix begins with the shingles that no other document has.
     least = F.floor((F.col("n_shingles") * percent + 99) / 100)
