@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.shingles import SIGNS, word_hashes
+from headway.session import fresh_folder
 
 #: Words of a passage; each begins half a passage after the last, so it holds any item part of half its size.
 PASSAGE_WORDS = 128
@@ -34,8 +36,8 @@ SPREAD = 8
 RARE_WORDS = 3
 #: Passages searched together, and the index entries that they may reach at a time.
 TOGETHER, REACHED = 1024, 1 << 21
-#: Benchmark words that the driver and every task can hold.
-MOST_WORDS = 5_000_000
+#: Benchmark words searched for in one go; the driver and every task hold them.
+BLOCK_WORDS = 1_000_000
 
 
 @dataclass
@@ -47,13 +49,19 @@ class Benchmark:
     parts: list[np.ndarray]
 
     @classmethod
-    def read(cls, benchmark: DataFrame) -> Benchmark | None:
-        rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
-        length = rows.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
-        if length > MOST_WORDS:
-            raise ValueError(f"the benchmark has {length} words; pass it in parts of at most {MOST_WORDS}")
+    def blocks(cls, benchmark: DataFrame) -> Iterator[Benchmark]:
+        """The benchmark in blocks of about ``BLOCK_WORDS`` words, dealt by a hash of the items."""
+        rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+        n = (rows.agg(F.sum(F.size(F.split("text", r"[\s\p{Punct}]+")))).first()[0] or 0) // BLOCK_WORDS + 1
+        for i in range(n):
+            known = cls.read(rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i))
+            if known:
+                yield known
+
+    @classmethod
+    def read(cls, rows: DataFrame) -> Benchmark | None:
         half, items, parts = PASSAGE_WORDS // 2, [], []
-        for row in rows.distinct().orderBy("item_id", "text").collect():
+        for row in rows.orderBy("item_id", "text").collect():
             hashes = word_hashes(row["text"], SIGNS)
             for part in np.array_split(hashes, -(-len(hashes) // half)) if len(hashes) else ():
                 items.append(row["item_id"])
@@ -197,10 +205,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     spark = documents.sparkSession
     types = [f"{c} {d.schema[c].dataType.simpleString()}" for d, c in ((documents, "doc_id"), (benchmark, "item_id"))]
     schema = f"{types[0]}, {types[1]}, start long, cosine double, found_share double"
-    known = Benchmark.read(benchmark)
-    if known is None:
-        return spark.createDataFrame([], schema)
-    sent = spark.sparkContext.broadcast((known, Index(known, word_frequencies(documents, known), documents.count())))
+    n_documents, folder = documents.count(), fresh_folder(spark, "benchmark-items")
+    spark.createDataFrame([], schema).write.parquet(folder)
     item_type = benchmark.select("item_id").limit(0).toArrow().schema.field("item_id").type
 
     def search(batches):
@@ -225,6 +231,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(at, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
                                              ["doc_id", "item_id", "start", "cosine", "found_share"])
 
+    for known in Benchmark.blocks(benchmark):
+        sent = spark.sparkContext.broadcast((known, Index(known, word_frequencies(documents, known), n_documents)))
+        documents.select("doc_id", "text").mapInArrow(search, schema).write.mode("append").parquet(folder)
+        sent.destroy()
     best = F.max_by(F.struct("start", "cosine", "found_share"), F.struct("found_share", "cosine", -F.col("start")))
-    return (documents.select("doc_id", "text").mapInArrow(search, schema).groupBy("doc_id", "item_id").agg(best.alias("best"))
+    return (spark.read.schema(schema).parquet(folder).groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", "best.*"))

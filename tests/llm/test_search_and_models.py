@@ -99,6 +99,14 @@ def test_every_short_item_of_a_large_benchmark_is_found(spark, data_root):
     assert not {(doc_id, i) for i, (doc_id, _) in enumerate(items)} - found
 
 
+def test_a_benchmark_of_several_blocks_is_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", 100)
+    items = [" ".join(prose(30)) for _ in range(12)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_benchmark_items(frame(spark, items), benchmark).collect()
+    assert {(i, i) for i in range(12)} == {(r["doc_id"], r["item_id"]) for r in found}
+
+
 def test_common_words_alone_are_no_benchmark_item(spark):
     common = prose(12)
     item = [*common[:5], "kestrel", "quartz", "viaduct", "lantern", "marzipan", *common[5:]]
