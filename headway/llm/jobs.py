@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.contamination import find_benchmark_items
+from headway.llm.divergence import source_divergence
 from headway.llm.language import identify_language, learn_dictionaries
 from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
@@ -21,9 +22,13 @@ from headway.llm.quality import learn_quality, score_quality
 from headway.llm.similar import similar_documents
 from headway.llm.tokens import token_counts
 from headway.llm.toxicity import learn_toxicity, score_toxicity
+from headway.llm.url_filters import ALLOW, BLOCK, RULES, judge_addresses
 from headway.llm.warc import archive_pages
 from headway.sources.tables import read_table
 
+#: Hosts and starts of paths that are allowed or blocked whatever their pages hold.
+LISTED_ADDRESSES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+
 
 def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -86,3 +91,13 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to: 90 % of three-word shingles in common."""
     return similar_documents(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each one apart."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to allow and which to block, by their addresses."""
+    return judge_addresses(read_table(spark, tables_dir, "pages"), spark.createDataFrame(LISTED_ADDRESSES, RULES))
