@@ -43,7 +43,10 @@ def source_divergence(documents: DataFrame, least_documents: int = 3, top_terms:
 
 
 def word_counts(documents: DataFrame, least_documents: int = 3) -> DataFrame:
-    """Occurrences of every kept word in each group: lang, source, term, n."""
+    """Occurrences of every kept word in each group: lang, source, word (its number), term, n.
+
+    ``whole`` has the word's occurrences in its language; ``is_first`` marks one row of each word.
+    """
     texts = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (*_GROUP, "text")])
     sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()
     parts, first = {}, 0
@@ -54,11 +57,12 @@ def word_counts(documents: DataFrame, least_documents: int = 3) -> DataFrame:
     words = f"{folder}/words"
     (texts.mapInArrow(_dealt(parts), "lang string, source string, part int, words array<string>")
      .write.partitionBy("part").parquet(words))
-    found = documents.sparkSession.createDataFrame([], "lang string, source string, term string, n bigint")
+    schema = "lang string, source string, index int, term string, n bigint, whole bigint, is_first boolean, part int"
     for part in range(first):
         dealt = documents.sparkSession.read.parquet(words).where(F.col("part") == part)
         _vectors_summed(dealt, least_documents, f"{folder}/vocabulary-{part}").write.parquet(f"{folder}/counts/part={part}")
-    return documents.sparkSession.read.schema(found.schema).parquet(f"{folder}/counts").select(found.columns) if first else found
+    found = documents.sparkSession.read.schema(schema).parquet(f"{folder}/counts") if first else documents.sparkSession.createDataFrame([], schema)
+    return found.withColumn("word", F.col("part").cast("bigint") * (1 << 31) + F.col("index")).drop("part", "index")
 
 
 def _dealt(parts: dict[str, range]):
@@ -91,11 +95,14 @@ def _vectors_summed(dealt: DataFrame, least_documents: int, vocabulary: str) ->
     vector = F.unwrap_udt(F.col("vector"))
     entries = model.transform(dealt).select(*_GROUP, F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("e"))
     summed = entries.groupBy(*_GROUP, F.col("e.index").alias("index")).agg(F.sum("e.n").cast("bigint").alias("n"))
-    return summed.join(terms.where("term != ''"), "index").select(*_GROUP, "term", "n")
+    word = Window.partitionBy("index")
+    whole = summed.select("*", F.sum("n").over(word).alias("whole"), (F.min("source").over(word) == F.col("source")).alias("is_first"))
+    return whole.join(terms.where("term != ''"), "index")
 
 
 def _share(n: str, group: str) -> Column:
-    return F.expr(f"1 + (CAST(1000000000 AS DECIMAL(10)) * ({n} + 1)) div ({group}.total + {group}.kinds)")
+    among = f"({group}.total + {group}.kinds)"
+    return F.expr(f"1 + if({n} < 9000000000, 1000000000 * ({n} + 1) div {among}, (CAST(1000000000 AS DECIMAL(10)) * ({n} + 1)) div {among})")
 
 
 def _gap(p: str, q: str) -> Column:
@@ -106,14 +113,14 @@ def _counted(documents: DataFrame, least_documents: int) -> tuple[DataFrame, Dat
     """Every word's count and share in its group, and every group with its total, kinds and the share of a word it lacks."""
     folder, spark = fresh_folder(documents.sparkSession, "source-shares"), documents.sparkSession
     counts = word_counts(documents, least_documents)
-    kinds = counts.groupBy("lang").agg(F.count_distinct("term").alias("kinds"))
+    kinds = counts.groupBy("lang").agg(F.count_if("is_first").alias("kinds"))
     seen = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in _GROUP]).distinct()
     totals = counts.groupBy(*_GROUP).agg(F.sum("n").alias("total"))
     groups = seen.join(totals, _GROUP, "left").join(kinds, "lang", "left").fillna(0, ["total", "kinds"]).alias("g")
     # A language without words has no shares; 1 keeps the division defined, and the sum over no words is 0.
     groups.withColumn("rest", F.when(F.col("kinds") > 0, _share("0", "g")).otherwise(1)).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-    counts.join(groups.alias("g"), _GROUP).withColumn("p", _share("n", "g")).select(*_GROUP, "term", "n", "p", "rest").write.parquet(f"{folder}/shares")
+    counts.join(groups.alias("g"), _GROUP).withColumn("p", _share("n", "g")).select(*_GROUP, "word", "term", "whole", "p", "rest").write.parquet(f"{folder}/shares")
     return spark.read.parquet(f"{folder}/shares"), groups
 
 
@@ -128,12 +135,17 @@ def _pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
     apart = (F.col("a.lang") == F.col("b.lang")) & (F.col("a.source") != F.col("b.source"))
     alike = counts.groupBy(*_GROUP, "p", "rest").agg(F.count("*").alias("terms"))
     nothing = _gap("a.rest", "b.rest")
+    # Each two sources with a word in common meet once; the sum is taken both ways.
+    common = counts.select(*_GROUP, "word", "p", "rest")
+    met = common.alias("a").join(common.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.source") < F.col("b.source"))).groupBy(*pair).agg(
+        *[F.sum(_gap(f"{x}.p", f"{y}.p") - _gap(f"{x}.p", f"{y}.rest") - _gap(f"{x}.rest", f"{y}.p") + _gap(f"{x}.rest", f"{y}.rest")).alias(x)
+          for x, y in ("ab", "ba")])
     sums = [
         one.join(other, apart).select(*pair, (nothing * F.col("a.kinds")).alias("value")),
         alike.alias("a").join(other, apart).select(*pair, ((_gap("a.p", "b.rest") - nothing) * F.col("a.terms")).alias("value")),
         one.join(alike.alias("b"), apart).select(*pair, ((_gap("a.rest", "b.p") - nothing) * F.col("b.terms")).alias("value")),
-        counts.alias("a").join(counts.alias("b"), apart & (F.col("a.term") == F.col("b.term"))).select(
-            *pair, (_gap("a.p", "b.p") - _gap("a.p", "b.rest") - _gap("a.rest", "b.p") + nothing).alias("value")),
+        met.select("lang", F.inline(F.array(F.struct("source", "item", F.col("a").alias("value")),
+                                            F.struct(F.col("item").alias("source"), F.col("source").alias("item"), F.col("b").alias("value"))))),
     ]
     summed = sums[0].unionByName(sums[1]).unionByName(sums[2]).unionByName(sums[3]).groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
     return summed.withColumn("part", F.lit("pair")).withColumn("rank", _rank())
@@ -141,9 +153,9 @@ def _pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _terms(counts: DataFrame, groups: DataFrame, top_terms: int) -> DataFrame:
     """The words that a source uses more than its language does, the most telling first."""
-    whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("kinds").alias("kinds")).alias("l")
-    usual = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).join(whole, "lang").select("lang", "term", _share("n", "l").alias("q"))
-    more = counts.join(usual, ["lang", "term"]).where("p > q").select(*_GROUP, F.col("term").alias("item"), _gap("p", "q").alias("value"))
+    usual = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("kinds").alias("kinds")).alias("l")
+    more = counts.join(usual, "lang").withColumn("q", _share("whole", "l")).where("p > q").select(
+        *_GROUP, F.col("term").alias("item"), _gap("p", "q").alias("value"))
     return more.withColumn("part", F.lit("term")).withColumn("rank", _rank()).where(F.col("rank") <= top_terms)
 
 
