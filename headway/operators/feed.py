@@ -134,6 +134,11 @@ def ingest_feed(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) ->
         _stamped(F.col("_e"), F.col("fetched_at"), F.col("batch_index")).cast("binary").alias("value"))
 
 
+def identified_messages(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) -> DataFrame:
+    """The messages of :func:`ingest_feed` with an id that stays the same however often they are sent."""
+    return ingest_feed(responses, max_failed).select(F.concat_ws("/", "response_id", "batch_index").alias("message_id"), "value")
+
+
 def line_of(url) -> F.Column:
     """The line id in a feed address (the path segment after ``/Line/``), lower-cased."""
     return F.lower(F.regexp_extract(url, r"(?i)/line/([^/?#]+)", 1))

@@ -9,6 +9,8 @@ quarantine table and count against a run's error budget.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,20 +103,21 @@ def bronze_rows(accepted: DataFrame, landed_at) -> DataFrame:
         "record_name", stamps.record_name(F.col("landed_at"), F.col("partition"), F.col("offset")))
 
 
-def curate_messages(messages: DataFrame) -> DataFrame:
+def curate_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "offset"), with_skipped: bool = False) -> DataFrame:
     """Gold outcomes straight from topic messages, parsing each value once.
 
-    Skipped messages give nothing; a rejected message gives one row whose
-    status is its reason; an accepted one gives its records, as the curation of
-    a landed payload would.  Each delivery counts, duplicates included.
+    A rejected message gives one row whose status is its reason; an accepted one
+    gives its records, as the curation of a landed payload would.  Skipped messages give nothing, or
+    ``with_skipped`` a row like a rejected one.  Each delivery counts, duplicates included.
     """
-    classified = classify_messages(messages.filter(~carries_nothing(F.col("value"))), keep_parsed=True)
+    considered = messages if with_skipped else messages.filter(~carries_nothing(F.col("value")))
+    classified = classify_messages(considered, keep_parsed=True)
     staged = classified.select(
-        "partition", "offset", F.col("reason").alias("_message_reason"),
+        *keep, F.col("reason").alias("_message_reason"),
         F.when(F.col("reason") == "bad_utf8", F.base64("value"))
          .otherwise(F.col("value").cast("string")).alias("_payload"),
         F.col("_parsed").alias("_v"), "_lead")
-    return records.curate_staged(staged, ("partition", "offset"), message_reason="_message_reason")
+    return records.curate_staged(staged, keep, message_reason="_message_reason")
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ station holding a large share of the rows does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import waits
@@ -78,11 +78,15 @@ def busiest_stations(gold: DataFrame, k: int = TOP_K) -> DataFrame:
     return station_counts(gold).orderBy(F.col("arrivals").desc(), F.col("station").asc()).limit(k)
 
 
+def smallest_waits(gold: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` gold rows with the smallest waits; ties by arrival, station and line, nulls last."""
+    return gold.orderBy(F.col("seconds").asc(), F.col("arrival_id").asc_nulls_last(),
+                        F.col("station").asc_nulls_last(), F.col("line_name").asc_nulls_last()).limit(k)
+
+
 def next_arrivals(gold: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` smallest waits ever recorded, with station, line and rounded minutes."""
-    top = gold.orderBy(F.col("seconds").asc(), F.col("arrival_id").asc_nulls_last(),
-                       F.col("station").asc_nulls_last(), F.col("line_name").asc_nulls_last()).limit(k)
-    return top.select("station", "line_name", waits.round1(waits.minutes(F.col("seconds"))).alias("minutes"))
+    return smallest_waits(gold, k).select("station", "line_name", waits.round1(waits.minutes(F.col("seconds"))).alias("minutes"))
 
 
 def shortest_waits(gold: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -91,12 +95,13 @@ def shortest_waits(gold: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select("station", waits.round1(F.col("avg_minutes")).alias("avg_minutes"))
 
 
-def wait_histogram(gold: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def wait_histogram(gold: DataFrame, bins: int = HISTOGRAM_BINS, arrivals: Column | None = None) -> DataFrame:
     """Waits in ``bins`` equal bins from the smallest to the largest wait.
 
     The range is found with one global aggregate; its two numbers then become
     literals of the binning pass, which counts per bin with a map-side combine.
-    Empty bins and an empty table give no rows.
+    Empty bins and an empty table give no rows.  ``arrivals`` is the aggregate that counts, for
+    tables whose rows stand for several arrivals.
     """
     bounds = gold.agg(F.min("seconds").alias("lo"), F.max("seconds").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
@@ -110,7 +115,7 @@ def wait_histogram(gold: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         bin_col = F.least(F.lit(bins - 1), F.expr(f"({offset}) div {span}BD").cast("int"))
     else:
         bin_col = F.lit(0)
-    counted = gold.groupBy(bin_col.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("arrivals"))
+    counted = gold.groupBy(bin_col.cast("int").alias("bin")).agg((F.count(F.lit(1)) if arrivals is None else arrivals).alias("arrivals"))
     b = F.col("bin").cast("double")
     lo_d, span_d = F.lit(float(lo)), F.lit(float(span))
     return counted.select(

@@ -7,14 +7,17 @@ returns its result, read back.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.operators.geo import load_stations
 from headway.schemas import TOPIC_SCHEMA
 from headway.session import fresh_folder
-from headway.sources.tables import table_path
+from headway.sources.tables import read_table, table_path
 from headway.sources.topic import Topic
 from headway.streaming import gold as gold_stream
-from headway.streaming import landing, live
+from headway.streaming import dashboard, hourly, landing, live
 
 TOPIC_NAME = "arrivals_raw"
 
@@ -35,9 +38,16 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the topic in a fresh bronze table (budget 20 rejections) and return it."""
+    """Land the topic in a fresh bronze table and return it.
+
+    A run with over 20 rejections has failed, which is reported as a warning: everything
+    usable has landed all the same.
+    """
     paths = landing.LandingPaths.below(fresh_folder(spark, "landing"))
-    landing.land_bronze(spark, topic_of(tables_dir), paths)
+    try:
+        landing.land_bronze(spark, topic_of(tables_dir), paths)
+    except landing.LandingBudgetExceeded as failure:
+        warnings.warn(f"the landing run failed: {failure}", RuntimeWarning, stacklevel=2)
     return landing.read_bronze(spark, paths)
 
 
@@ -83,3 +93,15 @@ def live_shortest_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _live(spark, tables_dir, "shortest_waits")
 
 
+def hourly_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions and mean wait per hour and line, from the topic as a stream; each message counts once."""
+    out = fresh_folder(spark, "hourly-service")
+    hourly.start_hourly_service(spark, topic_of(tables_dir), f"{out}/totals", f"{out}/checkpoint").awaitTermination()
+    return hourly.hourly_service(spark, f"{out}/totals")
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every panel of the dashboard over the gold stream, all from the same refresh."""
+    out = fresh_folder(spark, "dashboard")
+    dashboard.start_dashboard(spark, table_path(tables_dir, "gold_arrivals"), f"{out}/state", f"{out}/checkpoint", catch_up=True).awaitTermination()
+    return dashboard.read_dashboard(spark, f"{out}/state", load_stations(read_table(spark, tables_dir, "stations")))

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-from headway.sources.tables import read_or_empty, write_once
+from headway.schemas import FEED_SCHEMA
+from headway.sources.tables import batch_numbers, write_once
 
 SOURCE_NAME = "arrivals_feed"
 FEED_POLL_SCHEMA = "url string, fetched_at timestamp, http_status int, body string"
@@ -30,6 +31,8 @@ FEED_STREAM_SCHEMA = FEED_POLL_SCHEMA + ", response_id bigint"
 DEFAULT_TIMEOUT_SECONDS = 10
 DEFAULT_INTERVAL_SECONDS = 120
 POSITION_BITS = 31
+# Folders of the response table: one for each round of a batch job, or of a stream.
+POLL_ROUND, STREAM_ROUND = "poll_round", "poll_batch"
 
 
 class FeedSource(DataSource):
@@ -70,6 +73,7 @@ def fetch(url: str, timeout: float, fail_on_error: bool) -> tuple:
     Runs on an executor.  An HTTP error response gives its status and
     body, no response at all null for both, unless ``fail_on_error`` is set.
     """
+    import http.client
     import urllib.error
     import urllib.request
 
@@ -84,7 +88,7 @@ def fetch(url: str, timeout: float, fail_on_error: bool) -> tuple:
         if fail_on_error:
             raise
         status, body = int(error.code), error.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (urllib.error.URLError, http.client.HTTPException, TimeoutError, OSError):
         if fail_on_error:
             raise
     return (url, dt.datetime.now(dt.timezone.utc), status, body)
@@ -145,53 +149,42 @@ def _polls(spark: SparkSession, urls: Sequence[str], timeout: float, fail_on_err
 
 def poll_feed(spark: SparkSession, urls: Sequence[str], responses_path: str,
               timeout: float = DEFAULT_TIMEOUT_SECONDS, fail_on_error: bool = False) -> DataFrame:
-    """Poll every URL once and append the responses to the stored response table.
+    """Poll every URL once and add the responses to the stored response table.
 
-    Each poll gets a ``response_id`` after the largest one already stored.  The
-    responses are written before being returned, so every later stage reads
-    the same answers.  Returns the stored rows of this poll.
+    Each round has a folder of its own and ids that go on from the round before, the only
+    one that is read.  The responses are written before being returned, so every later stage reads
+    the same answers.  Returns the stored rows of this round.
     """
-    end = read_or_empty(spark, responses_path, FEED_STREAM_SCHEMA).agg(F.max("response_id")).first()[0]
-    start = 0 if end is None else end + 1
+    if not urls:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    number = max(batch_numbers(spark, responses_path, POLL_ROUND), default=-1) + 1
+    start = 0 if number == 0 else 1 + spark.read.parquet(f"{responses_path}/{POLL_ROUND}={number - 1}").agg(F.max("response_id")).first()[0]
     polled = _polls(spark, urls, timeout, fail_on_error)
-    stored = polled.select((F.lit(start) + F.col("response_id")).cast("bigint").alias("response_id"),
-                           "url", "fetched_at", "http_status", "body")
-    stored.write.mode("append").parquet(responses_path)
-    return spark.read.parquet(responses_path).filter(F.col("response_id") >= start)
+    folder = f"{responses_path}/{POLL_ROUND}={number}"
+    write_once(polled.select((F.lit(start) + F.col("response_id")).cast("bigint").alias("response_id"),
+                             "url", "fetched_at", "http_status", "body"), folder)
+    return spark.read.parquet(folder)
 
 
 def stream_feed(spark: SparkSession, urls: Sequence[str], responses_path: str, checkpoint: str,
                 interval_seconds: float = DEFAULT_INTERVAL_SECONDS, timeout: float = DEFAULT_TIMEOUT_SECONDS,
-                available_now: bool = False, topic=None, rejected_path: str | None = None,
-                trigger_seconds: int = 10):
+                available_now: bool = False, trigger_seconds: int = 10):
     """Poll every URL once per interval and store the responses, as a stream.
 
     The trigger fires every ``trigger_seconds`` and finds a new poll once per
     ``interval_seconds`` of wall-clock time, so the schedule is Spark's; each
     batch's responses go to a folder named after the batch id, and a retried batch
-    keeps those it has stored.  With a ``topic``
-    the batch then publishes the stamped records of its stored responses (read
-    back, never polled again) and keeps unusable responses under
-    ``rejected_path``.  With ``available_now`` one round of polls is taken (if
+    keeps those it has stored.  With ``available_now`` one round of polls is taken (if
     the interval is new since the last run) and the query stops; otherwise the
     running query is returned.
     """
-    from headway.operators import feed as feed_ops
-
     register(spark)
     stream = (spark.readStream.format(SOURCE_NAME).option("urls", json.dumps(list(urls)))
               .option("timeout", str(timeout)).option("interval", str(interval_seconds)).load())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{responses_path}/poll_batch={batch_id}"
-        write_once(batch.select("response_id", "url", "fetched_at", "http_status", "body"), folder)
-        if topic is None:
-            return
-        stored = spark.read.parquet(folder)
-        if rejected_path:
-            feed_ops.rejected_responses(stored).write.mode("overwrite").parquet(
-                f"{rejected_path}/poll_batch={batch_id}")
-        topic.publish(feed_ops.ingest_feed(stored).select("value"), batch_id=batch_id)
+        write_once(batch.select("response_id", "url", "fetched_at", "http_status", "body"),
+                   f"{responses_path}/{STREAM_ROUND}={batch_id}")
 
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if available_now:

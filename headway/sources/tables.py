@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
@@ -19,18 +20,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(path: str, spark: SparkSession | None = None) -> str:
     """The path to give Spark's file stream source for a table file or folder.
 
     The stream source needs a folder or a glob.  A folder (partitioned or not)
     is passed as it is.  A single file becomes a glob that matches only itself,
-    by wrapping its last character in a one-character class.  Only local paths
-    can be told apart here; a path on a remote file system is taken to be a
-    folder, which is how tables are laid out there.
+    by wrapping its last character in a one-character class.  With ``spark`` the
+    path's file system is asked which it is; without, only local files can be told,
+    and a remote path is taken to be a folder.
     """
     path = path.rstrip("/")
     parsed = urlparse(path)
-    if parsed.scheme not in ("", "file") or not os.path.isfile(parsed.path if parsed.scheme else path):
+    if spark is not None:
+        files, place = hadoop_path(spark, path)
+        is_file = files.exists(place) and files.getFileStatus(place).isFile()
+    else:
+        is_file = parsed.scheme in ("", "file") and os.path.isfile(parsed.path if parsed.scheme else path)
+    if not is_file:
         return path
     last = path[-1]
     if last in "*?[]{}\\":
@@ -51,17 +57,39 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path within it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a job has finished writing ``folder``."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+    files, done = hadoop_path(spark, f"{folder}/_SUCCESS")
+    return files.exists(done)
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
+def write_once(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a micro-batch's rows, unless an earlier attempt of the batch has finished doing so.
 
     Streams that read the table take each file as new input, so the files of a
-    finished attempt must stay as they are.
+    finished attempt must stay as they are, and none of an unfinished one may show.
+    The rows are therefore written under a hidden name beside the folder, which then
+    gets its own name in one step (on an object store, where renaming copies, soon after).
     """
-    if not is_written(rows.sparkSession, folder):
-        rows.write.mode("overwrite").parquet(folder)
+    spark = rows.sparkSession
+    if is_written(spark, folder):
+        return
+    aside = f"{folder.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(aside)
+    files, place = hadoop_path(spark, aside)
+    _, target = hadoop_path(spark, folder)
+    if files.exists(target) or not files.rename(place, target):
+        raise FileExistsError(f"{folder} is there already, but was not written by this job")
+
+
+def batch_numbers(spark: SparkSession, table: str, column: str) -> list[int]:
+    """The numbers N of a table's folders ``column=N``, in order; the files in them are not looked at."""
+    files, place = hadoop_path(spark, table)
+    names = [s.getPath().getName() for s in files.listStatus(place)] if files.exists(place) else []
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}="))

@@ -18,6 +18,7 @@ from headway.operators import messages, records
 from headway.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
 from headway.sources.tables import read_or_empty, stream_source_path, write_once
 from headway.sources.topic import Topic
+from headway.streaming.batches import start_batches
 
 BATCH_FOLDER = "gold_batch"
 
@@ -59,10 +60,9 @@ def refresh_gold(spark: SparkSession, bronze_path: str, paths: GoldStreamPaths,
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(stream_source_path(bronze_path))
-    writer = (stream.writeStream.foreachBatch(_writer(paths, records.curate_with_outcome, ("record_name",)))
-              .option("checkpointLocation", paths.checkpoint))
-    return _run(writer, available_now, trigger_seconds)
+    stream = reader.parquet(stream_source_path(bronze_path, spark))
+    write = _writer(paths, records.curate_with_outcome, ("record_name",))
+    return _run(stream, write, paths, available_now, trigger_seconds)
 
 
 def stream_topic_to_gold(spark: SparkSession, topic: Topic, paths: GoldStreamPaths,
@@ -70,17 +70,16 @@ def stream_topic_to_gold(spark: SparkSession, topic: Topic, paths: GoldStreamPat
                          trigger_seconds: int = 10):
     """Stream topic messages directly into gold rows, restartable from the checkpoint."""
     stream = topic.read_stream(spark, max_per_batch=max_per_batch)
-    writer = (stream.writeStream.foreachBatch(_writer(paths, messages.curate_messages, ("partition", "offset")))
-              .option("checkpointLocation", paths.checkpoint))
-    return _run(writer, available_now, trigger_seconds)
+    write = _writer(paths, messages.curate_messages, ("partition", "offset"))
+    return _run(stream, write, paths, available_now, trigger_seconds)
 
 
-def _run(writer, available_now: bool, trigger_seconds: int):
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return None
-    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+def _run(stream: DataFrame, write, paths: GoldStreamPaths, available_now: bool, trigger_seconds: int):
+    query = start_batches(stream, write, paths.checkpoint, None if available_now else trigger_seconds)
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return None
 
 
 def read_stream_gold(spark: SparkSession, paths: GoldStreamPaths) -> DataFrame:

@@ -2,38 +2,28 @@
 
 A streaming aggregate keeps count, sum and minimum of the waits per station
 (the null station included) in complete output mode.  Its state holds one row
-per distinct station spelling, never the arrivals themselves, and each refresh
-writes a snapshot of the station table plus the headline figures and the two
-rankings derived from it.  Exact distinct counts are not allowed on a stream,
+per distinct station spelling, never the arrivals themselves.  Exact distinct counts are not allowed on a stream,
 but the number of non-null station keys in that table is exactly the distinct
 station count.
 
-Snapshots rotate through ``RETAINED_REFRESHES`` slots,
-``{output}/{figure}/slot={batch_id % RETAINED_REFRESHES}``, each row carrying its
-``refresh`` (batch id), so the output stays bounded however long the query
-runs.  Once all four figures are written the refresh is recorded in the same
-slot of ``{output}/refreshes``; readers take the latest recorded refresh, which
-is never the slot being rewritten, so a reader never sees a half-written
-snapshot.
+A refresh replaces that one table; the headline figures and rankings are derived from it
+when they are read, so they always show the same state.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions import waits
 from headway.schemas import GOLD_SCHEMA
 from headway.sources.tables import stream_source_path
+from headway.streaming.batches import Versions, start_batches
 
 DEFAULT_REFRESH_SECONDS = 10
 MIN_REFRESH_SECONDS, MAX_REFRESH_SECONDS = 5, 60
 TOP_K = 10
-FIGURES = ("station_stats", "headline_metrics", "busiest_stations", "shortest_waits")
-REFRESH_LOG = "refreshes"
-# Refreshes kept on disk; older ones are overwritten in turn.
-RETAINED_REFRESHES = 8
+STATION_STATS = "station_stats"
 
 
 def station_stats(gold: DataFrame) -> DataFrame:
@@ -69,26 +59,8 @@ def shortest_from_stats(stats: DataFrame, k: int = TOP_K) -> DataFrame:
             .select("station", waits.round1(F.col("_avg")).alias("avg_minutes")))
 
 
-def _snapshot_writer(output: str):
-    def write(stats: DataFrame, batch_id: int) -> None:
-        stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            derived = {
-                "station_stats": stats,
-                "headline_metrics": headline_from_stats(stats),
-                "busiest_stations": busiest_from_stats(stats),
-                "shortest_waits": shortest_from_stats(stats),
-            }
-            slot = f"slot={batch_id % RETAINED_REFRESHES}"
-            for figure, df in derived.items():
-                df.withColumn("refresh", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-                    f"{output}/{figure}/{slot}")
-            # Recorded last, so a refresh listed here has all its figures written.
-            done = stats.sparkSession.createDataFrame([(batch_id,)], "refresh long")
-            done.write.mode("overwrite").parquet(f"{output}/{REFRESH_LOG}/{slot}")
-        finally:
-            stats.unpersist()
-    return write
+FIGURES = {STATION_STATS: lambda stats: stats, "headline_metrics": headline_from_stats,
+           "busiest_stations": busiest_from_stats, "shortest_waits": shortest_from_stats}
 
 
 def check_refresh(seconds: int) -> int:
@@ -106,22 +78,17 @@ def start_live_figures(spark: SparkSession, gold_path: str, output: str, checkpo
     rebuild of the figures after a restart.
     """
     check_refresh(refresh_seconds)
-    stream = spark.readStream.schema(GOLD_SCHEMA).parquet(stream_source_path(gold_path))
-    writer = (station_stats(stream).writeStream.outputMode("complete")
-              .foreachBatch(_snapshot_writer(output))
-              .option("checkpointLocation", checkpoint))
-    if catch_up:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{refresh_seconds} seconds").start()
+    stream = spark.readStream.schema(GOLD_SCHEMA).parquet(stream_source_path(gold_path, spark))
+    return start_batches(station_stats(stream), Versions(f"{output}/{STATION_STATS}").save, checkpoint,
+                         None if catch_up else refresh_seconds, mode="complete")
 
 
 def latest_snapshot(spark: SparkSession, output: str, figure: str) -> DataFrame:
-    """The most recent complete refresh of one figure.
+    """One figure, from the most recent refresh.
 
-    The refresh log names only refreshes whose figures are all written, so a
-    reader never picks one that is still being written.  Reading a snapshot after
-    its files were replaced, several refreshes later, is an error.
+    Reading it after its files were replaced, several refreshes later, is an error.
     """
-    log = spark.read.option("ignoreMissingFiles", "true").parquet(f"{output}/{REFRESH_LOG}")
-    latest = log.agg(F.max("refresh")).first()[0]
-    return spark.read.parquet(f"{output}/{figure}/slot={latest % RETAINED_REFRESHES}").drop("refresh")
+    stats = Versions(f"{output}/{STATION_STATS}").read(spark)
+    if stats is None:
+        raise FileNotFoundError(f"no refresh has been written below {output}")
+    return FIGURES[figure](stats)

@@ -17,7 +17,7 @@ from headway.plans import cycle, stages
 from headway.session import fresh_folder
 from headway.sources.topic import Topic
 from headway.streaming import gold as gold_stream
-from headway.streaming import landing, live
+from headway.streaming import batches, landing, live
 from tests import brute_force as bf
 from tests.conftest import multiset, rows_of
 
@@ -272,15 +272,15 @@ def test_cycle_as_chained_streams(spark, data_root):
     assert headline[0][0] == len(want)
 
 
-def test_live_snapshots_rotate_through_slots(spark, data_root):
+def test_live_figures_keep_the_last_refreshes(spark, data_root):
     gold = _read(spark, data_root, "gold_arrivals")
-    out = fresh_folder(spark, "test-live-slots")
-    write = live._snapshot_writer(out)
+    out = fresh_folder(spark, "test-live-versions")
+    write = batches.Versions(f"{out}/{live.STATION_STATS}").save
     stats = live.station_stats(gold)
     for batch_id in range(11):
         write(stats.filter(F.col("n") > batch_id), batch_id)
-    slots = spark.read.parquet(f"{out}/station_stats").select("slot").distinct().count()
-    assert slots == live.RETAINED_REFRESHES
+    versions = spark.read.parquet(f"{out}/station_stats").select(batches.VERSION).distinct().count()
+    assert versions == batches.RETAINED_VERSIONS
     latest = rows_of(live.latest_snapshot(spark, out, "station_stats"))
     assert multiset(latest) == multiset(rows_of(stats.filter(F.col("n") > 10)))
 
