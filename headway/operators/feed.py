@@ -12,7 +12,7 @@ operators never shuffle; a large body stays within one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions import jsonvalues as J
@@ -144,6 +144,31 @@ def line_of(url) -> F.Column:
     return F.lower(F.regexp_extract(url, r"(?i)/line/([^/?#]+)", 1))
 
 
+def lines_of(url) -> F.Column:
+    """The line ids in a feed address, which may name several with commas between; one null if there is none."""
+    named = F.array_distinct(F.filter(F.split(line_of(F.coalesce(url, F.lit(""))), ","), lambda line: line != ""))
+    return F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(None).cast("string")))
+
+
+def feed_outages(responses: DataFrame) -> DataFrame:
+    """Unbroken runs of failed responses per line: line_id, response_id, started_at, ended_at, polls.
+
+    A response fails if it can't be used.  ``ended_at`` is the time of the line's next usable response, null
+    while there is none.  Bodies are judged where they lie; a line's polls, put in order, are small.
+    """
+    p = _parsed(responses)
+    reason = _rejection(F.col("http_status"), F.col("body"), F.col("_v"), F.col("_lead"))
+    polls = p.select("response_id", "fetched_at", reason.isNotNull().alias("failed"), F.explode(lines_of(F.col("url"))).alias("line_id"))
+    order = Window.partitionBy("line_id").orderBy("fetched_at", "response_id")
+    usable_at = F.when(~F.col("failed"), F.col("fetched_at"))
+    following = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    told = polls.withColumns({"before": F.count(usable_at).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                              "ended_at": F.first(usable_at, ignorenulls=True).over(following)})
+    return told.where("failed").groupBy("line_id", "before").agg(
+        F.min_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"), F.min("fetched_at").alias("started_at"),
+        F.first("ended_at").alias("ended_at"), F.count("*").alias("polls")).drop("before")
+
+
 def feed_health(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) -> DataFrame:
     """Per line: polls, usable ones, each rejection reason, records sent and elements failed.
 

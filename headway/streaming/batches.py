@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from headway.functions.jsonvalues import accept_repeated_keys
-from headway.sources.tables import batch_numbers, hadoop_path, write_once
+from headway.sources.tables import batch_numbers, hadoop_path, is_written, write_once
 
 VERSION = "version"
 RETAINED_VERSIONS = 8
@@ -40,7 +40,11 @@ class Versions:
         self.written: list[int] = []
 
     def save(self, rows: DataFrame, number: int) -> None:
-        write_once(rows, f"{self.folder}/{VERSION}={number}")
+        """Write version ``number``.  Where it is there already, the rows are still gone through, as a stream's state needs that."""
+        folder = f"{self.folder}/{VERSION}={number}"
+        if is_written(rows.sparkSession, folder):
+            rows.write.format("noop").mode("overwrite").save()
+        write_once(rows, folder)
         self.written.append(number)
         while len(self.written) > RETAINED_VERSIONS:
             files, place = hadoop_path(rows.sparkSession, f"{self.folder}/{VERSION}={self.written.pop(0)}")
