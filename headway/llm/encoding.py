@@ -1,8 +1,8 @@
 """Whole-text encoding with a ``tokenizers`` vocabulary, piece by piece.
 
 A text is cut only where the vocabulary's own splitting always cuts: at a single
-space or line break between two visible characters, and between a letter and a
-closing comma or full stop.  The tokens of a text are then those of its pieces in
+space or line break between two visible characters, and between an ASCII letter and a
+closing comma or full stop (lower-casing may end other letters in an accent that joins the sign).  The tokens of a text are then those of its pieces in
 order, so each different piece is encoded once per worker and texts of any length
 need bounded memory.
 """
@@ -17,8 +17,8 @@ from itertools import chain, filterfalse
 
 from tokenizers import Tokenizer
 
-#: Pieces remembered by a worker before it starts afresh.
-REMEMBERED_PIECES = 2_000_000
+#: Characters of remembered pieces after which a worker starts afresh.
+REMEMBERED_CHARS = 16_000_000
 #: Characters of text that are split and encoded together.
 BATCH_CHARS = 1 << 20
 
@@ -48,7 +48,9 @@ def pieces(text: str) -> list[str]:
     for n, line in enumerate(_BREAK.split(text)):
         if n:
             keys.append("\n\n")
-        words = _SPACE.split(line)
+        words = line.split(" ")
+        if words != line.split():  # several spaces on end, or other white space
+            words = _SPACE.split(line)
         words[0] = "\n" + words[0]
         keys += words
     return keys
@@ -59,7 +61,7 @@ def _source(key: str) -> str:
 
 
 def _closed(key: str) -> bool:
-    return len(key) > 2 and key[-1] in ",." and key[-2].isalpha()
+    return len(key) > 2 and key[-1] in ",." and key[-2].isalpha() and key[-2].isascii()
 
 
 class PieceEncoder:
@@ -72,6 +74,7 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.keep = keep
         self.known: dict[str, object] = {}
+        self.known_chars = 0
 
     def _encode(self, keys: list[str]) -> None:
         """Encode unknown pieces in batches of about equal bytes."""
@@ -90,13 +93,15 @@ class PieceEncoder:
 
     def learn(self, group: list[list[str]]) -> None:
         """Make sure that the pieces of these texts are known."""
-        if len(self.known) > REMEMBERED_PIECES:
+        if self.known_chars > REMEMBERED_CHARS:
             self.known.clear()
+            self.known_chars = 0
         unknown = set(filterfalse(self.known.__contains__, chain.from_iterable(group)))
         closed = set(filter(_closed, unknown))
         stems = (unknown - closed) | {k[:-1] for k in closed} | {"\n,", "\n."}
         self._encode(list(filterfalse(self.known.__contains__, stems)))
         self.known.update([(k, self.known[k[:-1]] + self.known["\n" + k[-1]]) for k in closed])
+        self.known_chars += sum(map(len, chain(stems, closed)))
 
     def values(self, texts: Iterable[str]) -> Iterator[list[object]]:
         """The kept values of each text's pieces, in order; long texts come in several lists."""
@@ -110,9 +115,17 @@ class PieceEncoder:
         yield from self._known_values(group)
 
     def _known_values(self, group: list[list[str]]) -> Iterator[list[object]]:
-        self.learn(group)
-        for keys in group:
-            yield list(map(self.known.__getitem__, keys))
+        found = list(map(self._look_up, group))
+        self.learn([keys for keys, values in zip(group, found, strict=True) if values is None])
+        for keys, values in zip(group, found, strict=True):
+            yield self._look_up(keys) if values is None else values
+
+    def _look_up(self, keys: list[str]) -> list[object] | None:
+        """The values of these pieces, or None if one is unknown."""
+        try:
+            return list(map(self.known.__getitem__, keys))
+        except KeyError:
+            return None
 
 
 @lru_cache(maxsize=4)

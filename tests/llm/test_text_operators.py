@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from headway.llm import chat, language, packing, tokens, warc
+from headway.llm import chat, encoding, language, packing, tokens, warc
 
 DOCUMENTS = "doc_id long, text string, lang string, n_tokens int, length int"
 #: Texts that are hard to cut: repeated and odd white space, signs, special strings, long words.
@@ -106,3 +106,12 @@ def test_chat_reads_back_to_its_source(spark):
     digest = chat.conversation_digests(done).first()
     assert (digest["n_turns"], digest["loss_chars"]) == (len(turns), len(learned)) and sum(row["loss_chars"]) == len(learned)
     assert digest["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+
+
+def test_remembered_pieces_stay_bounded(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_CHARS", 10_000)
+    with open(vocabulary("byte_bpe_50k.json")) as file:
+        remembers = encoding.PieceEncoder(file.read(), len)
+    for i in range(40):
+        list(remembers.values([chr(0x4E00 + i) * 3_000]))
+        assert sum(map(len, remembers.known)) < 20_000
