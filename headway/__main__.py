@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from headway.plans import cycle, dashboard, raw, stages, streams
+from headway.plans import cycle, dashboard, history, raw, stages, streams
 from headway.session import build_session
 
-MODULES = (dashboard, raw, stages, streams, cycle)
+MODULES = (dashboard, raw, stages, streams, cycle, history)
 
 
 def jobs() -> dict:
