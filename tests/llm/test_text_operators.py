@@ -15,7 +15,7 @@ from headway.llm import chat, encoding, language, packing, tokens, warc
 
 DOCUMENTS = "doc_id long, text string, lang string, n_tokens int, length int"
 #: Texts that are hard to cut: repeated and odd white space, signs, special strings, long words.
-TEXTS = [None, "", " ", "\n", "One two,  three...\n\nfour  ", "it's 's <|endoftext|> x<|endoftext|>y", "É.,é ,b", "x\ty z q",
+TEXTS = [None, "", " ", "\n", "One two,  three...\n\nfour  ", "it's 's <|endoftext|> x<|endoftext|>y", "É.,é ,b", "İ, İ. aİ, ß, ǅ.", "a  b \u00a0c, d", "x\ty z q",
          "word " * 3000, "a" * 20000, "naïve café, naïve café.\nÜber alles, 'll 12 345 ,,, ."] + ["same text here."] * 3
 
 
