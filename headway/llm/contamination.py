@@ -1,17 +1,18 @@
-"""Find benchmark items in documents, reworded ones too, by the words that they share.
+"""Find benchmark items in documents, reworded ones too, by latent semantic retrieval.
 
 1. Documents are read as overlapping passages.  Of their words, only those of the
    benchmark count, weighted by how few documents have them.
-2. An item that a passage holds can lack only some of its words there, so a few of its
-   rarest words must be present.  An index of these finds every passage that may hold an item.
-3. The passage must hold enough of the item's words in the item's order (longest common
+2. A randomised singular value decomposition of all passages gives a latent space.
+   Passages near an item by their cosine there are candidates.
+3. The space holds little of very rare words, and a short item in a long passage may lie
+   far from it.  So an index of every item's rarest words adds all passages that have enough of its words.
+4. A candidate must hold enough of the item's words in the item's order (longest common
    subsequence), and they must not be common words only.  Where many are reworded, the
    item's answer, its last words, must be there.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.llm.latent import LatentSpace, learn_space, row_weights
 from headway.llm.shingles import SIGNS, word_hashes
 from headway.session import fresh_folder
 
@@ -28,6 +30,10 @@ PASSAGE_WORDS = 128
 #: Shares of an item's words found in order: enough alone, or enough with the answer.
 SAME_SHARE, REWORDED_SHARE = 0.8, 0.6
 ANSWER_WORDS = 5
+#: Least cosine of a candidate in the latent space, and the share of words in order that one with the answer needs.
+LEAST_COSINE, NEAR_SHARE = 0.3, 0.4
+#: The words of a shorter item must be too rare to be together by chance.
+FEW_WORDS = 8
 #: Least share of an item's weight that the words found must have; common words alone have less.
 WEIGHT_SHARE = 1 / 3
 #: An item's words count as together within so many times its length.
@@ -135,7 +141,10 @@ class Index:
 
     def __init__(self, benchmark: Benchmark, have: np.ndarray, n_documents: int):
         self.parts = benchmark.parts
+        self.by_chance = np.log(n_documents) if n_documents else 0.0
+        self.answers = np.array([np.resize(p[-ANSWER_WORDS:], ANSWER_WORDS) for p in self.parts])
         self.weights = np.log((1 + n_documents) / (1 + np.minimum(have, n_documents)))
+        self.telling = np.array([self.weights[np.unique(a)].sum() for a in self.answers]) >= self.by_chance
         self.lengths = np.array([len(p) for p in self.parts])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.words = np.concatenate(self.parts)
@@ -174,23 +183,53 @@ class Index:
             found += zip(there[enough].tolist(), own[enough].tolist(), strict=True)
         return found
 
-    def found_share(self, part: np.ndarray, numbers: np.ndarray) -> float:
-        """The share of a part's words that a passage holds in order; 0 where that isn't enough."""
+    def with_answer(self, rows: np.ndarray, passage: np.ndarray, part: np.ndarray) -> list[tuple[int, int]]:
+        """Those of the given pairs whose passage has all words of the part's answer, unless they are common words."""
+        passage, part = passage[self.telling[part]], part[self.telling[part]]
+        size = len(self.weights)
+        present = np.unique(np.arange(len(rows))[:, None] * size + rows)
+        sought = passage[:, None] * size + self.answers[part]
+        has = present[np.minimum(np.searchsorted(present, sought), len(present) - 1)] == sought
+        whole = has.all(axis=1)
+        return list(zip(passage[whole].tolist(), part[whole].tolist(), strict=True))
+
+    def found_share(self, part: np.ndarray, numbers: np.ndarray, reworded: float = REWORDED_SHARE) -> float:
+        """The share of a part's words that a passage holds in order; 0 where that isn't enough.
+
+        ``reworded`` is enough where the answer is there too.
+        """
         width, best = SPREAD * len(part), 0.0
         for start in range(0, max(1, len(numbers) - width // 2), width // 2):
             near = numbers[start:start + width]
             share = words_in_order(part, near) / len(part)
             answer = part[-ANSWER_WORDS:]
-            same = share >= SAME_SHARE or share >= REWORDED_SHARE and words_in_order(answer, near) == len(answer)
-            if same and self.weights[part[np.isin(part, near)]].sum() >= WEIGHT_SHARE * self.weights[part].sum():
-                best = max(best, share)
+            if share >= SAME_SHARE or share >= reworded and words_in_order(answer, near) == len(answer):
+                found = part[np.isin(part, near)]
+                telling = len(part) >= FEW_WORDS or self.weights[np.unique(found)].sum() >= self.by_chance
+                if telling and self.weights[found].sum() >= WEIGHT_SHARE * self.weights[part].sum():
+                    best = max(best, share)
         return best
 
-    def cosine(self, part: np.ndarray, numbers: np.ndarray) -> float:
-        """The cosine between the weighted words of a part and of a passage."""
-        a, b = ({w: n * self.weights[w] for w, n in Counter(x[x > 0].tolist()).items()} for x in (part, numbers))
-        size = np.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
-        return float(sum(v * b.get(w, 0.0) for w, v in a.items()) / size) if size else 0.0
+
+def batch_passages(benchmark: Benchmark, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield the passages of a batch of texts that have words of the benchmark: owner, start and a row of numbers for each."""
+    own, owners, size = [], [], 0
+    for n, text in enumerate(texts, 1):
+        numbers = benchmark.numbers(text.as_py() or "")
+        if numbers.any():
+            own.append(numbers)
+            owners.append(n - 1)
+            size += len(numbers)
+        if own and (size >= TOGETHER * PASSAGE_WORDS // 2 or n == len(texts)):
+            for owner, start, rows in passages(own):
+                yield np.array(owners)[owner], start, rows
+            own, owners, size = [], [], 0
+
+
+def passage_space(documents: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> LatentSpace:
+    """The latent space of all passages of the documents."""
+    sent = documents.sparkSession.sparkContext.broadcast(benchmark)
+    return learn_space(documents.select("text"), lambda batch: (rows for _, _, rows in batch_passages(sent.value, batch.column("text"))), weights)
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -198,7 +237,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     Takes documents (doc_id, text) and benchmark (item_id, text).  Returns a row per
     document and item: doc_id, item_id, start (the word where the best passage begins),
-    cosine (of the weighted words) and found_share (of the item's words, in order).  An
+    cosine (in the latent space) and found_share (of the item's words, in order).  An
     item of more than half a passage is found by any of its parts.  Null and empty texts
     match nothing; without documents or items the result is empty.
     """
@@ -210,29 +249,29 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     item_type = benchmark.select("item_id").limit(0).toArrow().schema.field("item_id").type
 
     def search(batches):
-        items, index = sent.value
+        items, index, space, aims = sent.value
         for batch in batches:
-            ids, rows, texts, owners, size = batch.column("doc_id"), [], [], [], 0
-            for n, text in enumerate(batch.column("text"), 1):
-                numbers = items.numbers(text.as_py() or "")
-                if numbers.any():
-                    texts.append(numbers)
-                    owners.append(n - 1)
-                    size += len(numbers)
-                if texts and (size >= TOGETHER * PASSAGE_WORDS // 2 or n == len(ids)):
-                    for owner, start, words in passages(texts):
-                        for at, part in index.candidates(words):
-                            share = index.found_share(index.parts[part], words[at])
-                            if share:
-                                rows.append((owners[owner[at]], items.items[part], start[at], index.cosine(index.parts[part], words[at]), share))
-                    texts, owners, size = [], [], 0
+            rows = []
+            for owner, start, words in batch_passages(items, batch.column("text")):
+                cosines = space.place(words) @ aims.T
+                near = dict.fromkeys(index.with_answer(words, *np.nonzero(cosines >= LEAST_COSINE)), NEAR_SHARE)
+                for (at, part), reworded in (dict.fromkeys(index.candidates(words), REWORDED_SHARE) | near).items():
+                    share = index.found_share(index.parts[part], words[at], reworded)
+                    if share:
+                        rows.append((owner[at], items.items[part], start[at], float(cosines[at, part]), share))
             at, *columns = zip(*rows, strict=True) if rows else ([],) * 5
             kinds = (item_type, pa.int64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(at, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at, pa.int64())),
+                                              *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
                                              ["doc_id", "item_id", "start", "cosine", "found_share"])
 
     for known in Benchmark.blocks(benchmark):
-        sent = spark.sparkContext.broadcast((known, Index(known, word_frequencies(documents, known), n_documents)))
+        have = word_frequencies(documents, known)
+        space = passage_space(documents, known, row_weights(have, n_documents))
+        laid = np.zeros((len(known.parts), PASSAGE_WORDS // 2), np.int32)
+        for row, part in zip(laid, known.parts, strict=True):
+            row[:len(part)] = part
+        sent = spark.sparkContext.broadcast((known, Index(known, have, n_documents), space, space.place(laid)))
         documents.select("doc_id", "text").mapInArrow(search, schema).write.mode("append").parquet(folder)
         sent.destroy()
     best = F.max_by(F.struct("start", "cosine", "found_share"), F.struct("found_share", "cosine", -F.col("start")))

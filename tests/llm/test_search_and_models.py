@@ -84,6 +84,22 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert contamination.find_benchmark_items(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_an_item_with_half_of_its_words_replaced_is_found(spark):
+    item = prose(40)
+    changed = [w if i % 2 or i >= 35 else "instead" for i, w in enumerate(item)]
+    texts = [" ".join(prose(200)) for _ in range(40)] + [" ".join(prose(20) + changed + prose(60))]
+    others = [" ".join(prose(40)) for _ in range(5)]
+    benchmark = spark.createDataFrame(list(enumerate([" ".join(item), *others])), "item_id long, text string")
+    found = contamination.find_benchmark_items(frame(spark, texts), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(40, 0)] and found[0]["found_share"] < contamination.REWORDED_SHARE
+
+
+def test_an_item_of_few_common_words_is_in_no_document(spark):
+    texts = [" ".join(["the", *prose(30), "and"]) for _ in range(20)]
+    benchmark = spark.createDataFrame([(0, "the"), (1, "The and")], "item_id long, text string")
+    assert contamination.find_benchmark_items(frame(spark, texts), benchmark).count() == 0
+
+
 def test_every_short_item_of_a_large_benchmark_is_found(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     texts = [(r["doc_id"], r["text"].split()) for r in documents.where("text IS NOT NULL").orderBy("doc_id").collect()]
