@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from headway.llm.sampling import labelled_sample
 
-#: Labelled documents that the network learns from, and chunks taken of each.
+#: Labelled documents that the network learns from, and the most characters that these have together.
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_CHUNKS = 8
+SAMPLE_CHARS = 24_000_000
+#: Chunks of each document that one epoch reads, each time at other places.
+EPOCH_CHUNKS = 8
 HALF_CHUNK = 128
 #: Bytes that a filter sees, bytes between its places, and filters.
 WIDTH, STEP, FILTERS, HIDDEN = 8, 2, 48, 16
@@ -28,15 +30,16 @@ SLICE_BYTES = 1 << 16
 
 
 def _byte_codes() -> np.ndarray:
-    """What a filter sees of a byte: its kind, and a fixed random code that tells letters apart."""
-    codes = np.zeros((256, 10), np.float32)
-    letters = np.random.default_rng(3).choice([-1.0, 1.0], (26, 5))
+    """What a filter sees of a byte: its kind, and a code of its own that a letter's two cases share.
+
+    Only the zeros behind a text have no code.
+    """
+    codes = np.zeros((256, 14), np.float32)
     for byte in range(1, 256):
-        char = chr(byte)
-        kinds = (char == " ", char == "\n", byte > 127, byte < 128 and char.isupper(), not char.isalnum() and byte > 32)
-        codes[byte, :5] = kinds
-        if byte < 128 and char.isalpha():
-            codes[byte, 5:] = letters[ord(char.lower()) - 97]
+        char = chr(byte) if byte < 128 else "é"
+        codes[byte, :6] = char == " ", char == "\n", byte > 127, char.isupper(), char.isdigit(), not char.isalnum() and byte > 32
+        own = ord(char.lower()) if byte < 128 else byte
+        codes[byte, 6:] = [(own >> bit & 1) - 0.5 for bit in range(8)]
     return codes
 
 
@@ -74,11 +77,12 @@ class ByteNetwork:
         _, _, inner, inner_bias, out, out_bias = self.weights
         return np.maximum(np.maximum(pooled, 0) @ inner + inner_bias, 0) @ out + out_bias
 
-    def learn(self, chunks: np.ndarray, labels: np.ndarray, weights: np.ndarray, epochs: int, seed: int = 0) -> None:
-        """Adam on the logistic loss over chunks (rows of bytes)."""
+    def learn(self, texts: SampledTexts, epochs: int, seed: int = 0) -> None:
+        """Adam on the logistic loss over chunks of the texts."""
         order, rates = np.random.default_rng(seed), (0.9, 0.99)
         first, second, step = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights], 0
         for epoch in range(epochs):
+            chunks, labels, weights = texts.chunks(order)
             for rows in np.array_split(order.permutation(len(chunks)), max(1, len(chunks) // 128)):
                 step += 1
                 rate = 0.01 * (1 - epoch / epochs) * np.sqrt(1 - rates[1]**step) / (1 - rates[0]**step)
@@ -114,6 +118,10 @@ class ByteNetwork:
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """One probability per text."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.mean_logits(texts) + self.shift, -30, 30)))
+
+    def mean_logits(self, texts: list[bytes]) -> np.ndarray:
+        """The mean logit of each whole text's chunks, as far as it counts."""
         halves = np.array([max(1, -(-len(t) // HALF_CHUNK)) for t in texts])
         data = np.frombuffer(b"".join(t.ljust(n * HALF_CHUNK, b"\0") for t, n in zip(texts, halves, strict=True))
                              + bytes(WIDTH - STEP), np.uint8)
@@ -129,45 +137,43 @@ class ByteNetwork:
         owner = np.repeat(np.arange(len(texts)), halves)[counted]
         total = np.bincount(owner, self.logits(chunks[counted]), len(texts))
         mean = total / np.bincount(owner, minlength=len(texts))
-        mean *= _evidence(np.array([len(t) for t in texts]))
-        return 1 / (1 + np.exp(-np.clip(self.slope * mean + self.shift, -30, 30)))
+        return mean * _evidence(np.array([len(t) for t in texts]))
 
 
-def sample_chunks(sample: DataFrame, chunks: int = SAMPLE_CHUNKS) -> pd.DataFrame:
-    """Chunks of the sampled documents (doc_id, text, label), evenly spread over each text."""
-    size = 2 * HALF_CHUNK + WIDTH - STEP
-    fields = pa.schema([("owner", pa.string()), ("n_bytes", pa.int64()), ("chunk", pa.binary()), ("label", pa.int32())])
+class SampledTexts:
+    """Whole texts on end, each followed by a chunk of zeros."""
 
-    def cut(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, text, label in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "label")), strict=True):
-                data = text.encode()
-                starts = np.linspace(0, max(0, len(data) - 2 * HALF_CHUNK), min(chunks, 1 + len(data) // HALF_CHUNK))
-                rows += [(str(doc_id), len(data), data[s:s + size].ljust(size, b"\0"), label) for s in starts.astype(int)]
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=fields.names), fields, preserve_index=False)
+    def __init__(self, texts: list[bytes], labels: np.ndarray):
+        size = 2 * HALF_CHUNK + WIDTH - STEP
+        self.lengths = np.array([len(t) for t in texts])
+        self.begins = np.cumsum(self.lengths + size) - self.lengths - size
+        self.windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(t + bytes(size) for t in texts), np.uint8), size)
+        good = min(max(labels.mean(), 0.01), 0.99)
+        self.labels, self.weights = labels, np.where(labels > 0, 0.5 / good, 0.5 / (1 - good)).astype(np.float32)
 
-    return sample.mapInArrow(cut, "owner string, n_bytes long, chunk binary, label int").orderBy("owner", "chunk").toPandas()
+    def chunks(self, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Chunks from all over every text, elsewhere at each call, with their labels and weights."""
+        n = np.minimum(EPOCH_CHUNKS, 1 + self.lengths // HALF_CHUNK)
+        owner = np.repeat(np.arange(len(n)), n)
+        place = (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + draw.random(len(owner))) / n[owner]
+        starts = self.begins[owner] + (place * np.maximum(0, self.lengths[owner] - 2 * HALF_CHUNK + 1)).astype(int)
+        return self.windows[starts], self.labels[owner], self.weights[owner]
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteNetwork | None:
-    """Train the network on a bounded sample of labelled documents (labels: doc_id, label 0 or 1).
+    """Train the network on the whole texts of a bounded sample of labelled documents (labels: doc_id, label 0 or 1).
 
     Either class weighs as much as the other in training; the probability is then
     fitted to the labels as they are.  None where no row has a text and a label.
     """
-    sample = sample_chunks(labelled_sample(documents, labels, SAMPLE_DOCUMENTS))
+    sample = (labelled_sample(documents, labels, SAMPLE_DOCUMENTS, SAMPLE_CHARS)
+              .select(F.encode("text", "UTF-8").alias("text"), "label").orderBy(F.xxhash64("text"), "label").toPandas())
     if sample.empty:
         return None
-    chunks = np.frombuffer(b"".join(sample["chunk"]), np.uint8).reshape(len(sample), -1)
-    labels = sample["label"].to_numpy(np.float32)
-    good = min(max(labels.mean(), 0.01), 0.99)
+    texts, labels = [bytes(t) for t in sample["text"]], sample["label"].to_numpy(np.float32)
     network = ByteNetwork()
-    network.learn(chunks, labels, np.where(labels > 0, 0.5 / good, 0.5 / (1 - good)).astype(np.float32), EPOCHS)
-    pooled = np.concatenate([(_windows(part) @ network.weights[0]).max(axis=1) + network.weights[1]
-                             for part in np.array_split(chunks, -(-len(chunks) // 256))])
-    texts = sample.assign(logit=network.logits(pooled)).groupby("owner").agg({"logit": "mean", "label": "first", "n_bytes": "first"})
-    network.calibrate(texts["logit"].to_numpy() * _evidence(texts["n_bytes"].to_numpy()), texts["label"].to_numpy(float))
+    network.learn(SampledTexts(texts, labels), EPOCHS)
+    network.calibrate(np.concatenate([network.mean_logits(texts[i:i + 64]) for i in range(0, len(texts), 64)]), labels.astype(float))
     return network
 
 

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from headway.llm.sampling import labelled_sample
 
-#: Labelled documents that the machine learns from, and characters taken of each.
+#: Labelled documents that the machine learns from, and the most characters that these have together.
 SAMPLE_DOCUMENTS = 2500
-SAMPLE_CHARS = 4000
+SAMPLE_CHARS = 16_000_000
 LANDMARKS = 160
 #: Weight of each further character that a subsequence spans, and the widest span.
 DECAY, SPAN = 0.6, 7
@@ -48,8 +48,10 @@ _SENTENCE = re.compile(r"(?<=[.!?])\s|\n")
 _SIGNS = re.compile(r"[\W_]+")
 
 
-#: 1 to 26 for letters, 27 and 28 for a word's edges, 29 to 39 for all other characters.
-_SYMBOL_OF = bytes(b - 96 if 97 <= b <= 122 else 29 + b % 11 for b in range(256))
+#: 1 to 26 for letters, 27 and 28 for a word's edges, 29 to 39 for other Latin characters.
+_SYMBOL_OF = np.array([b - 96 if 97 <= b <= 122 else 29 + b % 11 for b in range(256)], np.int32)
+#: Letters of other scripts take turns with all symbols but the edges, so an alphabet's letters differ.
+_OTHER_SYMBOLS = np.array([*range(1, 27), *range(29, SYMBOLS)], np.int32)
 
 
 def word_sentences(text: str) -> list[set[str]]:
@@ -73,9 +75,10 @@ def _by_length(words: list[str]):
     lengths = np.array([len(w) for w in words])
     for n in np.unique(lengths):
         at = np.flatnonzero(lengths == n)
-        inner = "".join(words[i] for i in at).encode("latin-1", "replace").translate(_SYMBOL_OF)
+        points = np.frombuffer("".join(words[i] for i in at).encode("utf-32-le", "replace"), np.uint32)
+        inner = np.where(points < 256, _SYMBOL_OF[np.minimum(points, 255)], _OTHER_SYMBOLS[points % len(_OTHER_SYMBOLS)])
         symbols = np.full((len(at), n + 2), 27, np.int32)
-        symbols[:, 1:-1] = np.frombuffer(inner, np.uint8).reshape(len(at), n)
+        symbols[:, 1:-1] = inner.reshape(len(at), n)
         symbols[:, -1] = 28
         yield at, symbols
 
@@ -186,52 +189,92 @@ def _landmarks(words: Counter, toxic: Counter) -> list[str]:
     return tied + [rest[i] for i in sorted(drawn)]
 
 
-def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
-    """Learn from texts of either label; None unless both occur."""
-    if len(set(labels.tolist())) < 2:
+def _in_parts(batches, size: int = BATCH_CHARS // 4):
+    """Yield (texts, labels) of about ``size`` characters each."""
+    for batch in batches:
+        texts, labels, start, total = batch.column("text").to_pylist(), batch.column("label").to_pylist(), 0, 0
+        for end, text in enumerate(texts, 1):
+            total += len(text)
+            if total >= size or end == len(texts):
+                yield texts[start:end], labels[start:end]
+                start, total = end, 0
+
+
+def _word_counts(sample: DataFrame) -> tuple[Counter, Counter]:
+    """In how many documents each word is, and in how many toxic ones."""
+    def read(batches):
+        for texts, labels in _in_parts(batches):
+            own = [{p for said in word_sentences(t) for w in said for p in _stretches(w) if len(p) > 2} for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array([w for words in own for w in words], pa.string()),
+                                              pa.array([y for words, y in zip(own, labels, strict=True) for _ in words], pa.int32())], ["word", "toxic"])
+
+    rows = sample.mapInArrow(read, "word string, toxic int").groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
+    return Counter({r["word"]: r["n"] for r in rows}), Counter({r["word"]: r["toxic"] for r in rows})
+
+
+def _sentence_coordinates(sample: DataFrame, landmarks: list[str], to_coordinates: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every sentence of the sample in the landmarks' coordinates and a 1, its label and the number of its document."""
+    def place(batches):
+        table = _landmark_table(landmarks)
+        for texts, labels in _in_parts(batches):
+            index: dict[str, int] = {}
+            said = [[[index.setdefault(p, len(index)) for w in words for p in _stretches(w)] for words in word_sentences(t)] for t in texts]
+            known, packed = similarities(list(index), table) @ to_coordinates, []
+            for sentences in said:
+                x = np.ones((len(sentences), known.shape[1] + 1), np.float32)
+                for row, own in zip(x, sentences, strict=True):
+                    row[:-1] = known[own].sum(axis=0)
+                packed.append(x.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), pa.array(labels, pa.int32())], ["x", "label"])
+
+    rows = sample.mapInArrow(place, "x binary, label int").orderBy("label", F.xxhash64("x")).toArrow()
+    x = [np.frombuffer(r.as_buffer(), np.float32).reshape(-1, to_coordinates.shape[1] + 1) for r in rows["x"]]
+    sizes = [len(own) for own in x]
+    return np.concatenate(x), np.repeat(rows["label"].to_numpy(), sizes), np.repeat(np.arange(len(x)), sizes)
+
+
+def fit(sample: DataFrame) -> ToxicityModel | None:
+    """Learn from texts of either label (text, label 0 or 1); None unless both occur.
+
+    Tasks read the texts; the driver holds their sentences' coordinates.
+    """
+    if sample.select("label").distinct().count() < 2:
         return None
-    index: dict[str, int] = {}
-    sentences, owners, words, toxic = [], [], Counter(), Counter()
-    for n, text in enumerate(texts):
-        own = set()
-        for said in word_sentences(text):
-            parts = [index.setdefault(p, len(index)) for w in said for p in _stretches(w)]
-            sentences.append(np.array(parts, np.int32))
-            owners.append(n)
-            own.update(parts)
-        words.update(own)
-        toxic.update(own if labels[n] else ())
-    spelled = list(index)
-    words, toxic = (Counter({spelled[i]: n for i, n in counts.items()}) for counts in (words, toxic))
-    landmarks = _landmarks(words, toxic)
+    landmarks = _landmarks(*_word_counts(sample))
     if not landmarks:
         return None
     table = _landmark_table(landmarks)
     values, vectors = np.linalg.eigh(similarities(landmarks, table).astype(np.float64))
     strong = values > 1e-3 * values.max()
-    to_coordinates = vectors[:, strong] / np.sqrt(values[strong])
-    owners = np.array(owners)
-    x = np.ones((len(sentences), to_coordinates.shape[1] + 1), np.float32)
-    x[:, :-1] = 0
-    for first in range(0, len(spelled), 1 << 14):  # likewise for the words' coordinates
-        part = similarities(spelled[first:first + (1 << 14)], table) @ to_coordinates.astype(np.float32)
-        for n, own in enumerate(sentences):
-            own = own[(own >= first) & (own < first + len(part))]
-            if len(own):
-                x[n, :-1] += part[own - first].sum(axis=0)
-    y = np.where(labels[owners] > 0, 1.0, -1.0)
+    to_coordinates = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
+    x, labels, owners = _sentence_coordinates(sample, landmarks, to_coordinates)
+    y = np.where(labels > 0, 1.0, -1.0)
     kept = np.ones(len(y), bool)
     for _ in range(3):
         balance = np.where(y > 0, 0.5 / max(1, (kept & (y > 0)).sum()), 0.5 / max(1, (kept & (y < 0)).sum()))
-        w = _machine(x[kept], y[kept], balance[kept] * 2000)
+        w = _machine(x, y, np.where(kept, balance * 2000, 0))
         order = pd.Series(x @ w).groupby(owners).rank(ascending=False, method="first").to_numpy()
         kept = (y < 0) | (order <= WORST_SENTENCES)
-    model = ToxicityModel(table, (to_coordinates @ w[:-1]).astype(np.float32), float(w[-1]), np.zeros(3))
-    model.line = _log_odds(model.features(texts), labels)
-    model.known.clear()
+    del x
+    model = ToxicityModel(table, to_coordinates @ w[:-1].astype(np.float32), float(w[-1]), np.zeros(3))
+    model.line = _log_odds(*_text_features(sample, model))
     return model
 
 
+def _text_features(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The features of every whole text of the sample, and its label."""
+    sent = sample.sparkSession.sparkContext.broadcast(model)
+
+    def read(batches):
+        for texts, labels in _in_parts(batches):
+            found = sent.value.features(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T] + [pa.array(labels, pa.int32())], ["worst", "mean", "one", "label"])
+
+    rows = sample.mapInArrow(read, "worst double, mean double, one double, label int").orderBy("label", "worst", "mean").toPandas()
+    sent.destroy()
+    return rows[["worst", "mean", "one"]].to_numpy(), rows["label"].to_numpy()
+
+
 def _log_odds(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     line = np.zeros(x.shape[1])
     for _ in range(30):
@@ -242,13 +285,11 @@ def _log_odds(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Learn from a bounded sample of labelled documents (labels: doc_id, label 0 or 1).
+    """Learn from the whole texts of a bounded sample of labelled documents (labels: doc_id, label 0 or 1).
 
     None where either label is missing.
     """
-    sample = (labelled_sample(documents, labels, SAMPLE_DOCUMENTS)
-              .select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label").orderBy("doc_id").toPandas())
-    return fit(sample["text"].tolist(), sample["label"].to_numpy())
+    return fit(labelled_sample(documents, labels, SAMPLE_DOCUMENTS, SAMPLE_CHARS))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None, threshold: float = 0.7) -> DataFrame:

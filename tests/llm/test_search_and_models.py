@@ -163,3 +163,25 @@ def test_quality_on_held_out_texts(spark):
     assert np.mean([got[i]["predicted"] == (i % 3 > 0) for i in range(300, 400)]) > 0.95
     assert got[402]["predicted"] == 0 and got[400]["score"] == got[401]["score"]
     assert quality.learn_quality(frame(spark, texts), labels.limit(0)) is None
+
+
+def test_insults_far_into_a_text_and_in_another_script_are_learned(spark):
+    # Made-up texts; the mild insults stand for worse ones.
+    insults, letters = ["болван", "негодяй"], list("авеиклмнорст")
+
+    def text(toxic: bool) -> str:
+        start = ". ".join(" ".join(prose(12)) for _ in range(90))
+        end = ["".join(DRAW.choice(letters, 6)) for _ in range(60)]
+        for at in DRAW.integers(0, 60, 5) if toxic else ():
+            end[at] = str(DRAW.choice(insults))
+        return start + ". " + " ".join(end) + "."
+
+    texts = [text(i % 2 == 0) for i in range(240)]
+    assert min(t.index("болван") for t in texts if "болван" in t) > 4000
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(180)], "doc_id long, label int")
+    got = toxicity.score_toxicity(frame(spark, texts), toxicity.learn_toxicity(frame(spark, texts), labels)).collect()
+    assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in got if r["doc_id"] >= 180]) > 0.9
+
+
+def test_the_network_tells_all_bytes_apart():
+    assert len(np.unique(quality.CODES, axis=0)) == 256 and not quality.CODES[0].any()
