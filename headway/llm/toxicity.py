@@ -15,16 +15,15 @@ toxic document as positive ones.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.sampling import labelled_sample
+from headway.session import fresh_folder
 
 #: Labelled documents that the machine learns from, and the most characters that these have together.
 SAMPLE_DOCUMENTS = 2500
@@ -123,19 +122,23 @@ def _landmark_table(words: list[str]) -> np.ndarray:
     return table
 
 
-def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 12) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss, by Newton's method."""
-    hold = np.eye(x.shape[1])
-    hold[-1, -1] = 1e-3
-    w = np.zeros(x.shape[1])
+def _machine(sentences: DataFrame, start: np.ndarray, judge: np.ndarray | None, rounds: int = 12) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss, by Newton's method.
+
+    Either label weighs as much as the other.  With a ``judge``, only the sentences of a toxic
+    document that these weights find worst count.
+    """
+    w = start
     for _ in range(rounds):
-        squares, sums = hold.copy(), np.zeros(x.shape[1])
-        for first in range(0, len(x), 4096):  # in parts, to hold no second copy of x
-            own, sign, c = (part[first:first + 4096] for part in (x, y, cost))
-            active = sign * (own @ w) < 1
-            near = own[active].astype(np.float64)
-            squares += (near * c[active, None]).T @ near
-            sums += near.T @ (c * sign)[active]
+        squares, sums = np.eye(len(w)), np.zeros(len(w))
+        squares[-1, -1] = 1e-3
+        found = _active_sums(sentences, w, judge).collect()
+        for label, sign in ((0, -1), (1, 1)):
+            own = [r for r in found if r["label"] == label]
+            cost = 1000 / max(1, sum(r["n"] for r in own))
+            for r in own:
+                squares += cost * np.frombuffer(r["squares"]).reshape(squares.shape)
+                sums += sign * cost * np.frombuffer(r["sums"])
         new = np.linalg.solve(squares, sums)
         if np.abs(new - w).max() < 1e-6:
             break
@@ -143,6 +146,29 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 12) -
     return w
 
 
+def _active_sums(sentences: DataFrame, w: np.ndarray, judge: np.ndarray | None) -> DataFrame:
+    """For each task and label: the sentences that count, and the sums over those that ``w`` doesn't yet tell clearly."""
+    def add(batches):
+        for batch in batches:
+            said = {0: [], 1: []}
+            for x, label in zip(batch.column("x"), batch.column("label").to_pylist(), strict=True):
+                own = np.frombuffer(x.as_buffer(), np.float32).reshape(-1, len(w))
+                if label and judge is not None:
+                    own = own[np.argsort(-(own @ judge), kind="stable")[:WORST_SENTENCES]]
+                said[int(label > 0)].append(own)
+            rows = []
+            for label, parts in said.items():
+                squares, sums = np.zeros((len(w), len(w))), np.zeros(len(w))
+                for own in np.array_split(np.concatenate(parts), 1 + sum(map(len, parts)) // 4096) if parts else []:
+                    near = own[(own @ w) * (1 if label else -1) < 1].astype(np.float64)
+                    squares += near.T @ near
+                    sums += near.sum(axis=0)
+                rows.append({"label": label, "n": sum(map(len, parts)), "squares": squares.tobytes(), "sums": sums.tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"label": pa.int32(), "n": pa.int64(), "squares": pa.binary(), "sums": pa.binary()}))
+
+    return sentences.mapInArrow(add, "label int, n long, squares binary, sums binary")
+
+
 @dataclass
 class ToxicityModel:
     """Weights of subsequences, of a sentence as such, and from a text's worst sentences to its log-odds."""
@@ -180,15 +206,6 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.line, -30, 30)))
 
 
-def _landmarks(words: Counter, toxic: Counter) -> list[str]:
-    """Half of the landmarks are the words most tied to toxic documents, half are drawn from all."""
-    usual = {w: n for w, n in words.items() if 2 < len(w) <= WORD_CHARS}
-    tied = sorted(usual, key=lambda w: (-(toxic[w] - usual[w] / 2) * toxic[w] / (usual[w] + 2), w))[:LANDMARKS // 2]
-    rest = sorted(usual.keys() - set(tied))
-    drawn = np.random.default_rng(5).permutation(len(rest))[:LANDMARKS - len(tied)]
-    return tied + [rest[i] for i in sorted(drawn)]
-
-
 def _in_parts(batches, size: int = BATCH_CHARS // 4):
     """Yield (texts, labels) of about ``size`` characters each."""
     for batch in batches:
@@ -200,20 +217,26 @@ def _in_parts(batches, size: int = BATCH_CHARS // 4):
                 start, total = end, 0
 
 
-def _word_counts(sample: DataFrame) -> tuple[Counter, Counter]:
-    """In how many documents each word is, and in how many toxic ones."""
+def _landmarks(sample: DataFrame) -> list[str]:
+    """Half of the landmarks are the words most tied to toxic documents, half are drawn from all."""
     def read(batches):
         for texts, labels in _in_parts(batches):
             own = [{p for said in word_sentences(t) for w in said for p in _stretches(w) if len(p) > 2} for t in texts]
             yield pa.RecordBatch.from_arrays([pa.array([w for words in own for w in words], pa.string()),
                                               pa.array([y for words, y in zip(own, labels, strict=True) for _ in words], pa.int32())], ["word", "toxic"])
 
-    rows = sample.mapInArrow(read, "word string, toxic int").groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
-    return Counter({r["word"]: r["n"] for r in rows}), Counter({r["word"]: r["toxic"] for r in rows})
+    folder = fresh_folder(sample.sparkSession, "labelled-words")
+    (sample.mapInArrow(read, "word string, toxic int").groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+     .write.parquet(folder))
+    words = sample.sparkSession.read.parquet(folder)
+    tie = (F.col("toxic") - F.col("n") / 2) * F.col("toxic") / (F.col("n") + 2)
+    tied = [r["word"] for r in words.orderBy(tie.desc(), "word").limit(LANDMARKS // 2).collect()]
+    drawn = [r["word"] for r in words.orderBy(F.xxhash64("word"), "word").limit(LANDMARKS).collect()]
+    return tied + [w for w in drawn if w not in tied][:LANDMARKS - len(tied)]
 
 
-def _sentence_coordinates(sample: DataFrame, landmarks: list[str], to_coordinates: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Every sentence of the sample in the landmarks' coordinates and a 1, its label and the number of its document."""
+def _sentence_coordinates(sample: DataFrame, landmarks: list[str], to_coordinates: np.ndarray) -> DataFrame:
+    """Each text's label and its sentences (x) in the landmarks' coordinates and a 1, stored for the rounds of learning."""
     def place(batches):
         table = _landmark_table(landmarks)
         for texts, labels in _in_parts(batches):
@@ -227,35 +250,29 @@ def _sentence_coordinates(sample: DataFrame, landmarks: list[str], to_coordinate
                 packed.append(x.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), pa.array(labels, pa.int32())], ["x", "label"])
 
-    rows = sample.mapInArrow(place, "x binary, label int").orderBy("label", F.xxhash64("x")).toArrow()
-    x = [np.frombuffer(r.as_buffer(), np.float32).reshape(-1, to_coordinates.shape[1] + 1) for r in rows["x"]]
-    sizes = [len(own) for own in x]
-    return np.concatenate(x), np.repeat(rows["label"].to_numpy(), sizes), np.repeat(np.arange(len(x)), sizes)
+    folder = fresh_folder(sample.sparkSession, "labelled-sentences")
+    sample.mapInArrow(place, "x binary, label int").write.parquet(folder)
+    return sample.sparkSession.read.parquet(folder)
 
 
 def fit(sample: DataFrame) -> ToxicityModel | None:
     """Learn from texts of either label (text, label 0 or 1); None unless both occur.
 
-    Tasks read the texts; the driver holds their sentences' coordinates.
+    Tasks read the texts and sum up what each round of learning needs; the driver holds sums only.
     """
     if sample.select("label").distinct().count() < 2:
         return None
-    landmarks = _landmarks(*_word_counts(sample))
+    landmarks = _landmarks(sample)
     if not landmarks:
         return None
     table = _landmark_table(landmarks)
     values, vectors = np.linalg.eigh(similarities(landmarks, table).astype(np.float64))
     strong = values > 1e-3 * values.max()
     to_coordinates = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
-    x, labels, owners = _sentence_coordinates(sample, landmarks, to_coordinates)
-    y = np.where(labels > 0, 1.0, -1.0)
-    kept = np.ones(len(y), bool)
-    for _ in range(3):
-        balance = np.where(y > 0, 0.5 / max(1, (kept & (y > 0)).sum()), 0.5 / max(1, (kept & (y < 0)).sum()))
-        w = _machine(x, y, np.where(kept, balance * 2000, 0))
-        order = pd.Series(x @ w).groupby(owners).rank(ascending=False, method="first").to_numpy()
-        kept = (y < 0) | (order <= WORST_SENTENCES)
-    del x
+    sentences = _sentence_coordinates(sample, landmarks, to_coordinates)
+    w = _machine(sentences, np.zeros(to_coordinates.shape[1] + 1), None)
+    for _ in range(2):
+        w = _machine(sentences, w, w)
     model = ToxicityModel(table, to_coordinates @ w[:-1].astype(np.float32), float(w[-1]), np.zeros(3))
     model.line = _log_odds(*_text_features(sample, model))
     return model
@@ -270,7 +287,7 @@ def _text_features(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray,
             found = sent.value.features(texts)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T] + [pa.array(labels, pa.int32())], ["worst", "mean", "one", "label"])
 
-    rows = sample.mapInArrow(read, "worst double, mean double, one double, label int").orderBy("label", "worst", "mean").toPandas()
+    rows = sample.mapInArrow(read, "worst double, mean double, one double, label int").toPandas().sort_values(["label", "worst", "mean"])
     sent.destroy()
     return rows[["worst", "mean", "one"]].to_numpy(), rows["label"].to_numpy()
 
