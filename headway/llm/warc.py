@@ -249,7 +249,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the
     smallest page_id is the response and the others revisit it.  A null html is an
-    empty payload.  Returns page_id, payload_bytes, payload_digest, record_type and
+    empty payload; a repeated row is archived each time.  Returns page_id, payload_bytes, payload_digest, record_type and
     refers_to; unreadable bytes are left out here and listed by ``read_archives``.
     """
     spark = pages.sparkSession
@@ -257,8 +257,8 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     digests = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.sha1(payload).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
     revisits = (digests.join(firsts, "digest").where(F.col("page_id") != F.col("refers_to"))
-                .select("page_id", "refers_to"))
-    records = pages.select("page_id", "url", payload.alias("payload")).join(revisits, "page_id", "left").select(
+                .dropDuplicates(["page_id", "digest"]))
+    records = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest")).join(revisits, ["page_id", "digest"], "left").select(
         F.col("page_id").cast("string").alias("record_id"), F.col("url").alias("uri"), "payload",
         F.col("refers_to").cast("string").alias("refers_to"))
     written = write_archives(records, fresh_folder(spark, "archives"))

@@ -77,6 +77,9 @@ def test_pages_survive_the_archive(spark):
     assert got == {1: (4, "response", None), 3: (4, "revisit", 1), 2: (0, "response", None), 5: (0, "revisit", 2),
                    4: (100_000, "response", None)}
     assert warc.archive_pages(pages.limit(0)).count() == 0
+    repeated = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (2, "u", "same"), (2, "u", "other")], "page_id long, url string, html string")
+    told = sorted((r["page_id"], r["payload_bytes"], r["refers_to"]) for r in warc.archive_pages(repeated).fillna(0).collect())
+    assert told == [(1, 4, 0), (2, 4, 1), (2, 4, 1), (2, 5, 0)]
 
 
 class _File(io.BytesIO):
