@@ -159,14 +159,16 @@ def feed_outages(responses: DataFrame) -> DataFrame:
     p = _parsed(responses)
     reason = _rejection(F.col("http_status"), F.col("body"), F.col("_v"), F.col("_lead"))
     polls = p.select("response_id", "fetched_at", reason.isNotNull().alias("failed"), F.explode(lines_of(F.col("url"))).alias("line_id"))
-    order = Window.partitionBy("line_id").orderBy("fetched_at", "response_id")
-    usable_at = F.when(~F.col("failed"), F.col("fetched_at"))
-    following = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    told = polls.withColumns({"before": F.count(usable_at).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-                              "ended_at": F.first(usable_at, ignorenulls=True).over(following)})
-    return told.where("failed").groupBy("line_id", "before").agg(
-        F.min_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"), F.min("fetched_at").alias("started_at"),
-        F.first("ended_at").alias("ended_at"), F.count("*").alias("polls")).drop("before")
+    # A usable response and the failed ones behind it share a number, so the next number's usable one ends the outage.
+    # A frame that reaches from each poll to the last would cost the square of a line's polls.
+    order = Window.partitionBy("line_id").orderBy("fetched_at", "response_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    when_failed = F.when(F.col("failed"), F.struct("fetched_at", "response_id"))
+    runs = polls.withColumn("answers", F.count_if(~F.col("failed")).over(order)).groupBy("line_id", "answers").agg(
+        F.min(when_failed).alias("first"), F.min(F.when(~F.col("failed"), F.col("fetched_at"))).alias("answered_at"),
+        F.count_if("failed").alias("polls"))
+    ended_at = F.lead("answered_at").over(Window.partitionBy("line_id").orderBy("answers"))
+    return runs.withColumn("ended_at", ended_at).where("polls > 0").select(
+        "line_id", "first.response_id", F.col("first.fetched_at").alias("started_at"), "ended_at", "polls")
 
 
 def feed_health(responses: DataFrame, max_failed: int = MAX_FAILED_ELEMENTS) -> DataFrame:

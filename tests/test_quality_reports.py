@@ -55,6 +55,18 @@ def test_outages_are_unbroken(spark, data_root, which):
     assert multiset(rows_of(got)) == multiset(want) and want
 
 
+def test_outages_of_a_line_with_many_polls(spark):
+    n = 200_000
+    polls = spark.range(n).selectExpr(
+        "id AS response_id", "'https://feed.test/Line/amber/Arrivals' AS url", "timestamp_seconds(id) AS fetched_at",
+        "if(id % 4 = 0, 200, 500) AS http_status", "'[]' AS body")
+    outages = feed.feed_outages(polls)
+    # A frame from each poll to the line's last would go through 20 billion rows.
+    assert "unboundedfollowing" not in outages._jdf.queryExecution().toString().lower()
+    row = outages.selectExpr("count(*)", "sum(polls)", "count_if(ended_at = started_at + interval 3 seconds)", "count_if(ended_at IS NULL)").first()
+    assert tuple(row) == (n // 4, n // 4 * 3, n // 4 - 1, 1)
+
+
 def exported_files(target):
     return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{local(target)}/year=*/month=*/day=*/part-*")}
 
