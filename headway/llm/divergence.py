@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from headway.session import fresh_folder
 
 PART_BYTES = 256_000_000
+#: Text whose words a task holds at a time: as objects they take some ten times as much.
+BATCH_BYTES = 1 << 20
 #: Letters in lower case, bytes beyond ASCII as they are, all else as a space.
 _LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 _GROUP = ["lang", "source"]
@@ -66,21 +68,29 @@ def word_counts(documents: DataFrame, least_documents: int = 3) -> DataFrame:
 
 
 def _dealt(parts: dict[str, range]):
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.record_batch([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int32()),
+                                pa.array(columns[3], pa.list_(pa.binary())).cast(pa.list_(pa.string()))], ["lang", "source", "part", "words"])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                words, own = text.encode().translate(_LETTERS).split(), parts[lang]
+            rows, size = [], 0
+            for lang, source, text in zip(*batch.columns):
+                lang, source, letters = lang.as_py(), source.as_py(), text.as_py().encode().translate(_LETTERS)
+                words, own = letters.split(), parts[lang]
                 if len(own) == 1:
                     rows.append((lang, source, own[0], words))
-                    continue
-                kept: list[list[bytes]] = [[] for _ in own]
-                for word in words:
-                    kept[zlib.crc32(word) % len(own)].append(word)
-                rows += [(lang, source, part, some) for part, some in zip(own, kept)]
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.record_batch([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int32()),
-                                   pa.array(columns[3], pa.list_(pa.binary())).cast(pa.list_(pa.string()))], ["lang", "source", "part", "words"])
+                else:
+                    kept: list[list[bytes]] = [[] for _ in own]
+                    for word in words:
+                        kept[zlib.crc32(word) % len(own)].append(word)
+                    rows += [(lang, source, part, some) for part, some in zip(own, kept)]
+                size += len(letters)
+                if size >= BATCH_BYTES:
+                    yield packed(rows)
+                    rows, size = [], 0
+            yield packed(rows)
     return deal
 
 
