@@ -39,7 +39,9 @@ POWER = 4
 WORST_SENTENCES = 3
 REMEMBERED_WORDS = 1_000_000
 #: Characters of text scored together.
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 20
+#: Unknown words whose similarities are held at a time.
+BATCH_WORDS = 1 << 13
 
 SYMBOLS = 40
 _SPELLED = re.compile(r"(?<!\S)(?:\w[ .\-_*]){2,}\w(?!\w)")
@@ -188,8 +190,11 @@ class ToxicityModel:
             unknown = words
         stretches = [(word, part) for word in unknown for part in _stretches(word)]
         self.known.update(dict.fromkeys(unknown, 0.0))
-        for (word, _), value in zip(stretches, (similarities([p for _, p in stretches], self.table) @ self.weights).tolist(), strict=True):
-            self.known[word] = max(self.known[word], value) if self.known[word] else value
+        stretches.sort(key=lambda s: len(s[1]))  # words of one length are worked on together
+        for first in range(0, len(stretches), BATCH_WORDS):
+            some = stretches[first:first + BATCH_WORDS]
+            for (word, _), value in zip(some, (similarities([p for _, p in some], self.table) @ self.weights).tolist(), strict=True):
+                self.known[word] = max(self.known[word], value) if self.known[word] else value
 
     def features(self, texts: list[str]) -> np.ndarray:
         """Per text: its worst sentence, the mean of its three worst, and 1."""
@@ -206,7 +211,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.line, -30, 30)))
 
 
-def _in_parts(batches, size: int = BATCH_CHARS // 4):
+def _in_parts(batches, size: int = BATCH_CHARS // 2):
     """Yield (texts, labels) of about ``size`` characters each."""
     for batch in batches:
         texts, labels, start, total = batch.column("text").to_pylist(), batch.column("label").to_pylist(), 0, 0
@@ -319,13 +324,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, threshold:
 
     def score(batches):
         for batch in batches:
-            texts, scores, start, size = batch.column("text").to_pylist(), [np.empty(0)], 0, 0
-            for end, text in enumerate(texts, 1):
-                size += len(text or "")
-                if size >= BATCH_CHARS or end == len(texts):
-                    part = [t or "" for t in texts[start:end]]
+            part, scores, size = [], [np.empty(0)], 0
+            for end, text in enumerate(batch.column("text"), 1):
+                part.append(text.as_py() or "")
+                size += len(part[-1])
+                if size >= BATCH_CHARS or end == len(batch):
                     scores.append(sent.value.score(part) if sent.value else np.zeros(len(part)))
-                    start, size = end, 0
+                    part, size = [], 0
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores))], ["doc_id", "score"])
 
     rows = documents.select("doc_id", "text")
