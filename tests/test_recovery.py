@@ -48,6 +48,22 @@ def test_only_whole_json_documents_parse(spark):
     assert [t for t in WHOLE if not parsed[t]] == [] and [t for t in BROKEN if parsed[t]] == []
 
 
+def test_a_landing_batch_writes_its_messages_only(spark, monkeypatch):
+    out = fresh_folder(spark, "test-small-batches")
+    topic, paths = Topic("arrivals_raw", log_path=f"{out}/topic"), landing.LandingPaths.below(out)
+    for n in range(3):
+        topic.publish(spark.createDataFrame([(b'{"id": "1"}',), (None,)], "value binary"))
+    jobs, write = [], landing.write_once
+    monkeypatch.setattr(landing, "write_once", lambda rows, folder, **more: (jobs.append(folder), write(rows, folder, **more)))
+    landing.land_bronze(spark, topic, paths, max_per_batch=1)
+    log = landing.read_landing_log(spark, paths)
+    assert log.columns == ["batch_id", "accepted", "skipped", "rejected", "logged_at"]
+    counted = log.selectExpr("sum(accepted)", "sum(skipped)", "sum(rejected)", "max(logged_at) <= now()").first()
+    assert tuple(counted) == (3, 3, 0, True)
+    # The batch's counts are noted without a job of their own.
+    assert len(jobs) > 0 and all(folder.startswith(paths.bronze) for folder in jobs)
+
+
 def test_landing_goes_on_behind_bad_messages(spark):
     out = fresh_folder(spark, "bad-messages")
     topic, paths = Topic("arrivals_raw", log_path=f"{out}/topic"), landing.LandingPaths.below(out)
