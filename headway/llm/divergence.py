@@ -5,27 +5,24 @@ A word is a stretch of letters, A to Z in lower case, and counts where at least
 billionths, is ``1 + floor(10^9 * (count + 1) / (N + V))`` for its N words of V kinds.  Two
 shares p and q differ by ``floor((p - q)^2 / q)``.
 
-Counting is ``CountVectorizer``'s work: one fit for each language, whose vocabulary passes
-through Spark's driver.  So that this stays small for any corpus, the words of a language
-are dealt into parts by a checksum, one for each ``PART_BYTES`` of its text, and each part has a
-fit of its own.
+Tasks count the words of a few megabytes of text at a time, and Spark adds these counts up
+word by word, so no vocabulary has to fit anywhere as a whole.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.session import fresh_folder
 
-PART_BYTES = 256_000_000
-#: Text whose words a task holds at a time: as objects they take some ten times as much.
-BATCH_BYTES = 1 << 20
+#: Text whose words a task counts at a time; this takes some ten times as much memory.
+PART_BYTES = 1 << 24
 #: Letters in lower case, bytes beyond ASCII as they are, all else as a space.
 _LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 _GROUP = ["lang", "source"]
@@ -50,64 +47,60 @@ def word_counts(documents: DataFrame, least_documents: int = 3) -> DataFrame:
     ``whole`` has the word's occurrences in its language; ``is_first`` marks one row of each word.
     """
     texts = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (*_GROUP, "text")])
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()
-    parts, first = {}, 0
-    for row in sorted(sizes):
-        parts[row["lang"]] = range(first, first + 1 + row["size"] // PART_BYTES)
-        first = parts[row["lang"]].stop
+    # All counts of a word meet in one task, which then needs no further shuffle to compare its sources.
+    found = (texts.mapInArrow(_count, "lang string, source string, term string, n long, documents long").repartition("term", "lang")
+             .groupBy("term", *_GROUP).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+             .withColumn("row", F.monotonically_increasing_id()))
+    word = Window.partitionBy("term", "lang")
+    kept = (found.select("*", F.sum("n").over(word).alias("whole"), F.sum("documents").over(word).alias("held"), F.min("row").over(word).alias("word"))
+            .where(F.col("held") >= least_documents).select(*_GROUP, "word", "term", "n", "whole", (F.col("row") == F.col("word")).alias("is_first")))
     folder = fresh_folder(documents.sparkSession, "word-counts")
-    words = f"{folder}/words"
-    (texts.mapInArrow(_dealt(parts), "lang string, source string, part int, words array<string>")
-     .write.partitionBy("part").parquet(words))
-    schema = "lang string, source string, index int, term string, n bigint, whole bigint, is_first boolean, part int"
-    for part in range(first):
-        dealt = documents.sparkSession.read.parquet(words).where(F.col("part") == part)
-        _vectors_summed(dealt, least_documents, f"{folder}/vocabulary-{part}").write.parquet(f"{folder}/counts/part={part}")
-    found = documents.sparkSession.read.schema(schema).parquet(f"{folder}/counts") if first else documents.sparkSession.createDataFrame([], schema)
-    return found.withColumn("word", F.col("part").cast("bigint") * (1 << 31) + F.col("index")).drop("part", "index")
-
-
-def _dealt(parts: dict[str, range]):
-    def packed(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [()] * 4
-        return pa.record_batch([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int32()),
-                                pa.array(columns[3], pa.list_(pa.binary())).cast(pa.list_(pa.string()))], ["lang", "source", "part", "words"])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, size = [], 0
-            for lang, source, text in zip(*batch.columns):
-                lang, source, letters = lang.as_py(), source.as_py(), text.as_py().encode().translate(_LETTERS)
-                words, own = letters.split(), parts[lang]
-                if len(own) == 1:
-                    rows.append((lang, source, own[0], words))
-                else:
-                    kept: list[list[bytes]] = [[] for _ in own]
-                    for word in words:
-                        kept[zlib.crc32(word) % len(own)].append(word)
-                    rows += [(lang, source, part, some) for part, some in zip(own, kept)]
-                size += len(letters)
-                if size >= BATCH_BYTES:
-                    yield packed(rows)
-                    rows, size = [], 0
-            yield packed(rows)
-    return deal
-
-
-def _vectors_summed(dealt: DataFrame, least_documents: int, vocabulary: str) -> DataFrame:
-    """Sparse count vectors of the documents of one language, summed for each source."""
-    # Rows with an empty word, which no text holds: the vocabulary is never empty, which would be an error.
-    filler = dealt.sparkSession.range(least_documents).select(F.array(F.lit("")).alias("words"))
-    model: CountVectorizerModel = CountVectorizer(
-        inputCol="words", outputCol="vector", minDF=float(least_documents), vocabSize=2**31 - 1).fit(dealt.select("words").unionByName(filler))
-    model.write().save(vocabulary)
-    terms = dealt.sparkSession.read.parquet(f"{vocabulary}/data").select(F.posexplode("vocabulary").alias("index", "term"))
-    vector = F.unwrap_udt(F.col("vector"))
-    entries = model.transform(dealt).select(*_GROUP, F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("e"))
-    summed = entries.groupBy(*_GROUP, F.col("e.index").alias("index")).agg(F.sum("e.n").cast("bigint").alias("n"))
-    word = Window.partitionBy("index")
-    whole = summed.select("*", F.sum("n").over(word).alias("whole"), (F.min("source").over(word) == F.col("source")).alias("is_first"))
-    return whole.join(terms.where("term != ''"), "index")
+    kept.write.parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per group and word: its occurrences and the documents that hold it, for ``PART_BYTES`` of text after another."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES, "right")))
+            yield _part_counts(batch.slice(start, end - start))
+            start = end
+
+
+def _part_counts(part: pa.RecordBatch) -> pa.RecordBatch:
+    words = pc.ascii_split_whitespace(_letters(part.column("text")))
+    terms = words.flatten().dictionary_encode()
+    langs, sources = (part.column(c).dictionary_encode() for c in _GROUP)
+    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    # Documents are numbered group by group, so that sorting brings the occurrences of a word in a document, and in a group, together.
+    order = np.argsort(group, kind="stable")
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    seen = terms.indices.to_numpy() * np.int64(len(order)) + number[pc.list_parent_indices(words).to_numpy()]
+    seen.sort()
+    held = np.flatnonzero(np.diff(seen, prepend=-1))
+    term, document = np.divmod(seen[held], len(order))
+    group = group[order][document]
+    first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(group, prepend=-1) != 0))
+    lang, source = np.divmod(group[first], len(sources.dictionary))
+    found = pa.record_batch(
+        [langs.dictionary.take(pa.array(lang)).cast(pa.string()), sources.dictionary.take(pa.array(source)).cast(pa.string()),
+         terms.dictionary.take(pa.array(term[first])).cast(pa.string()),
+         pa.array(np.diff(held[first], append=len(seen))), pa.array(np.diff(first, append=len(held)))], [*_GROUP, "term", "n", "documents"])
+    return found.filter(pc.not_equal(found.column("term"), ""))
+
+
+def _letters(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces for all but letters; every byte keeps its place."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    letters = data[int(offsets[0]):int(offsets[-1])].to_pybytes().translate(_LETTERS) if data else b""
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(letters))
 
 
 def _share(n: str, group: str) -> Column:

@@ -58,6 +58,19 @@ def test_divergence_of_nothing(spark):
     assert divergence.source_divergence(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_words_of_all_languages_are_counted_together(spark):
+    def jobs(languages):
+        context, group = spark.sparkContext, f"words of {languages}"
+        documents = spark.createDataFrame([(i, "one two", f"l{i % languages}", "a", 1, 1, "") for i in range(60)], DOCUMENTS)
+        context.setJobGroup(group, group)
+        assert divergence.word_counts(documents).count() == 2 * languages
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(1) == jobs(12) > 0
+
+
 def plain_runs(words):
     found = []
     for period in range(1, len(words) // 3 + 1):
