@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain, filterfalse
 
 from tokenizers import Tokenizer
@@ -65,9 +64,14 @@ def _closed(key: str) -> bool:
 
 
 class PieceEncoder:
-    """Remembers ``keep(ids)`` for every piece; kept values add up along a text."""
+    """Remembers ``keep(ids)`` for every piece; kept values add up along a text.
+
+    Broadcast it, so that a worker's later tasks find known pieces, and so that the worker lets go
+    of them when it turns to other work.  It travels without what it remembers.
+    """
 
     def __init__(self, vocabulary: str, keep: Callable[[list[int]], object]):
+        self.vocabulary = vocabulary
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores already
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_padding()
@@ -76,6 +80,9 @@ class PieceEncoder:
         self.known: dict[str, object] = {}
         self.known_chars = 0
 
+    def __reduce__(self):
+        return PieceEncoder, (self.vocabulary, self.keep)
+
     def _encode(self, keys: list[str]) -> None:
         """Encode unknown pieces in batches of about equal bytes."""
         batch, size = [], 0
@@ -126,9 +133,3 @@ class PieceEncoder:
             return list(map(self.known.__getitem__, keys))
         except KeyError:
             return None
-
-
-@lru_cache(maxsize=4)
-def encoder(vocabulary: str, keep: Callable[[list[int]], object]) -> PieceEncoder:
-    """One encoder per worker and vocabulary, so that later tasks find known pieces."""
-    return PieceEncoder(vocabulary, keep)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.encoding import encoder, spans
+from headway.llm.encoding import PieceEncoder, spans
 from headway.session import fresh_folder
 
 SEQUENCE_TOKENS = 4096
@@ -51,11 +51,11 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, capacity: int = SEQ
     Only documents with more ids are cut.  Returns doc_id, piece, start, length and
     ids_crc32 (of the ids as little-endian unsigned 32-bit numbers).
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text())
+    encoder = documents.sparkSession.sparkContext.broadcast(PieceEncoder(Path(vocabulary_file).read_text(), _as_bytes))
     step = 4 * capacity
 
     def encode(batches):
-        ids_of = encoder(vocabulary.value, _as_bytes)
+        ids_of = encoder.value
         for batch in batches:
             doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             last = []

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.encoding import encoder, spans
+from headway.llm.encoding import PieceEncoder, spans
 
 
 def token_counts(documents: DataFrame, vocabulary_file: str, limit: int = 512) -> DataFrame:
@@ -19,10 +19,10 @@ def token_counts(documents: DataFrame, vocabulary_file: str, limit: int = 512) -
     an empty table gives an empty result.  Special strings inside a text count as
     the vocabulary's single token for them.  Only lengths leave the workers.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text())
+    encoder = documents.sparkSession.sparkContext.broadcast(PieceEncoder(Path(vocabulary_file).read_text(), len))
 
     def count(batches):
-        counts = encoder(vocabulary.value, len)
+        counts = encoder.value
         for batch in batches:
             owners, n_tokens = [], [0] * batch.num_rows
             texts = batch.column("text").to_pylist()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import io
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -50,6 +52,16 @@ def test_packing_keeps_every_id_without_gaps(spark):
         assert [o for o, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1]] and sum(n for _, n in own) <= 64
 
 
+def test_workers_forget_the_pieces_of_past_jobs(spark):
+    def encoders(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(o, encoding.PieceEncoder) for o in gc.get_objects())] * len(batch)})
+
+    assert tokens.token_counts(documents(spark), vocabulary("byte_bpe_50k.json")).count() == len(TEXTS)
+    assert packing.token_pieces(documents(spark), vocabulary("word_bpe_49k.json")).agg({"length": "sum"}).first()[0] > 0
+    assert {r["n"] for r in spark.range(64).repartition(8).mapInArrow(encoders, "n long").collect()} == {0}
+
+
 @pytest.mark.parametrize("counts", [{}, {4096: 3}, {1: 10_000}, {3000: 50, 1000: 50, 96: 50}, dict.fromkeys(range(1, 4097), 2)])
 def test_planned_places_are_few_and_complete(counts):
     places = packing.plan_places(counts)
