@@ -20,18 +20,29 @@ from headway.session import fresh_folder
 from headway.sources.tables import read_table
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id isn't among the dropped ones.
+
+    Their ids are stored first: Spark then knows how few they are, and needn't shuffle every
+    text to compare ids, least of all while the texts are still being judged.
+    """
+    folder = fresh_folder(docs.sparkSession, "dropped-documents")
+    dropped.select("doc_id").write.parquet(folder)
+    return docs.join(docs.sparkSession.read.parquet(folder), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that are likely toxic."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     scored = score_toxicity(docs, learn_toxicity(docs, labels))
-    return docs.join(scored.where("predicted = 1"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, scored.where("predicted = 1"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those of likely poor quality."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     scored = score_quality(docs, learn_quality(docs, labels))
-    return docs.join(scored.where("predicted = 0"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, scored.where("predicted = 0"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
