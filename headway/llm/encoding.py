@@ -1,28 +1,35 @@
 """Whole-text encoding with a ``tokenizers`` vocabulary, piece by piece.
 
 A text is cut only where the vocabulary's own splitting always cuts: at a single
-space or line break between two visible characters, and between an ASCII letter and a
-closing comma or full stop (lower-casing may end other letters in an accent that joins the sign).  The tokens of a text are then those of its pieces in
-order, so each different piece is encoded once per worker and texts of any length
-need bounded memory.
+space or line break between two visible characters, and between a plain letter and closing
+signs.  The tokens of a text are then those of its pieces in order, so each different piece is
+encoded once per worker and texts of any length need bounded memory.
+
+Most new pieces are words of plain letters.  The vocabulary prepares such a word letter by
+letter (lower case, bytes), so it goes to the vocabulary's model at once, spelled by a table.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
-from itertools import chain, filterfalse
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Characters of remembered pieces after which a worker starts afresh.
-REMEMBERED_CHARS = 16_000_000
-#: Characters of text that are split and encoded together.
+REMEMBERED_CHARS = 8_000_000
+#: Characters of text that are split together, and those whose pieces are looked up together.
 BATCH_CHARS = 1 << 20
+GROUP_CHARS = 1 << 22
 
+#: Signs that may close a word of plain letters.
+_SIGNS = ",.;:!?%&$#*)"
 _SPACE = re.compile(r" (?<=\S )(?=\S)")
 _BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
+#: Letters that are plain, unless a vocabulary changes them into more than letters.
+_LETTERS = [chr(c) for c in range(0x180) if chr(c).isalpha()]
 
 
 def spans(text: str, size: int = BATCH_CHARS) -> Iterator[str]:
@@ -59,8 +66,12 @@ def _source(key: str) -> str:
     return key[1:] if key[0] == "\n" else " " + key
 
 
-def _closed(key: str) -> bool:
-    return len(key) > 2 and key[-1] in ",." and key[-2].isalpha() and key[-2].isascii()
+def _prepared(tokenizer: Tokenizer, text: str) -> str | None:
+    """What the vocabulary's model gets for this text; None if that is not a single word."""
+    if tokenizer.normalizer:
+        text = tokenizer.normalizer.normalize_str(text)
+    words = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+    return words[0][0] if len(words) == 1 else None
 
 
 class PieceEncoder:
@@ -77,14 +88,22 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.keep = keep
+        self.spelling = {ord(c): p for c in _LETTERS if (p := _prepared(self.tokenizer, c))}
+        letters = "".join(map(chr, self.spelling))
+        spelled, after_space = letters.translate(self.spelling), _prepared(self.tokenizer, f" {letters}") or ""
+        special = any(set(t.content) <= set(letters) for t in self.tokenizer.get_added_tokens_decoder().values())
+        if special or _prepared(self.tokenizer, letters) != spelled or not after_space.endswith(spelled):
+            letters = ""  # this vocabulary prepares letters by what is beside them
+        self.space = after_space.removesuffix(spelled)
+        self.plain = frozenset(letters)
         self.known: dict[str, object] = {}
         self.known_chars = 0
 
     def __reduce__(self):
         return PieceEncoder, (self.vocabulary, self.keep)
 
-    def _encode(self, keys: list[str]) -> None:
-        """Encode unknown pieces in batches of about equal bytes."""
+    def _encode(self, keys: Iterable[str]) -> None:
+        """Encode unknown pieces that are no plain words, in batches of about equal bytes."""
         batch, size = [], 0
         for key in keys:
             batch.append(key)
@@ -94,42 +113,62 @@ class PieceEncoder:
                 batch, size = [], 0
         self._encode_batch(batch)
 
+    def _encode_word(self, start: str, letters: str) -> object:
+        word = letters.translate(self.spelling)
+        return self.keep([t.id for t in self.tokenizer.model.tokenize(word if start else self.space + word)])
+
     def _encode_batch(self, keys: list[str]) -> None:
         encodings = self.tokenizer.encode_batch_fast([_source(k) for k in keys], add_special_tokens=False)
         self.known.update((k, self.keep(e.ids)) for k, e in zip(keys, encodings, strict=True))
 
-    def learn(self, group: list[list[str]]) -> None:
-        """Make sure that the pieces of these texts are known."""
+    def learn(self, keys: list[str]) -> None:
+        """Encode these different pieces, which aren't known."""
         if self.known_chars > REMEMBERED_CHARS:
             self.known.clear()
             self.known_chars = 0
-        unknown = set(filterfalse(self.known.__contains__, chain.from_iterable(group)))
-        closed = set(filter(_closed, unknown))
-        stems = (unknown - closed) | {k[:-1] for k in closed} | {"\n,", "\n."}
-        self._encode(list(filterfalse(self.known.__contains__, stems)))
-        self.known.update([(k, self.known[k[:-1]] + self.known["\n" + k[-1]]) for k in closed])
-        self.known_chars += sum(map(len, chain(stems, closed)))
-
-    def values(self, texts: Iterable[str]) -> Iterator[list[object]]:
-        """The kept values of each text's pieces, in order; long texts come in several lists."""
-        group, size = [], 0
+        known, others = self.known, []
+        for key in keys:
+            word = key.rstrip(_SIGNS)
+            letters = word.removeprefix("\n")
+            if not letters or not self.plain.issuperset(letters):
+                others.append(key)
+                continue
+            value = known.get(word)
+            if value is None:
+                value = self._encode_word(word[:-len(letters)], letters)
+            if word != key:
+                signs = "\n" + key[len(word):]
+                if signs not in known:
+                    self._encode([signs])
+                value += known[signs]
+            known[key] = value
+        self._encode(others)
+        self.known_chars += sum(map(len, keys))
+
+    def values(self, texts: Iterable[str]) -> Iterator[pa.ListArray]:
+        """The kept values of the texts' pieces, in order: a list for each text, some texts at a time."""
+        split, ends, group, size, total = [], [0], [], 0, 0
         for text in texts:
-            group.append(pieces(text))
+            keys = pieces(text)
+            split += keys
+            ends.append(ends[-1] + len(keys))
             size += len(text)
             if size >= BATCH_CHARS:
-                yield from self._known_values(group)
-                group, size = [], 0
-        yield from self._known_values(group)
-
-    def _known_values(self, group: list[list[str]]) -> Iterator[list[object]]:
-        found = list(map(self._look_up, group))
-        self.learn([keys for keys, values in zip(group, found, strict=True) if values is None])
-        for keys, values in zip(group, found, strict=True):
-            yield self._look_up(keys) if values is None else values
-
-    def _look_up(self, keys: list[str]) -> list[object] | None:
-        """The values of these pieces, or None if one is unknown."""
-        try:
-            return list(map(self.known.__getitem__, keys))
-        except KeyError:
-            return None
+                group.append(pa.array(split, pa.string()))
+                split, size, total = [], 0, total + size
+            if total >= GROUP_CHARS:
+                yield self._known_values(group, ends)
+                ends, group, total = [0], [], 0
+        if len(ends) > 1:
+            yield self._known_values([*group, pa.array(split, pa.string())], ends)
+
+    def _known_values(self, group: list[pa.StringArray], ends: list[int]) -> pa.ListArray:
+        """Each different piece is looked up once, however often it occurs in the group."""
+        found = pa.concat_arrays(group).dictionary_encode()
+        keys = found.dictionary.to_pylist()
+        values = list(map(self.known.get, keys))
+        new = [n for n, value in enumerate(values) if value is None]
+        self.learn([keys[n] for n in new])
+        for n in new:
+            values[n] = self.known[keys[n]]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values).take(found.indices))

@@ -19,11 +19,13 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import defaultdict
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,8 +69,9 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, capacity: int = SEQ
                     yield from own
 
             rows, row, held, piece = [], 0, b"", 0
-            for n, values in enumerate(ids_of.values(parts())):
-                held += b"".join(values)
+            joined = (pc.binary_join(found, b"") for found in ids_of.values(parts()))
+            for n, ids in enumerate(chain.from_iterable(joined)):
+                held += ids.as_py()
                 if last[n]:
                     held += _as_bytes([END_ID])
                 while len(held) > step or last[n] and held:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,9 @@ def token_counts(documents: DataFrame, vocabulary_file: str, limit: int = 512) -
                         owners.append(row)
                         yield part
 
-            for n, values in enumerate(counts.values(parts())):
-                n_tokens[owners[n]] += sum(values)
+            sums = (np.add.reduceat(found.values, found.offsets[:-1]).tolist() for found in counts.values(parts()))
+            for n, total in enumerate(chain.from_iterable(sums)):
+                n_tokens[owners[n]] += total
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(n_tokens, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"])

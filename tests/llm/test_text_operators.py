@@ -52,6 +52,18 @@ def test_packing_keeps_every_id_without_gaps(spark):
         assert [o for o, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1]] and sum(n for _, n in own) <= 64
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_skip_the_vocabularys_preparation(name, monkeypatch):
+    whole = Tokenizer.from_file(vocabulary(name))
+    remembers, prepared = encoding.PieceEncoder(whole.to_str(), tuple), []
+    encode = remembers._encode_batch
+    monkeypatch.setattr(remembers, "_encode_batch", lambda keys: (prepared.extend(keys), encode(keys)))
+    text = "Zwölf Boxkämpfer jagen ÉVA, quer über den Sylter Deich!!\nŁódź. x2 It's İx"
+    (found,) = remembers.values([text])
+    assert [i for ids in found.values.to_pylist() for i in ids] == whole.encode(text, add_special_tokens=False).ids
+    assert {"x2", "It's"} <= set(prepared) and not {"Zwölf", "\nZwölf", "Boxkämpfer", "ÉVA", "ÉVA,", "Deich!!", "\nŁódź."} & set(prepared)
+
+
 def test_workers_forget_the_pieces_of_past_jobs(spark):
     def encoders(batches):
         for batch in batches:
