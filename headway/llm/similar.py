@@ -82,15 +82,16 @@ def shared_shingles(documents: DataFrame, words: int) -> DataFrame:
             yield deal(ids, sets)
 
     def count(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, found = [], []
-        for own, owners, short in zip(frame["ids"], frame["owners"], frame["found"], strict=True):
-            whole = np.zeros((len(short) // 5, 8), np.uint8)
-            whole[:, :5] = np.frombuffer(short, np.uint8).reshape(-1, 5)
-            found.append(whole.view("<i8")[:, 0])
-            ids.append(np.frombuffer(own, "<i8")[np.frombuffer(owners, f"<u{len(owners) // len(whole)}")])
-        ids, found = np.concatenate(ids), np.concatenate(found)
+        ends = np.cumsum(frame["found"].map(len).to_numpy() // 5)
+        ids, found = np.empty(ends[-1], np.int64), np.zeros(ends[-1], np.int64)
+        for end, own, owners, short in zip(ends, frame["ids"], frame["owners"], frame["found"], strict=True):
+            part = slice(end - len(short) // 5, end)
+            found[part].view(np.uint8).reshape(-1, 8)[:, :5] = np.frombuffer(short, np.uint8).reshape(-1, 5)
+            ids[part] = np.frombuffer(own, "<i8")[np.frombuffer(owners, f"<u{5 * len(owners) // len(short)}")]
         order = np.argsort(found)
-        ids, found = ids[order], found[order]
+        found = found[order]
+        ids = ids[order]
+        del order
         starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
         times = np.diff(np.r_[starts, len(found)])
         n = np.repeat(times, times)

@@ -5,7 +5,7 @@ counts less the wider it is spread, so an insult with gaps or inserted character
 stays close to the plain one.  A sentence's kernel is the sum over its words.  Landmark
 words (Nyström's method) turn the kernel into coordinates, in which a linear machine
 learns from labelled sentences.  A sentence's decision is then the sum of its words',
-which workers remember.
+which workers remember in a few bytes each.
 
 Labels belong to documents, and most sentences of a toxic document are harmless.  So
 the machine learns first from all sentences, then with only the worst sentences of each
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ WORD_CHARS, SENTENCE_WORDS = 24, 16
 POWER = 4
 #: Sentences of a toxic document that stay positive after the first round.
 WORST_SENTENCES = 3
+#: Words after which a worker starts afresh; each takes 12 bytes.
 REMEMBERED_WORDS = 1_000_000
 #: Characters of text scored together.
 BATCH_CHARS = 1 << 20
@@ -171,6 +173,31 @@ def _active_sums(sentences: DataFrame, w: np.ndarray, judge: np.ndarray | None)
     return sentences.mapInArrow(add, "label int, n long, squares binary, sums binary")
 
 
+class WordValues:
+    """Remembers a number for each of many words, under the word's 64-bit hash, in sorted arrays."""
+
+    def __init__(self):
+        self.hashes, self.values = np.empty(0, np.int64), np.empty(0, np.float32)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the words are known, and the values of these."""
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        return known, self.values[at[known]]
+
+    def add(self, found: dict[str, float]) -> None:
+        """Remember words that aren't known yet."""
+        hashes, first = np.unique(np.fromiter(map(hash, found), np.int64, len(found)), return_index=True)
+        at = np.searchsorted(self.hashes, hashes)
+        self.values = np.insert(self.values, at, np.fromiter(found.values(), np.float32, len(found))[first])
+        self.hashes = np.insert(self.hashes, at, hashes)
+
+
 @dataclass
 class ToxicityModel:
     """Weights of subsequences, of a sentence as such, and from a text's worst sentences to its log-odds."""
@@ -181,26 +208,30 @@ class ToxicityModel:
     line: np.ndarray
 
     def __post_init__(self):
-        self.known: dict[str, float] = {}
-
-    def learn_words(self, words: set[str]) -> None:
-        unknown = words - self.known.keys()
-        if len(self.known) + len(unknown) > REMEMBERED_WORDS:
-            self.known.clear()
-            unknown = words
-        stretches = [(word, part) for word in unknown for part in _stretches(word)]
-        self.known.update(dict.fromkeys(unknown, 0.0))
+        self.known = WordValues()
+
+    def word_values(self, words: set[str]) -> dict[str, float]:
+        """What each word adds to its sentence's decision."""
+        listed = list(words)
+        known, values = self.known.find(listed)
+        found = dict(zip(compress(listed, known), values.tolist(), strict=True))
+        new = dict.fromkeys(compress(listed, ~known), 0.0)
+        stretches = [(word, part) for word in new for part in _stretches(word)]
         stretches.sort(key=lambda s: len(s[1]))  # words of one length are worked on together
         for first in range(0, len(stretches), BATCH_WORDS):
             some = stretches[first:first + BATCH_WORDS]
             for (word, _), value in zip(some, (similarities([p for _, p in some], self.table) @ self.weights).tolist(), strict=True):
-                self.known[word] = max(self.known[word], value) if self.known[word] else value
+                new[word] = max(new[word], value) if new[word] else value
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known = WordValues()
+        self.known.add(new)
+        return found | new
 
     def features(self, texts: list[str]) -> np.ndarray:
         """Per text: its worst sentence, the mean of its three worst, and 1."""
         read = [word_sentences(t) for t in texts]
-        self.learn_words({w for sentences in read for words in sentences for w in words})
-        value, out = self.known.__getitem__, np.ones((len(texts), 3))
+        values = self.word_values({w for sentences in read for words in sentences for w in words})
+        value, out = values.__getitem__, np.ones((len(texts), 3))
         for n, sentences in enumerate(read):
             worst = sorted((sum(map(value, words)) for words in sentences), reverse=True)[:3]
             worst += [0.0] * (3 - len(worst))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -151,6 +153,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.learn_toxicity(frame(spark, texts), labels.where("label = 0")) is None
 
 
+def test_remembered_words_take_little_memory():
+    landmarks = ["idiot", "harmless"]
+    model = toxicity.ToxicityModel(toxicity._landmark_table(landmarks), np.array([1, -1], np.float32), 0.0, np.array([1.0, 1.0, 0.0]))
+    texts = [" ".join(f"{a}{b}{c}{d}" for b in SYLLABLES for c in SYLLABLES for d in SYLLABLES) + " idiot" for a in SYLLABLES]
+    tracemalloc.start()
+    first = model.score(texts)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(model.known) > 20_000 and held < 20 * len(model.known)
+    assert (model.score(texts) == first).all()
+
+
 def test_quality_on_held_out_texts(spark):
     def text(good: bool) -> str:
         words = prose(80)
